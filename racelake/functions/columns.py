@@ -35,7 +35,7 @@ def lenient_cast(c: str | Column, type_name: str) -> Column:
     """
     t = F.trim(col(c))
     if type_name == "date":
-        return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+        return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
     return t.try_cast(type_name)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from racelake.functions.columns import age_in_years, position_points
 from racelake.operators.ranking import top_ranks
+from racelake.plans import process as _p
 from racelake.schemas import PRESENTATION
 
 ACCIDENT_STATUS = "Accident"
@@ -125,3 +126,79 @@ def rows_per_race(results: DataFrame, pitstops: DataFrame) -> DataFrame:
 
 def rounds_per_season(results: DataFrame) -> DataFrame:
     return results.groupBy("race_year").agg(F.count_distinct("round").alias("rounds"))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+
+ACCIDENT_FACTS_SQL = f"""
+    SELECT rr.race_year, rr.round, r.race_date, c.circuitref, c.circuitName, c.locality,
+           c.country, rr.driverref, dr.drivername, rr.drivernationality,
+           CAST(floor((r.race_date - rr.driverdob) / 365.2425) AS INTEGER) AS age,
+           rr.position AS driver_position, rr.grid, rr.status, rr.constructorref,
+           rr.constructorname
+    FROM ({_p.PROCESS_RESULTS_SQL}) rr
+    JOIN ({_p.PROCESS_RACES_SQL}) r ON rr.race_year = r.race_year AND rr.round = r.round
+    JOIN ({_p.PROCESS_CIRCUITS_SQL}) c ON r.circuitId = c.circuitref
+    JOIN ({_p.PROCESS_DRIVERS_SQL}) dr ON rr.driverref = dr.driverref
+    WHERE rr.status = 'Accident'"""
+
+DRIVER_STANDINGS_SQL = f"""
+    SELECT rr.race_year, rr.round, rr.driverref, dr.drivername, rr.position,
+           CAST(11 - rr.position AS INTEGER) AS calculated_points, rr.constructorname
+    FROM ({_p.PROCESS_RESULTS_SQL}) rr
+    JOIN ({_p.PROCESS_DRIVERS_SQL}) dr ON rr.driverref = dr.driverref
+    WHERE rr.position <= 10
+    ORDER BY rr.race_year, rr.round, calculated_points"""
+
+ACCIDENTS_BY_SEASON_SQL = f"""
+    SELECT race_year, count(*) AS accident_count FROM ({ACCIDENT_FACTS_SQL})
+    GROUP BY race_year ORDER BY accident_count DESC"""
+
+TOP_ACCIDENT_CIRCUITS_SQL = f"""
+    SELECT * FROM (
+      SELECT circuitref, circuitName, count(driverref) AS accident_count,
+             CAST(dense_rank() OVER (ORDER BY count(driverref) DESC) AS INTEGER) AS rnk
+      FROM ({ACCIDENT_FACTS_SQL}) GROUP BY circuitref, circuitName)
+    WHERE rnk <= 10"""
+
+TOP_ACCIDENT_DRIVERS_SQL = f"""
+    SELECT * FROM (
+      SELECT driverref, drivername, count(*) AS accident_count,
+             CAST(dense_rank() OVER (ORDER BY count(driverref) DESC) AS INTEGER) AS rnk
+      FROM ({ACCIDENT_FACTS_SQL}) GROUP BY driverref, drivername)
+    WHERE rnk <= 10"""
+
+ACCIDENTS_BY_CONSTRUCTOR_SQL = f"""
+    SELECT * FROM (
+      SELECT constructorref, constructorname, count(*) AS accident_count,
+             CAST(dense_rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rnk
+      FROM ({ACCIDENT_FACTS_SQL}) GROUP BY constructorref, constructorname)
+    WHERE rnk <= 10"""
+
+SEASON_LEADERBOARD_SQL = f"""
+    SELECT * FROM (
+      SELECT race_year, drivername, constructorname,
+             CAST(sum(calculated_points) AS BIGINT) AS points,
+             CAST(dense_rank() OVER (PARTITION BY race_year
+                                     ORDER BY sum(calculated_points) DESC) AS INTEGER) AS rnk
+      FROM ({DRIVER_STANDINGS_SQL}) GROUP BY race_year, drivername, constructorname)
+    WHERE race_year = 2023 AND rnk <= 10
+    ORDER BY race_year, rnk"""
+
+LATEST_SEASON_SQL = f"SELECT max(season) AS season FROM ({_p.PROCESS_SEASONS_SQL})"
+
+RACES_PER_SEASON_SQL = f"""
+    SELECT race_year, count(*) AS races FROM ({_p.PROCESS_RACES_SQL})
+    GROUP BY race_year ORDER BY race_year"""
+
+ROWS_PER_RACE_SQL = f"""
+    SELECT 'results' AS fact, race_year, round, count(*) AS row_count
+    FROM ({_p.PROCESS_RESULTS_SQL}) GROUP BY race_year, round
+    UNION ALL
+    SELECT 'pitstops', race_year, round, count(*)
+    FROM ({_p.PROCESS_PITSTOPS_SQL}) GROUP BY race_year, round"""
+
+ROUNDS_PER_SEASON_SQL = f"""
+    SELECT race_year, count(DISTINCT round) AS rounds FROM ({_p.PROCESS_RESULTS_SQL})
+    GROUP BY race_year"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.columns import full_name, lenient_cast, load_stamp
+from racelake.plans import ingest as _ingest
 from racelake.operators.quality import (cast_failure_counts, dedupe_keep_least, dedupe_rows,
                                         null_key_rows)
 from racelake.schemas import PROCESSED
@@ -192,3 +193,124 @@ def cast_failures(raw_by_table: dict[str, DataFrame]) -> DataFrame:
 def rows_per_season(races: DataFrame) -> DataFrame:
     """Row count per race_year of processed races, the job's load report."""
     return races.groupBy("race_year").agg(F.count(F.lit(1)).alias("races")).orderBy("race_year")
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# The processing jobs stated in DuckDB SQL over the raw rows of the ingest
+# SQL; ``{source}`` and ``{as_of}`` are SQL literals.
+
+
+
+def sql_int(x: str, t: str = "INTEGER") -> str:
+    """Lenient integer cast: optional sign and digits only, spaces ignored."""
+    return f"CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS {t}) END"
+
+
+def sql_date(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({x}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST(trim({x}) AS DATE) END")
+
+
+def sql_double(x: str) -> str:
+    return f"TRY_CAST(trim({x}) AS DOUBLE)"
+
+
+PROCESS_DRIVERS_BEFORE_DEDUPE_SQL = f"""
+    SELECT driverref, firstname || ' ' || lastname AS drivername, dateOfBirth, nationality,
+           source, {{as_of}} AS load_date
+    FROM ({_ingest.INGEST_DRIVERS_SQL})"""
+
+PROCESS_DRIVERS_SQL = f"""
+    SELECT driverref, drivername, dateOfBirth, nationality, min(source) AS source,
+           any_value(load_date) AS load_date
+    FROM ({PROCESS_DRIVERS_BEFORE_DEDUPE_SQL})
+    GROUP BY driverref, drivername, dateOfBirth, nationality"""
+
+PROCESS_CONSTRUCTORS_SQL = f"""
+    SELECT constructorref, constructorname, nationality, min(source) AS source,
+           {{as_of}} AS load_date
+    FROM ({_ingest.INGEST_CONSTRUCTORS_SQL})
+    GROUP BY constructorref, constructorname, nationality"""
+
+PROCESS_CIRCUITS_SQL = f"""
+    SELECT circuitref, circuitName, latitude, longitude, locality, country,
+           min(source) AS source, {{as_of}} AS load_date
+    FROM ({_ingest.INGEST_CIRCUITS_SQL})
+    GROUP BY circuitref, circuitName, latitude, longitude, locality, country"""
+
+PROCESS_SEASONS_SQL = f"""
+    SELECT {sql_int('season')} AS season, min(source) AS source, {{as_of}} AS load_date
+    FROM ({_ingest.INGEST_SEASONS_SQL})
+    GROUP BY 1"""
+
+PROCESS_RACES_SQL = f"""
+    SELECT DISTINCT {sql_int('race_year')} AS race_year, {sql_int('round')} AS round,
+           raceName AS race_name, {sql_date('race_date')} AS race_date, circuitId, source,
+           {{as_of}} AS load_date
+    FROM ({_ingest.INGEST_RACES_SQL})"""
+
+RESULTS_TYPED_SQL = f"""
+    SELECT {sql_int('number')} AS number, {sql_int('position')} AS position,
+           {sql_int('grid')} AS grid, {sql_int('laps')} AS laps, status,
+           {sql_double('points')} AS points, driverref, driverfirstname, driverlastname,
+           drivernationality, {sql_date('driverdob')} AS driverdob, constructorref,
+           constructorname, laptime_time, {sql_int('laptime_millis', 'BIGINT')} AS laptime_millis,
+           {sql_double('fastestlap_avgspeed_kph')} AS fastestlap_avgspeed_kph,
+           {sql_int('fastestlap_rank')} AS fastestlap_rank,
+           {sql_int('fastestlap_lap')} AS fastestlap_lap, fastestlap_time,
+           {sql_int('race_year')} AS race_year, {sql_int('round')} AS round
+    FROM ({_ingest.INGEST_RESULTS_SQL})"""
+
+PROCESS_RESULTS_SQL = f"""
+    SELECT DISTINCT *, {{as_of}} AS load_date FROM ({RESULTS_TYPED_SQL})"""
+
+PITSTOPS_BEFORE_DEDUPE_SQL = f"""
+    SELECT driverId AS driverref, {sql_int('lap')} AS lap, {sql_int('stop')} AS stop, time,
+           duration, {sql_int('race_year')} AS race_year, {sql_int('round')} AS round, source,
+           {{as_of}} AS load_date
+    FROM ({_ingest.INGEST_PITSTOPS_SQL})"""
+
+PROCESS_PITSTOPS_SQL = f"SELECT DISTINCT * FROM ({PITSTOPS_BEFORE_DEDUPE_SQL})"
+
+NULL_KEY_AUDIT_SQL = f"""
+    SELECT table_name, ref, attr1, attr2, count(*) AS rows FROM (
+      SELECT 'drivers' AS table_name, driverref AS ref, drivername AS attr1,
+             NULL::VARCHAR AS attr2
+      FROM ({PROCESS_DRIVERS_BEFORE_DEDUPE_SQL}) WHERE driverref IS NULL OR drivername IS NULL
+      UNION ALL
+      SELECT 'constructors', constructorref, constructorname, NULL
+      FROM ({_ingest.INGEST_CONSTRUCTORS_SQL})
+      WHERE constructorref IS NULL OR constructorname IS NULL
+      UNION ALL
+      SELECT 'circuits', circuitref, circuitName, NULL
+      FROM ({_ingest.INGEST_CIRCUITS_SQL}) WHERE circuitref IS NULL OR circuitName IS NULL
+      UNION ALL
+      SELECT 'pitstops', driverref, CAST(lap AS VARCHAR), duration
+      FROM ({PITSTOPS_BEFORE_DEDUPE_SQL})
+      WHERE driverref IS NULL OR lap IS NULL OR duration IS NULL)
+    GROUP BY ALL"""
+
+DUPLICATE_DRIVER_NAMES_SQL = f"""
+    SELECT drivername, count(*) AS name_count FROM ({PROCESS_DRIVERS_SQL})
+    GROUP BY drivername HAVING count(*) > 1"""
+
+
+def _failures_sql(table: str, raw_sql: str, casts: dict) -> str:
+    parts = []
+    for name, (src, t) in casts.items():
+        conv = {"int": sql_int(src), "bigint": sql_int(src, "BIGINT"), "date": sql_date(src),
+                "double": sql_double(src)}[t]
+        parts.append(f"""
+      SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS failures,
+             min({src} COLLATE "binary") AS example
+      FROM ({raw_sql}) WHERE {src} IS NOT NULL AND ({conv}) IS NULL
+      HAVING count(*) > 0""")
+    return " UNION ALL ".join(parts)
+
+
+CAST_FAILURES_SQL = " UNION ALL ".join([
+    _failures_sql("seasons", _ingest.INGEST_SEASONS_SQL, CASTS["seasons"]),
+    _failures_sql("races", _ingest.INGEST_RACES_SQL, CASTS["races"]),
+    _failures_sql("results", _ingest.INGEST_RESULTS_SQL, CASTS["results"]),
+    _failures_sql("pitstops", _ingest.INGEST_PITSTOPS_SQL, CASTS["pitstops"]),
+])
