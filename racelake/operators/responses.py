@@ -62,21 +62,33 @@ def rejection_reason(status: str | Column = "status", records: str | Column = "r
 
 
 def usable(parsed: DataFrame, non_empty: bool = False) -> DataFrame:
-    """Responses with status 200 whose body holds the record array."""
-    cond = (F.col("status") == 200) & F.col("records").isNotNull()
-    if non_empty:
-        cond = cond & (F.size("records") > 0)
-    return parsed.filter(cond)
+    """Responses with status 200 whose body holds the record array.
+
+    A filter on parsed fields is pushed below the parsing projection and
+    parses each body a second time; prefer to filter after an aggregate (see
+    :func:`latest_per` and :func:`distinct_parsed`).
+    """
+    return parsed.filter((F.col("status") == 200) & usable_condition(non_empty))
 
 
-def latest_per(df: DataFrame, keys: Sequence[str], carry: Sequence[str | Column]) -> DataFrame:
-    """One row per key: the carried columns of the greatest (fetched_at, response_id).
+def latest_per(df: DataFrame, keys: Sequence[str], carry: Sequence[str | Column],
+               when: Column | None = None) -> DataFrame:
+    """One row per key: the carried columns of the greatest (fetched_at, response_id)
+    among rows where ``when`` holds.
 
-    Copies of a landing are identical, so whichever copy wins is the same row.
+    Rows failing ``when`` get a NULL ordering, which ``max_by`` ignores, and
+    keys without any qualifying row are dropped after the aggregate.  Keeping
+    the condition inside the aggregate (instead of a filter below it) means
+    the optimizer cannot push it under the projection that parses the body,
+    so each body is parsed once.  Copies of a landing are identical, so
+    whichever copy wins is the same row.
     """
     order = F.struct(F.col("fetched_at"), F.col("response_id"))
+    if when is not None:
+        order = F.when(when, order)
     return (df.groupBy(*keys)
             .agg(F.max_by(F.struct(*carry), order).alias("_latest"))
+            .filter(F.col("_latest").isNotNull())
             .select(*keys, "_latest.*"))
 
 
@@ -85,6 +97,20 @@ def once_per_response(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["response_id"])
 
 
+def distinct_parsed(parsed: DataFrame, key: Sequence[str] = ("response_id",),
+                    non_empty: bool = False) -> DataFrame:
+    """Usable parsed responses, one row per response_id.
+
+    The de-duplication is an aggregate, so the usability filter placed after
+    it stays above the parse and each body is parsed once.
+    """
+    cols = [c for c in parsed.columns if c not in key]
+    once = (parsed.groupBy(*key)
+            .agg(F.first(F.struct(*cols)).alias("_one"))
+            .select(*key, "_one.*"))
+    return once.filter((F.col("status") == 200) & usable_condition(non_empty))
+
+
 def page_offset(url: str | Column = "url") -> Column:
     u = F.col(url) if isinstance(url, str) else url
     return F.regexp_extract(u, _OFFSET, 1).try_cast("bigint")
@@ -95,13 +121,20 @@ def page_limit(url: str | Column = "url") -> Column:
     return F.regexp_extract(u, _LIMIT, 1).try_cast("bigint")
 
 
+def usable_condition(non_empty: bool = False) -> Column:
+    cond = F.col("records").isNotNull()
+    if non_empty:
+        cond = cond & (F.size("records") > 0)
+    return cond
+
+
 def latest_pages(responses: DataFrame, name: str | Entity, non_empty: bool = False,
                  keys: Sequence[str] = ("url",),
                  extra: Sequence[str] = ()) -> DataFrame:
     """Latest usable response per request, with its record array."""
-    parsed = usable(parse_responses(responses, name), non_empty=non_empty)
+    parsed = parse_responses(responses.filter(F.col("status") == 200), name)
     carry = ["response_id", "fetched_at", "records", "total", *extra]
-    return latest_per(parsed, list(keys), carry)
+    return latest_per(parsed, list(keys), carry, usable_condition(non_empty))
 
 
 def complete_races(pages: DataFrame) -> DataFrame:

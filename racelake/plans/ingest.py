@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from racelake.functions.columns import stamp_lineage
 from racelake.operators.nested import prune_empty
 from racelake.operators.responses import (complete_races, latest_pages, latest_per,
-                                          parse_responses, usable)
+                                          parse_responses, usable_condition)
 from racelake.schemas import RAW
 
 # Earliest season with pit-stop data, compared as text like the request key.
@@ -78,10 +78,10 @@ def ingest_races(responses: DataFrame, source: str = "", as_of=None) -> DataFram
 
 def latest_result_races(responses: DataFrame) -> DataFrame:
     """Per requested race, ``Races[0]`` of its latest usable non-empty response."""
-    parsed = usable(parse_responses(responses, "results"), non_empty=True)
-    picked = latest_per(parsed, ["race_year", "round"],
-                        ["response_id", "fetched_at", F.get("records", 0).alias("race")])
-    return picked
+    parsed = parse_responses(responses.filter(F.col("status") == 200), "results")
+    return latest_per(parsed, ["race_year", "round"],
+                      ["response_id", "fetched_at", F.get("records", 0).alias("race")],
+                      usable_condition(non_empty=True))
 
 
 def result_records(race_rows: DataFrame, keep=("race_year", "round")) -> DataFrame:

@@ -188,3 +188,64 @@ def cast_failures(spark, base):
         "results": raw(spark, base, "race_results"),
         "pitstops": raw(spark, base, "pitstops"),
     })
+
+
+# -- response audits -----------------------------------------------------------------
+
+ALL_ENTITIES = ("seasons", "circuits", "constructors", "drivers", "races", "results", "pitstops")
+
+
+def _all_responses(spark, base, entities=ALL_ENTITIES) -> dict:
+    return {e: responses(spark, base, e) for e in entities}
+
+
+def rejected_responses(spark, base):
+    from racelake.plans import audits
+    return audits.rejected_responses(_all_responses(spark, base))
+
+
+def paging_completeness(spark, base):
+    from racelake.plans import audits
+    return audits.paging_completeness(_all_responses(
+        spark, base, ("seasons", "circuits", "constructors", "drivers", "races", "pitstops")))
+
+
+def missing_fetches(spark, base):
+    from racelake.plans import audits
+    return audits.missing_fetches(responses(spark, base, "races"),
+                                  responses(spark, base, "results"),
+                                  responses(spark, base, "pitstops"))
+
+
+def payload_key_mismatches(spark, base):
+    from racelake.plans import audits
+    return audits.payload_key_mismatches(_all_responses(spark, base, ("results", "pitstops")))
+
+
+def late_landings(spark, base, lag_seconds: int = 3600):
+    from racelake.plans import audits
+    return audits.late_landings(_all_responses(spark, base), lag_seconds)
+
+
+def json_field_inventory(spark, base):
+    from racelake.plans import audits
+    return audits.json_field_inventory(_all_responses(spark, base))
+
+
+def flatten_circuit_with_fill(spark, base, fill: str = "unknown"):
+    from racelake.plans import audits
+    return audits.flatten_circuit_with_fill(responses(spark, base, "races"), fill)
+
+
+def orphan_references(spark, base):
+    from racelake.plans import audits
+    return audits.orphan_references(
+        processed(spark, base, "race_results"), processed(spark, base, "races"),
+        processed(spark, base, "circuits"), processed(spark, base, "drivers"),
+        processed(spark, base, "constructors"), processed(spark, base, "pitstops"))
+
+
+def drivers_without_results(spark, base):
+    from racelake.plans import audits
+    return audits.drivers_without_results(processed(spark, base, "drivers"),
+                                          processed(spark, base, "race_results"))

@@ -27,6 +27,7 @@ def local_session(cores: int | str = "*", app: str = "racelake",
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for k, v in conf.items():
         b = b.config(k, v)

@@ -25,7 +25,23 @@ def read_table(spark: SparkSession, base: str, table: str,
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks.
+
+    Parsing JSON bodies is the costly step of every job.  A landed table
+    stored as a few files is read by a few tasks only; hashing rows on
+    ``response_id`` lets every core parse.  Large inputs, stored as at least
+    as many files as there are cores, are returned unchanged, with no shuffle.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= want:
+        return df
+    return df.repartition(want, "response_id")
+
+
 def read_responses(spark: SparkSession, base: str, entity: str,
-                   columns: Sequence[str] | None = None) -> DataFrame:
+                   columns: Sequence[str] | None = None, parallel: bool = True) -> DataFrame:
     """The landed responses of one collection: drivers, results, ..."""
-    return read_table(spark, base, RESPONSE_TABLES[entity], columns)
+    df = read_table(spark, base, RESPONSE_TABLES[entity], columns)
+    return spread(df) if parallel else df
