@@ -249,3 +249,118 @@ def drivers_without_results(spark, base):
     from racelake.plans import audits
     return audits.drivers_without_results(processed(spark, base, "drivers"),
                                           processed(spark, base, "race_results"))
+
+
+# -- analytics -------------------------------------------------------------------------
+
+def _results(spark, base):
+    return processed(spark, base, "race_results")
+
+
+def official_driver_championship(spark, base):
+    from racelake.plans import analytics
+    return analytics.official_driver_championship(_results(spark, base))
+
+
+def constructor_championship(spark, base):
+    from racelake.plans import analytics
+    return analytics.constructor_championship(_results(spark, base))
+
+
+def standings_after_each_round(spark, base):
+    from racelake.plans import analytics
+    return analytics.standings_after_each_round(_results(spark, base))
+
+
+def driver_career_summary(spark, base):
+    from racelake.plans import analytics
+    return analytics.driver_career_summary(_results(spark, base))
+
+
+def constructor_reliability(spark, base):
+    from racelake.plans import analytics
+    return analytics.constructor_reliability(_results(spark, base))
+
+
+def status_breakdown_by_decade(spark, base):
+    from racelake.plans import analytics
+    return analytics.status_breakdown_by_decade(_results(spark, base))
+
+
+def grid_to_finish_gain(spark, base):
+    from racelake.plans import analytics
+    return analytics.grid_to_finish_gain(_results(spark, base))
+
+
+def pole_conversion_by_circuit(spark, base):
+    from racelake.plans import analytics
+    return analytics.pole_conversion_by_circuit(_results(spark, base),
+                                                processed(spark, base, "races"))
+
+
+def fastest_lap_records_by_circuit(spark, base):
+    from racelake.plans import analytics
+    return analytics.fastest_lap_records_by_circuit(_results(spark, base),
+                                                    processed(spark, base, "races"))
+
+
+def race_calendar_gaps(spark, base):
+    from racelake.plans import analytics
+    return analytics.race_calendar_gaps(processed(spark, base, "races"))
+
+
+def gap_to_winner(spark, base):
+    from racelake.plans import analytics
+    return analytics.gap_to_winner(_results(spark, base))
+
+
+def win_streaks(spark, base):
+    from racelake.plans import analytics
+    return analytics.win_streaks(_results(spark, base))
+
+
+def teammate_head_to_head(spark, base):
+    from racelake.plans import analytics
+    return analytics.teammate_head_to_head(_results(spark, base))
+
+
+def youngest_winners(spark, base, k: int = 10):
+    from racelake.plans import analytics
+    return analytics.youngest_winners(_results(spark, base), processed(spark, base, "races"), k)
+
+
+def accident_rate_by_age(spark, base):
+    from racelake.plans import analytics
+    return analytics.accident_rate_by_age(_results(spark, base), processed(spark, base, "races"))
+
+
+def pitstop_duration_stats(spark, base):
+    from racelake.plans import analytics
+    return analytics.pitstop_duration_stats(processed(spark, base, "pitstops"),
+                                            _results(spark, base))
+
+
+def pitstop_strategy_outcomes(spark, base):
+    from racelake.plans import analytics
+    return analytics.pitstop_strategy_outcomes(processed(spark, base, "pitstops"),
+                                               _results(spark, base))
+
+
+def pitstop_anomalies(spark, base):
+    from racelake.plans import analytics
+    return analytics.pitstop_anomalies(processed(spark, base, "pitstops"))
+
+
+def approx_distinct_drivers_per_season(spark, base):
+    from racelake.plans import analytics
+    return analytics.approx_distinct_drivers_per_season(_results(spark, base))
+
+
+def approx_heavy_constructors(spark, base, share: float = 0.05):
+    from racelake.plans import analytics
+    return analytics.approx_heavy_constructors(_results(spark, base), share)
+
+
+def approx_pitstop_duration_quantiles(spark, base):
+    from racelake.plans import analytics
+    return analytics.approx_pitstop_duration_quantiles(processed(spark, base, "pitstops"))
