@@ -84,15 +84,13 @@ def latest_result_races(responses: DataFrame) -> DataFrame:
                       usable_condition(non_empty=True))
 
 
-def result_records(race_rows: DataFrame, keep=("race_year", "round")) -> DataFrame:
-    """Flatten the ``Results`` of ``race`` rows to the raw results columns.
+def flatten_result_records(recs: DataFrame, keep=("race_year", "round")) -> DataFrame:
+    """Result records (one column per top-level field) to the raw results columns.
 
     Blank top-level values become NULL and records left with nothing are
     dropped; a record without ``Time`` or ``FastestLap`` gets NULLs there.
     """
-    recs = (race_rows.select(*keep, F.inline(F.col("race.Results")))
-            .select(*keep, *RESULT_TOP_LEVEL))
-    recs = prune_empty(recs, RESULT_TOP_LEVEL)
+    recs = prune_empty(recs.select(*keep, *RESULT_TOP_LEVEL), RESULT_TOP_LEVEL)
     return recs.select(
         "number", "position", "grid", "laps", "status", "points",
         F.col("Driver.driverId").alias("driverref"),
@@ -112,6 +110,12 @@ def result_records(race_rows: DataFrame, keep=("race_year", "round")) -> DataFra
         *keep)
 
 
+def result_records(race_rows: DataFrame, keep=("race_year", "round")) -> DataFrame:
+    """Flatten the ``Results`` of ``race`` rows to the raw results columns."""
+    recs = race_rows.select(*keep, F.inline(F.col("race.Results")))
+    return flatten_result_records(recs, keep)
+
+
 def ingest_results(responses: DataFrame, source: str = "", as_of=None) -> DataFrame:
     """Results of the latest usable response of each requested race.
 
@@ -212,11 +216,10 @@ def _blank(expr: str) -> str:
 _RESULT_FIELDS = ["number", "position", "positionText", "points", "Driver", "Constructor",
                   "grid", "laps", "status", "Time", "FastestLap"]
 
-INGEST_RESULTS_SQL = f"""
-    WITH w AS ({_latest_pages_sql('result_responses', '$.MRData.RaceTable.Races',
-                                  'race_year, round', True, 'race_year, round,')}),
-    e AS (SELECT race_year, round,
-                 unnest(json_extract(j, '$.MRData.RaceTable.Races[0].Results[*]')) AS x FROM w)
+def result_rows_sql(records: str, keep: str = "race_year, round") -> str:
+    """Flatten result records ``x`` of the ``records`` query to the raw columns,
+    carrying ``keep``; blank top-level values become NULL and empty records go."""
+    return f"""
     SELECT nullif(x->>'number', '') AS number, nullif(x->>'position', '') AS position,
            nullif(x->>'grid', '') AS grid, nullif(x->>'laps', '') AS laps,
            nullif(x->>'status', '') AS status, nullif(x->>'points', '') AS points,
@@ -231,10 +234,18 @@ INGEST_RESULTS_SQL = f"""
            x->>'$.FastestLap.AverageSpeed.speed' AS fastestlap_avgspeed_kph,
            x->>'$.FastestLap.rank' AS fastestlap_rank, x->>'$.FastestLap.lap' AS fastestlap_lap,
            x->>'$.FastestLap.Time.time' AS fastestlap_time,
-           race_year, round, {{source}} AS source, {{as_of}} AS loaddate
-    FROM e
+           {keep}
+    FROM ({records})
     WHERE NOT ({' AND '.join(_blank(f"(x->'{f}')") for f in _RESULT_FIELDS)})"""
 
+
+INGEST_RESULTS_SQL = result_rows_sql(f"""
+    SELECT race_year, round,
+           unnest(json_extract(j, '$.MRData.RaceTable.Races[0].Results[*]')) AS x
+    FROM ({_latest_pages_sql('result_responses', '$.MRData.RaceTable.Races',
+                             'race_year, round', True, 'race_year, round,')})""",
+    "race_year, round, {source} AS source, {as_of} AS loaddate")
+
 _PITSTOP_PAGES_SQL = _latest_pages_sql(
     "(SELECT * FROM pitstop_responses WHERE race_year >= '2012')",
     "$.MRData.RaceTable.Races", "url", False, "race_year, round,")

@@ -118,10 +118,13 @@ def process_races(raw: DataFrame, as_of=None) -> DataFrame:
 RESULT_COLUMNS = [f.name for f in PROCESSED["race_results"].fields if f.name != "load_date"]
 
 
-def results_typed(raw: DataFrame) -> DataFrame:
-    """Raw result rows with the processed types, before de-duplication."""
+def results_typed(raw: DataFrame, extra=()) -> DataFrame:
+    """Raw result rows with the processed types, before de-duplication.
+
+    ``extra`` columns are carried through unchanged.
+    """
     t = _typed(raw, "results")
-    return raw.select(*[t[c].alias(c) if c in t else F.col(c) for c in RESULT_COLUMNS])
+    return raw.select(*[t[c].alias(c) if c in t else F.col(c) for c in RESULT_COLUMNS], *extra)
 
 
 def process_results(raw: DataFrame, as_of=None) -> DataFrame:

@@ -364,3 +364,38 @@ def approx_heavy_constructors(spark, base, share: float = 0.05):
 def approx_pitstop_duration_quantiles(spark, base):
     from racelake.plans import analytics
     return analytics.approx_pitstop_duration_quantiles(processed(spark, base, "pitstops"))
+
+
+# -- whole-pipeline jobs ---------------------------------------------------------------
+
+def full_refresh(spark, base, source="", as_of=None, root=None):
+    from racelake.plans import refresh
+    from racelake.session import work_dir
+    return refresh.full_refresh(spark, base, root or work_dir(spark, "refresh"), source, as_of)
+
+
+def reload_race(spark, base, race_year: str = "2026", round_: str = "1",
+                cutoff: str = "2025-07-01 00:00:00", as_of=None, root=None):
+    """Load results fetched up to ``cutoff``, then reload one race from all fetches."""
+    from pyspark.sql import functions as F
+    from racelake.plans import refresh
+    from racelake.session import work_dir
+    root = root or work_dir(spark, "reload")
+    resp = responses(spark, base, "results")
+    refresh.build_results(spark, resp.filter(F.col("fetched_at") <= F.lit(cutoff).cast("timestamp")),
+                          root, as_of=as_of)
+    return refresh.reload_race(spark, resp, root, race_year, round_, as_of=as_of)
+
+
+def cluster_accident_facts(spark, base, n_files: int = 8, path=None):
+    from racelake.plans import refresh
+    from racelake.session import work_dir
+    return refresh.cluster_accident_facts(accident_facts(spark, base),
+                                          path or work_dir(spark, "accidents-clustered"), n_files)
+
+
+def upsert_results(spark, base, path=None):
+    from racelake.plans import refresh
+    from racelake.session import work_dir
+    return refresh.upsert_results(spark, responses(spark, base, "results"),
+                                  path or work_dir(spark, "results-upserted"))
