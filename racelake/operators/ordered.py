@@ -63,3 +63,92 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, by: Sequen
     return (within.join(prefix, [*by, "_bucket"], "left")
             .withColumn(out_col, F.greatest("_prefix", "_inner"))
             .drop("_bucket", "_prefix", "_inner"))
+
+
+# -- previous / next row in order, with hot groups split ------------------------------------
+
+# A group with more rows than this is cut into ranges of its order column.
+HOT_GROUP_ROWS = 200_000
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
+                    how: str = "left") -> DataFrame:
+    r = right.select(*[F.col(c).alias(f"_k_{c}") for c in cols],
+                     *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(r[f"_k_{c}"])
+        cond = e if cond is None else cond & e
+    return left.join(r, cond, how).drop(*[f"_k_{c}" for c in cols])
+
+
+def orderable(c: str, dtype) -> Column:
+    from pyspark.sql import types as T
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(c))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(c)).cast("bigint")
+    return F.col(c).cast("bigint")
+
+
+def hot_group_buckets(df: DataFrame, by: Sequence[str], order_col: str,
+                      hot_rows: int = HOT_GROUP_ROWS, buckets: int = 64,
+                      accuracy: int = 10000) -> DataFrame:
+    """Add ``_bucket``: 0 for ordinary groups; for a group holding more than
+    ``hot_rows`` rows, the index of the quantile range of ``order_col``.
+
+    Only hot groups get boundaries.  There are at most ``rows / hot_rows`` of
+    them, so the boundary table is small and adaptive execution broadcasts
+    it after measuring it; equal order values always share a range.
+    """
+    by = list(by)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    num = orderable(order_col, types[order_col])
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.filter(F.col("_n") > hot_rows).select(*by)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = (_join_null_safe(df.select(*by, num.alias("_o")), hot.withColumn("_hot", F.lit(True)),
+                              by, "inner")
+              .groupBy(*by).agg(F.percentile_approx("_o", probs, accuracy).alias("_bounds")))
+    with_b = _join_null_safe(df, bounds, by, "left")
+    bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < num)), F.lit(0))
+    return with_b.withColumn("_bucket", F.when(F.col("_bounds").isNull(), F.lit(0))
+                             .otherwise(bucket)).drop("_bounds")
+
+
+def neighbour_in_order(df: DataFrame, by: Sequence[str], order: Sequence[str],
+                       values: Sequence[str], out: str = "prev", following: bool = False,
+                       hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add struct column ``out`` holding ``values`` of the preceding row (or the
+    following row when ``following``) of the same ``by`` group in ``order``.
+
+    ``out`` is NULL for the first (last) row of a group.  ``order`` must be
+    unique within a group.  A window per (group, range) does the work, so a
+    group holding a third of all rows still spreads over many tasks: the
+    first row of each range takes the last row of the nearest earlier
+    non-empty range, found on a table of one row per range.
+    """
+    by = list(by)
+    order_cols = [F.col(c).desc() if following else F.col(c).asc() for c in order]
+    b = hot_group_buckets(df, by, order[0], hot_rows)
+    w = Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
+    inner = (b.withColumn("_lag", F.lag(F.struct(*values)).over(w))
+             .withColumn("_is_first", F.row_number().over(w) == 1))
+    ordkey = F.struct(*[F.col(c) for c in order])
+    pick = F.min_by if following else F.max_by
+    last = b.groupBy(*by, "_bucket").agg(pick(F.struct(*values), ordkey).alias("_last"))
+    bw = Window.partitionBy(*by).orderBy(F.col("_bucket").desc() if following
+                                         else F.col("_bucket").asc())
+    carry = last.select(*by, "_bucket", F.lag("_last").over(bw).alias("_carry"))
+    joined = _join_null_safe(inner, carry, [*by, "_bucket"], "left")
+    return (joined.withColumn(out, F.when(F.col("_is_first"), F.col("_carry"))
+                              .otherwise(F.col("_lag")))
+            .drop("_lag", "_is_first", "_carry", "_bucket"))

@@ -399,3 +399,25 @@ def upsert_results(spark, base, path=None):
     from racelake.session import work_dir
     return refresh.upsert_results(spark, responses(spark, base, "results"),
                                   path or work_dir(spark, "results-upserted"))
+
+
+# -- change history across fetches ------------------------------------------------------
+
+def live_leader_changes(spark, base):
+    from racelake.plans import history
+    return history.live_leader_changes(responses(spark, base, "results"))
+
+
+def result_corrections(spark, base):
+    from racelake.plans import history
+    return history.result_corrections(responses(spark, base, "results"))
+
+
+def driver_history_scd2(spark, base):
+    from racelake.plans import history
+    return history.driver_history_scd2(responses(spark, base, "drivers"))
+
+
+def constructor_renames(spark, base):
+    from racelake.plans import history
+    return history.constructor_renames(responses(spark, base, "constructors"))
