@@ -421,3 +421,20 @@ def driver_history_scd2(spark, base):
 def constructor_renames(spark, base):
     from racelake.plans import history
     return history.constructor_renames(responses(spark, base, "constructors"))
+
+
+# -- graphs and ratings ------------------------------------------------------------------
+
+def teammate_components(spark, base):
+    from racelake.plans import ratings
+    return ratings.teammate_components(_results(spark, base))
+
+
+def driver_pagerank(spark, base):
+    from racelake.plans import ratings
+    return ratings.driver_pagerank(_results(spark, base))
+
+
+def elo_driver_ratings(spark, base):
+    from racelake.plans import ratings
+    return ratings.elo_driver_ratings(_results(spark, base))
