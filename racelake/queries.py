@@ -438,3 +438,16 @@ def driver_pagerank(spark, base):
 def elo_driver_ratings(spark, base):
     from racelake.plans import ratings
     return ratings.elo_driver_ratings(_results(spark, base))
+
+
+# -- models ---------------------------------------------------------------------------------
+
+def retirement_risk_model(spark, base, holdout_year: int = 2020):
+    from racelake.plans import models
+    return models.retirement_risk_model(_results(spark, base), processed(spark, base, "races"),
+                                        holdout_year)
+
+
+def finish_position_model(spark, base, holdout_year: int = 2020):
+    from racelake.plans import models
+    return models.finish_position_model(_results(spark, base), holdout_year)
