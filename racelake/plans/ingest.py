@@ -24,7 +24,7 @@ RESULT_TOP_LEVEL = ("number", "position", "positionText", "points", "Driver", "C
                     "grid", "laps", "status", "Time", "FastestLap")
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
+def conform_raw(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW[table].fields])
 
 
@@ -36,7 +36,7 @@ def collection_records(responses: DataFrame, name: str) -> DataFrame:
 
 def ingest_seasons(responses: DataFrame, source: str = "", as_of=None) -> DataFrame:
     rows = collection_records(responses, "seasons").select("season")
-    return _conform(stamp_lineage(rows, source, as_of), "seasons")
+    return conform_raw(stamp_lineage(rows, source, as_of), "seasons")
 
 
 def ingest_circuits(responses: DataFrame, source: str = "", as_of=None) -> DataFrame:
@@ -44,21 +44,21 @@ def ingest_circuits(responses: DataFrame, source: str = "", as_of=None) -> DataF
         F.col("circuitId").alias("circuitref"), "url", "circuitName",
         F.col("Location.lat").alias("latitude"), F.col("Location.long").alias("longitude"),
         F.col("Location.locality").alias("locality"), F.col("Location.country").alias("country"))
-    return _conform(stamp_lineage(rows, source, as_of), "circuits")
+    return conform_raw(stamp_lineage(rows, source, as_of), "circuits")
 
 
 def ingest_constructors(responses: DataFrame, source: str = "", as_of=None) -> DataFrame:
     rows = collection_records(responses, "constructors").select(
         F.col("constructorId").alias("constructorref"), F.col("name").alias("constructorname"),
         "nationality")
-    return _conform(stamp_lineage(rows, source, as_of), "constructors")
+    return conform_raw(stamp_lineage(rows, source, as_of), "constructors")
 
 
 def ingest_drivers(responses: DataFrame, source: str = "", as_of=None) -> DataFrame:
     rows = collection_records(responses, "drivers").select(
         F.col("driverId").alias("driverref"), F.col("givenName").alias("firstname"),
         F.col("familyName").alias("lastname"), "dateOfBirth", "nationality")
-    return _conform(stamp_lineage(rows, source, as_of), "drivers")
+    return conform_raw(stamp_lineage(rows, source, as_of), "drivers")
 
 
 def race_elements(responses: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def ingest_races(responses: DataFrame, source: str = "", as_of=None) -> DataFram
         F.col("date").alias("race_date"),
         F.col("Circuit.circuitId").alias("circuitId"),
         F.col("Circuit.circuitName").alias("circuitName"))
-    return _conform(stamp_lineage(rows, source, as_of), "races")
+    return conform_raw(stamp_lineage(rows, source, as_of), "races")
 
 
 def latest_result_races(responses: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def ingest_results(responses: DataFrame, source: str = "", as_of=None) -> DataFr
     Facts take the year and round of their request, not of the payload.
     """
     rows = result_records(latest_result_races(responses))
-    return _conform(stamp_lineage(rows, source, as_of), "race_results")
+    return conform_raw(stamp_lineage(rows, source, as_of), "race_results")
 
 
 def pitstop_pages(responses: DataFrame, first_season: str = PITSTOP_FIRST_SEASON) -> DataFrame:
@@ -143,7 +143,7 @@ def ingest_pitstops(responses: DataFrame, source: str = "", as_of=None,
     rows = (pages.join(done, ["race_year", "round"], "left_semi")
             .select("race_year", "round", F.inline(F.get("records", 0).getField("PitStops")))
             .select("driverId", "lap", "stop", "time", "duration", "race_year", "round"))
-    return _conform(stamp_lineage(rows, source, as_of), "pitstops")
+    return conform_raw(stamp_lineage(rows, source, as_of), "pitstops")
 
 
 def incomplete_pitstop_races(responses: DataFrame,

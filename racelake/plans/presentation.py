@@ -202,3 +202,7 @@ ROWS_PER_RACE_SQL = f"""
 ROUNDS_PER_SEASON_SQL = f"""
     SELECT race_year, count(DISTINCT round) AS rounds FROM ({_p.PROCESS_RESULTS_SQL})
     GROUP BY race_year"""
+
+STREAM_ACCIDENT_COUNTS_SQL = f"""
+    SELECT race_year, count(*) AS accidents FROM ({_p.PROCESS_RESULTS_SQL})
+    WHERE status = 'Accident' GROUP BY race_year"""

@@ -451,3 +451,38 @@ def retirement_risk_model(spark, base, holdout_year: int = 2020):
 def finish_position_model(spark, base, holdout_year: int = 2020):
     from racelake.plans import models
     return models.finish_position_model(_results(spark, base), holdout_year)
+
+
+# -- streams ----------------------------------------------------------------------------------
+
+def _stream_root(spark, name, root):
+    from racelake.session import work_dir
+    return root or work_dir(spark, name)
+
+
+def stream_results_ingest(spark, base, root=None, max_files_per_trigger: int = 1):
+    """Stream result responses into the raw results table; return it when caught up."""
+    from racelake.streaming import ingest as st
+    root = _stream_root(spark, "stream-results", root)
+    handler = st.ResultsIngest(root)
+    st.run_until_caught_up(st.response_stream(spark, base, "results", max_files_per_trigger),
+                           handler, f"{root}/_checkpoint")
+    return handler.raw_results(spark)
+
+
+def stream_pitstops_ingest(spark, base, root=None, max_files_per_trigger: int = 1):
+    from racelake.streaming import ingest as st
+    root = _stream_root(spark, "stream-pitstops", root)
+    handler = st.PitstopsIngest(root)
+    st.run_until_caught_up(st.response_stream(spark, base, "pitstops", max_files_per_trigger),
+                           handler, f"{root}/_checkpoint")
+    return handler.raw_pitstops(spark)
+
+
+def stream_accident_counts(spark, base, root=None, max_files_per_trigger: int = 1):
+    from racelake.streaming import ingest as st
+    root = _stream_root(spark, "stream-accidents", root)
+    handler = st.ResultsIngest(root)
+    st.run_until_caught_up(st.response_stream(spark, base, "results", max_files_per_trigger),
+                           handler, f"{root}/_checkpoint")
+    return handler.accident_counts(spark)
