@@ -48,13 +48,17 @@ def _bucket(value: Column, bounds: list) -> Column:
 
 
 def interleave(buckets: Sequence[Column], bits: int) -> Column:
-    """Interleave the low ``bits`` bits of each bucket number into one bigint."""
+    """Interleave the low ``bits`` bits of each bucket number into one bigint.
+
+    At every bit level the first column takes the most significant place, so
+    with few files the first column is split first.
+    """
     z = F.lit(0).cast("bigint")
     n = len(buckets)
     for bit in range(bits):
         for i, b in enumerate(buckets):
             piece = F.shiftleft(F.shiftright(b.cast("bigint"), bit).bitwiseAND(1),
-                                bit * n + i)
+                                bit * n + (n - 1 - i))
             z = z.bitwiseOR(piece)
     return z
 

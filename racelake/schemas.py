@@ -170,3 +170,15 @@ PARTITIONS = {
     ("processed", "race_results"): ("race_year", "round"),
     ("processed", "pitstops"): ("race_year", "round"),
 }
+
+
+def response_schema(entity: str) -> T.StructType:
+    """Columns of a landed response table: the landing, its request keys, the response."""
+    keys = {"races": ("season",), "results": ("race_year", "round"),
+            "pitstops": ("race_year", "round")}.get(entity, ())
+    return T.StructType([T.StructField("response_id", T.LongType(), True),
+                         *[T.StructField(k, S, True) for k in keys],
+                         T.StructField("url", S, True),
+                         T.StructField("status", T.IntegerType(), True),
+                         T.StructField("body", S, True),
+                         T.StructField("fetched_at", T.TimestampType(), True)])

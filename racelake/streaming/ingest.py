@@ -30,7 +30,7 @@ from racelake.functions.columns import lenient_cast, stamp_lineage
 from racelake.operators.responses import (complete_races, latest_per, parse_responses,
                                           usable_condition)
 from racelake.plans import audits, ingest, process
-from racelake.schemas import ENTITIES, RAW, RESPONSE_TABLES
+from racelake.schemas import ENTITIES, RAW, RESPONSE_TABLES, response_schema
 from racelake.session import checkpoint_root
 from racelake.sources import tables as tb
 
@@ -41,8 +41,7 @@ def response_stream(spark: SparkSession, base: str, entity: str,
                     max_files_per_trigger: int = 1) -> DataFrame:
     """The landed responses of one collection as a file stream, oldest files first."""
     table = RESPONSE_TABLES[entity]
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet").schema
-    return (spark.readStream.schema(schema)
+    return (spark.readStream.schema(response_schema(entity))
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(f"{base.rstrip('/')}/{table}*.parquet"))
 
