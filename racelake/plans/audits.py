@@ -19,6 +19,8 @@ from racelake.operators.nested import flatten_struct_fill
 from racelake.operators.ordered import running_max_before
 from racelake.operators.responses import (complete_races, latest_pages, latest_per,
                                           parse_responses, rejection_reason, usable_condition)
+from racelake.plans import ingest as _ingest
+from racelake.plans import process as _process
 from racelake.plans.ingest import PITSTOP_FIRST_SEASON, pitstop_pages, race_elements
 from racelake.schemas import RESPONSE_TABLES
 
@@ -220,3 +222,143 @@ def flatten_circuit_with_fill(race_responses: DataFrame, fill: str = "unknown")
                  F.col("Circuit.circuitName").alias("circuitName")).alias("Circuit"))
     return flatten_struct_fill(elements, "Circuit", fill).select(
         "race_year", "round", "raceName", "race_date", "circuitId", "circuitName")
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------
+
+_PATHS = {"seasons": "$.MRData.SeasonTable.Seasons", "circuits": "$.MRData.CircuitTable.Circuits",
+          "constructors": "$.MRData.ConstructorTable.Constructors",
+          "drivers": "$.MRData.DriverTable.Drivers", "races": "$.MRData.RaceTable.Races",
+          "results": "$.MRData.RaceTable.Races", "pitstops": "$.MRData.RaceTable.Races"}
+
+
+def _rejected_sql(entity: str) -> str:
+    table = RESPONSE_TABLES[entity]
+    return f"""
+    SELECT * FROM (
+      SELECT DISTINCT ON (response_id) '{table}' AS table_name, response_id, url, status,
+             fetched_at,
+             CASE WHEN status IS NULL THEN 'timeout' WHEN status <> 200 THEN 'http_error'
+                  WHEN body IS NULL OR NOT json_valid(body)
+                    OR json_type(body, '{_PATHS[entity]}') IS DISTINCT FROM 'ARRAY'
+                  THEN 'malformed' END AS reason
+      FROM {table})
+    WHERE reason IS NOT NULL"""
+
+
+REJECTED_RESPONSES_SQL = " UNION ALL ".join(_rejected_sql(e) for e in RESPONSE_TABLES)
+
+
+def _paging_sql(entity: str) -> str:
+    table = RESPONSE_TABLES[entity]
+    key = {"races": "season", "pitstops": "race_year || '/' || round"}.get(entity, "''")
+    path = _PATHS[entity]
+    count = (f"coalesce(json_array_length(j, '{path}[0].PitStops'), 0)" if entity == "pitstops"
+             else f"json_array_length(j, '{path}')")
+    pages = _ingest.latest_pages_sql(f"(SELECT *, {key} AS request_key FROM {table})", path,
+                                     "url", False, "request_key,")
+    return f"""
+    SELECT '{table}' AS table_name, g.request_key, s.announced,
+           coalesce(s.received, 0)::BIGINT AS received,
+           CASE WHEN s.received IS NULL THEN false ELSE s.received >= s.announced END AS complete
+    FROM (SELECT DISTINCT {key} AS request_key FROM {table}) g
+    LEFT JOIN (SELECT request_key,
+                      max(TRY_CAST(trim(j->>'$.MRData.total') AS BIGINT)) AS announced,
+                      sum({count}) AS received
+               FROM ({pages}) GROUP BY request_key) s USING (request_key)"""
+
+
+PAGING_COMPLETENESS_SQL = " UNION ALL ".join(
+    _paging_sql(e) for e in ("seasons", "circuits", "constructors", "drivers", "races",
+                             "pitstops"))
+
+MISSING_FETCHES_SQL = f"""
+    WITH races AS (SELECT DISTINCT race_year, round FROM ({_ingest.INGEST_RACES_SQL})
+                   WHERE race_year IS NOT NULL AND round IS NOT NULL),
+    got AS (SELECT DISTINCT race_year, round FROM result_responses
+            WHERE status = 200 AND json_valid(body)
+              AND json_type(body, '$.MRData.RaceTable.Races') = 'ARRAY'
+              AND json_array_length(body, '$.MRData.RaceTable.Races') > 0),
+    done AS ({_ingest.PITSTOP_COMPLETE_RACES_SQL})
+    SELECT 'results' AS kind, race_year, round FROM races ANTI JOIN got USING (race_year, round)
+    UNION ALL
+    SELECT 'pitstops', race_year, round FROM races WHERE race_year >= '2012'
+      AND NOT EXISTS (SELECT 1 FROM done WHERE done.race_year = races.race_year
+                                           AND done.round = races.round)"""
+
+
+def _mismatch_sql(entity: str) -> str:
+    table = RESPONSE_TABLES[entity]
+    return f"""
+    SELECT * FROM (
+      SELECT DISTINCT ON (response_id) '{table}' AS table_name, response_id, race_year, round,
+             body->>'$.MRData.RaceTable.Races[0].season' AS payload_season,
+             body->>'$.MRData.RaceTable.Races[0].round' AS payload_round,
+             CAST(json_array_length(body, '$.MRData.RaceTable.Races') AS INTEGER) AS races
+      FROM {table}
+      WHERE status = 200 AND json_valid(body)
+        AND json_type(body, '$.MRData.RaceTable.Races') = 'ARRAY')
+    WHERE races > 0 AND (payload_season IS DISTINCT FROM race_year
+                         OR payload_round IS DISTINCT FROM round OR races > 1)"""
+
+
+PAYLOAD_KEY_MISMATCHES_SQL = " UNION ALL ".join(_mismatch_sql(e)
+                                                for e in ("results", "pitstops"))
+
+
+def _late_sql(table: str, lag_seconds: int) -> str:
+    return f"""
+    SELECT * FROM (
+      SELECT '{table}' AS table_name, response_id, fetched_at,
+             (epoch_us(max(fetched_at) OVER (ORDER BY response_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+              - epoch_us(fetched_at)) // 1000000 AS lateness_seconds
+      FROM (SELECT DISTINCT response_id, fetched_at FROM {table}))
+    WHERE lateness_seconds > {lag_seconds}"""
+
+
+LATE_LANDINGS_SQL = " UNION ALL ".join(_late_sql(t, 3600) for t in RESPONSE_TABLES.values())
+
+FLATTEN_CIRCUIT_WITH_FILL_SQL = f"""
+    SELECT x->>'season' AS race_year, x->>'round' AS round, x->>'raceName' AS raceName,
+           x->>'date' AS race_date, coalesce(x->>'$.Circuit.circuitId', 'unknown') AS circuitId,
+           coalesce(x->>'$.Circuit.circuitName', 'unknown') AS circuitName
+    FROM (SELECT unnest(json_extract(j, '$.MRData.RaceTable.Races[*]')) AS x
+          FROM ({_ingest.latest_pages_sql('race_responses', '$.MRData.RaceTable.Races')}))"""
+
+ORPHAN_REFERENCES_SQL = f"""
+    WITH rr AS ({_process.PROCESS_RESULTS_SQL}), r AS ({_process.PROCESS_RACES_SQL}),
+    c AS ({_process.PROCESS_CIRCUITS_SQL}), d AS ({_process.PROCESS_DRIVERS_SQL}),
+    k AS ({_process.PROCESS_CONSTRUCTORS_SQL}), p AS ({_process.PROCESS_PITSTOPS_SQL})
+    SELECT 'result_driver' AS kind, driverref AS ref, count(*) AS referrers FROM rr
+    WHERE driverref IS NOT NULL AND driverref NOT IN (SELECT driverref FROM d
+                                                      WHERE driverref IS NOT NULL)
+    GROUP BY 2
+    UNION ALL
+    SELECT 'result_constructor', constructorref, count(*) FROM rr
+    WHERE constructorref IS NOT NULL
+      AND constructorref NOT IN (SELECT constructorref FROM k WHERE constructorref IS NOT NULL)
+    GROUP BY 2
+    UNION ALL
+    SELECT 'result_race', race_year || '/' || round, count(*) FROM rr
+    WHERE race_year IS NOT NULL AND round IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM r WHERE r.race_year = rr.race_year AND r.round = rr.round)
+    GROUP BY 2
+    UNION ALL
+    SELECT 'race_circuit', circuitId, count(*) FROM r
+    WHERE circuitId IS NOT NULL
+      AND circuitId NOT IN (SELECT circuitref FROM c WHERE circuitref IS NOT NULL)
+    GROUP BY 2
+    UNION ALL
+    SELECT 'pitstop_result', p.race_year || '/' || p.round || '/' || p.driverref, count(*)
+    FROM p WHERE p.race_year IS NOT NULL AND p.round IS NOT NULL AND p.driverref IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM rr WHERE rr.race_year = p.race_year
+                        AND rr.round = p.round AND rr.driverref = p.driverref)
+    GROUP BY 2"""
+
+DRIVERS_WITHOUT_RESULTS_SQL = f"""
+    SELECT DISTINCT driverref, drivername, dateOfBirth, nationality
+    FROM ({_process.PROCESS_DRIVERS_SQL}) d
+    WHERE driverref IS NOT NULL
+      AND driverref NOT IN (SELECT driverref FROM ({_process.PROCESS_RESULTS_SQL})
+                            WHERE driverref IS NOT NULL)"""

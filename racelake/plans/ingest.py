@@ -159,7 +159,7 @@ def incomplete_pitstop_races(responses: DataFrame,
 # The same results stated in DuckDB SQL over the landed tables, used by the
 # tests to check the Spark jobs.  ``{source}`` and ``{as_of}`` are SQL literals.
 
-def _latest_pages_sql(table: str, path: str, partition: str = "url",
+def latest_pages_sql(table: str, path: str, partition: str = "url",
                       non_empty: bool = False, extra: str = "") -> str:
     cond = f"json_type(j, '{path}') = 'ARRAY'"
     if non_empty:
@@ -178,7 +178,7 @@ def _collection_sql(table: str, path: str, select: str) -> str:
     return f"""
     SELECT {select}, {{source}} AS source, {{as_of}} AS loaddate
     FROM (SELECT unnest(json_extract(j, '{path}[*]')) AS x
-          FROM ({_latest_pages_sql(table, path)}))"""
+          FROM ({latest_pages_sql(table, path)}))"""
 
 
 INGEST_SEASONS_SQL = _collection_sql(
@@ -242,11 +242,11 @@ def result_rows_sql(records: str, keep: str = "race_year, round") -> str:
 INGEST_RESULTS_SQL = result_rows_sql(f"""
     SELECT race_year, round,
            unnest(json_extract(j, '$.MRData.RaceTable.Races[0].Results[*]')) AS x
-    FROM ({_latest_pages_sql('result_responses', '$.MRData.RaceTable.Races',
+    FROM ({latest_pages_sql('result_responses', '$.MRData.RaceTable.Races',
                              'race_year, round', True, 'race_year, round,')})""",
     "race_year, round, {source} AS source, {as_of} AS loaddate")
 
-_PITSTOP_PAGES_SQL = _latest_pages_sql(
+_PITSTOP_PAGES_SQL = latest_pages_sql(
     "(SELECT * FROM pitstop_responses WHERE race_year >= '2012')",
     "$.MRData.RaceTable.Races", "url", False, "race_year, round,")
 

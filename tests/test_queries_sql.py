@@ -7,9 +7,12 @@ import pytest
 
 from racelake import queries as q
 from racelake.plans import analytics as N
+from racelake.plans import audits as A
+from racelake.plans import history as H
 from racelake.plans import ingest as I
 from racelake.plans import presentation as R
 from racelake.plans import process as P
+from racelake.plans import refresh as X
 from tests.compare import assert_same, duck, sql_for_today
 
 CASES = {
@@ -64,6 +67,21 @@ CASES = {
     "pitstop_duration_stats": (q.pitstop_duration_stats, N.PITSTOP_DURATION_STATS_SQL),
     "pitstop_strategy_outcomes": (q.pitstop_strategy_outcomes, N.PITSTOP_STRATEGY_OUTCOMES_SQL),
     "pitstop_anomalies": (q.pitstop_anomalies, N.PITSTOP_ANOMALIES_SQL),
+    "rejected_responses": (q.rejected_responses, A.REJECTED_RESPONSES_SQL),
+    "paging_completeness": (q.paging_completeness, A.PAGING_COMPLETENESS_SQL),
+    "missing_fetches": (q.missing_fetches, A.MISSING_FETCHES_SQL),
+    "payload_key_mismatches": (q.payload_key_mismatches, A.PAYLOAD_KEY_MISMATCHES_SQL),
+    "late_landings": (q.late_landings, A.LATE_LANDINGS_SQL),
+    "flatten_circuit_with_fill": (q.flatten_circuit_with_fill, A.FLATTEN_CIRCUIT_WITH_FILL_SQL),
+    "orphan_references": (q.orphan_references, A.ORPHAN_REFERENCES_SQL),
+    "drivers_without_results": (q.drivers_without_results, A.DRIVERS_WITHOUT_RESULTS_SQL),
+    "live_leader_changes": (q.live_leader_changes, H.LIVE_LEADER_CHANGES_SQL),
+    "result_corrections": (q.result_corrections, H.RESULT_CORRECTIONS_SQL),
+    "driver_history_scd2": (q.driver_history_scd2, H.DRIVER_HISTORY_SCD2_SQL),
+    "constructor_renames": (q.constructor_renames, H.CONSTRUCTOR_RENAMES_SQL),
+    "upsert_results": (q.upsert_results, X.UPSERT_RESULTS_SQL),
+    "reload_race": (q.reload_race, X.RELOAD_RACE_SQL),
+    "cluster_accident_facts": (q.cluster_accident_facts, X.CLUSTER_ACCIDENT_FACTS_SQL),
 }
 
 
