@@ -486,3 +486,26 @@ def stream_accident_counts(spark, base, root=None, max_files_per_trigger: int =
     st.run_until_caught_up(st.response_stream(spark, base, "results", max_files_per_trigger),
                            handler, f"{root}/_checkpoint")
     return handler.accident_counts(spark)
+
+
+# -- live fetch ---------------------------------------------------------------------------
+
+RESULTS_URL = "%s/%s/results.json?limit=1000"
+
+
+def fetch_responses_live(spark, base, api_base: str | None = None, fetch=None):
+    """Fetch the result pages of every race in the landed race calendar.
+
+    ``api_base`` defaults to the session setting ``racelake.api.base``; when
+    that is unset too, a ``file:`` folder of this run is used, which holds no
+    pages, so every request lands as a failed response.
+    """
+    from pyspark.sql import functions as F
+    from racelake.session import work_dir
+    from racelake.sources.fetch import fetch_pages
+    api = api_base or spark.conf.get("racelake.api.base", None) or \
+        "file://" + work_dir(spark, "api").removeprefix("file:")
+    keys = (ingest.race_elements(responses(spark, base, "races"))
+            .select(F.col("season").alias("race_year"), "round").dropna())
+    url = RESULTS_URL.replace("%s", api.rstrip("/").replace("%", "%%"), 1)
+    return fetch_pages(keys, url, ["race_year", "round"], fetch=fetch)
