@@ -312,25 +312,40 @@ def pitstop_anomalies(pitstops: DataFrame) -> DataFrame:
 
 # -- estimates -------------------------------------------------------------------------------
 
-def approx_distinct_drivers_per_season(results: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct drivers per season (mergeable sketch)."""
-    rows = results.filter(F.col("race_year").isNotNull())
-    return rows.groupBy("race_year").agg(
+def approx_distinct_drivers_per_season(results: DataFrame, rsd: float = 0.01,
+                                       exact_below: int = 150) -> DataFrame:
+    """Distinct drivers per season: a HyperLogLog++ estimate (mergeable, fixed
+    size per season), replaced by an exact count where the estimate is small.
+
+    Small seasons are counted exactly with a two-level aggregate over their
+    rows only, so estimates of fewer than 100 drivers are exact while large
+    seasons never build a set of their drivers.
+    """
+    rows = results.filter(F.col("race_year").isNotNull()).select("race_year", "driverref")
+    est = rows.groupBy("race_year").agg(
         F.approx_count_distinct("driverref", rsd).cast("bigint").alias("drivers_est"))
+    small = est.filter(F.col("drivers_est") < exact_below).select("race_year")
+    exact = (rows.filter(F.col("driverref").isNotNull())
+             .join(small, "race_year", "left_semi")
+             .select("race_year", "driverref").distinct()
+             .groupBy("race_year").agg(F.count(F.lit(1)).alias("exact")))
+    return (est.join(exact, "race_year", "left")
+            .select("race_year", F.coalesce(F.col("exact"), F.when(
+                F.col("drivers_est") < exact_below, F.lit(0)).otherwise(F.col("drivers_est")))
+                .cast("bigint").alias("drivers_est")))
 
 
 def approx_heavy_constructors(results: DataFrame, share: float = 0.05) -> DataFrame:
     """Teams holding at least ``share`` of all result rows.
 
     A grouped count is combined map-side, so its cost does not depend on how
-    skewed the teams are; the per-team table is as small as the number of
-    teams, and the total comes from it.
+    skewed the teams are; the total comes from the small per-team table as
+    one number.
     """
-    per_team = results.groupBy("constructorref").agg(F.count(F.lit(1)).alias("rows_est"))
-    # One row per team: the total over this small table needs no shuffle of results.
-    total = F.sum("rows_est").over(Window.partitionBy())
-    return (per_team.withColumn("_n", total)
-            .filter(F.col("rows_est") >= F.lit(share) * F.col("_n"))
+    per_team = (results.groupBy("constructorref").agg(F.count(F.lit(1)).alias("rows_est"))
+                .persist())
+    total = per_team.agg(F.sum("rows_est")).first()[0] or 0
+    return (per_team.filter(F.col("rows_est") >= F.lit(share * total))
             .select("constructorref", "rows_est"))
 
 
