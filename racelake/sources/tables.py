@@ -68,7 +68,16 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    return df.repartition(*partition_by) if partition_by else df
+    """Hash rows on the partition columns into one task per core.
+
+    An explicit task count keeps adaptive execution from coalescing a small
+    input into a task or two that would then write every partition's file
+    one after the other.
+    """
+    if not partition_by:
+        return df
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(tasks, *partition_by)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -104,8 +113,25 @@ def recreate_table(spark: SparkSession, name: str, schema: T.StructType, path: s
     register(spark, name, path, schema)
 
 
-def create_if_absent(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+def table_location_of(spark: SparkSession, name: str) -> str | None:
+    """Storage location of a catalog table, or None when it does not exist."""
     if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next((r[1] for r in rows if r[0] == "Location"), None)
+
+
+def _bare(uri: str) -> str:
+    return uri.removeprefix("file:").strip("/")
+
+
+def _same_place(a: str | None, b: str) -> bool:
+    return a is not None and _bare(a) == _bare(b)
+
+
+def create_if_absent(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+    """Create an empty table at ``path`` unless the table already lives there."""
+    if not _same_place(table_location_of(spark, name), path):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
         register(spark, name, path, schema)
 
