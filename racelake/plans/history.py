@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from racelake.operators.ordered import neighbour_in_order
 from racelake.operators.responses import parse_responses
+from racelake.session import checkpoint_root
 
 RACE_KEYS = ("race_year", "round")
 ORDER = ("fetched_at", "response_id")
@@ -150,7 +151,10 @@ def history_versions(observations: DataFrame, key: str, attrs, order) -> DataFra
     for a in attrs:
         d = _null_safe_differs(F.col(f"prev.{a}"), F.col(a))
         differs = d if differs is None else differs | d
-    starts = scanned.filter(F.col("prev").isNull() | differs).drop("prev")
+    # The second scan reads the first several times; a checkpoint keeps the
+    # plan from growing with each use.
+    checkpoint_root(observations.sparkSession)
+    starts = scanned.filter(F.col("prev").isNull() | differs).drop("prev").checkpoint()
     nxt = neighbour_in_order(starts, [key], list(order), [order[0]], out="next",
                              following=True)
     return nxt.select(key, *attrs, F.col(order[0]).alias("valid_from"),
@@ -174,6 +178,9 @@ def merge_history(history: DataFrame, observations: DataFrame, key: str = "drive
     are.  Observations older than a key's history are placed in order, so
     late batches give the same history as one run over everything.
     """
+    checkpoint_root(history.sparkSession)
+    history = history.checkpoint()
+    observations = observations.checkpoint()
     touched = observations.select(key).distinct()
     kept = history.join(touched, history[key].eqNullSafe(touched[key]), "left_anti")
     again = (history.join(touched, key, "left_semi")
@@ -181,6 +188,7 @@ def merge_history(history: DataFrame, observations: DataFrame, key: str = "drive
                      F.lit(-1).cast("bigint").alias("response_id"), F.lit(0).alias("pos")))
     obs = again.unionByName(observations.select(key, *attrs, "fetched_at",
                                                 F.col("response_id").cast("bigint"), "pos"))
+    obs = obs.checkpoint()
     redone = history_versions(obs, key, attrs, ("fetched_at", "response_id", "pos"))
     return kept.unionByName(redone)
 
