@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from racelake.session import checkpoint_root
+
 
 def range_buckets(df: DataFrame, order_col: str, by: Sequence[str] = (),
                   buckets: int = 64, accuracy: int = 10000) -> DataFrame:
@@ -138,6 +140,10 @@ def neighbour_in_order(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """
     by = list(by)
     order_cols = [F.col(c).desc() if following else F.col(c).asc() for c in order]
+    # The scan reads its input several times: store it once, which also cuts
+    # the lineage of whatever produced it.
+    checkpoint_root(df.sparkSession)
+    df = df.select(*dict.fromkeys([*by, *order, *values, *df.columns])).checkpoint()
     b = hot_group_buckets(df, by, order[0], hot_rows)
     w = Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
     inner = (b.withColumn("_lag", F.lag(F.struct(*values)).over(w))

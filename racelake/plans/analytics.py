@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from racelake.functions.columns import (CRASH_STATUSES, age_in_years, duration_ms,
                                         is_retirement, lap_ms)
+from racelake.operators.ordered import neighbour_in_order
 from racelake.operators.ranking import dense_rank_by, top_ranks
 from racelake.plans import process as _p
 
@@ -150,12 +151,17 @@ def fastest_lap_records_by_circuit(results: DataFrame, races: DataFrame) -> Data
 
 
 def race_calendar_gaps(races: DataFrame) -> DataFrame:
-    dated = (races.select("race_year", "round", "race_date").dropna().distinct())
-    w = Window.partitionBy("race_year").orderBy("race_date", "round")
-    prev_date = F.lag("race_date").over(w)
-    return dated.select("race_year", "round", "race_date",
-                        F.lag("round").over(w).alias("prev_round"),
-                        F.datediff("race_date", prev_date).alias("gap_days"))
+    """Days since the previous race of the same season, in (date, round) order.
+
+    The previous race comes from an ordered scan that cuts a season with very
+    many races into date ranges, so no season is sorted by one task.
+    """
+    dated = races.select("race_year", "round", "race_date").dropna().distinct()
+    scanned = neighbour_in_order(dated, ["race_year"], ["race_date", "round"],
+                                 ["round", "race_date"], out="prev")
+    return scanned.select("race_year", "round", "race_date",
+                          F.col("prev.round").alias("prev_round"),
+                          F.datediff("race_date", F.col("prev.race_date")).alias("gap_days"))
 
 
 def gap_to_winner(results: DataFrame) -> DataFrame:
