@@ -11,6 +11,7 @@ earlier steps stay as they are.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from racelake.session import checkpoint_root
 from racelake.sources import tables as tb
 from racelake.sources.landed import read_responses
 
+LOG = logging.getLogger("racelake.refresh")
+
 ENTITY_OF = {"seasons": "seasons", "circuits": "circuits", "constructors": "constructors",
              "drivers": "drivers", "races": "races", "race_results": "results",
              "pitstops": "pitstops"}
@@ -111,8 +114,13 @@ def full_refresh(spark: SparkSession, base: str, root: str, source: str = "",
     for table, job in INGEST.items():
         write_raw(spark, layout, table, job(responses[table], source, as_of))
 
-    quarantine = audits.rejected_responses({e: responses[t] for t, e in ENTITY_OF.items()})
+    by_entity = {e: responses[t] for t, e in ENTITY_OF.items()}
+    quarantine = audits.rejected_responses(by_entity)
     tb.overwrite_table(quarantine, f"{layout.root}/quarantine/rejected_responses")
+    # Seven rows, one per landed table.
+    for row in audits.accepted_rejected_counts(by_entity).collect():
+        LOG.info("%s: %d responses accepted, %d rejected", row["table_name"], row["accepted"],
+                 row["rejected"])
 
     for table, job in PROCESS.items():
         write_processed(spark, layout, table, job(layout.read(spark, "raw", table), as_of))
