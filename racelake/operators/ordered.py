@@ -73,14 +73,6 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, by: Sequen
 HOT_GROUP_ROWS = 200_000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
                     how: str = "left") -> DataFrame:
     r = right.select(*[F.col(c).alias(f"_k_{c}") for c in cols],

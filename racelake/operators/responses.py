@@ -66,7 +66,7 @@ def usable(parsed: DataFrame, non_empty: bool = False) -> DataFrame:
 
     A filter on parsed fields is pushed below the parsing projection and
     parses each body a second time; prefer to filter after an aggregate (see
-    :func:`latest_per` and :func:`distinct_parsed`).
+    :func:`latest_per`).
     """
     return parsed.filter((F.col("status") == 200) & usable_condition(non_empty))
 
@@ -92,25 +92,6 @@ def latest_per(df: DataFrame, keys: Sequence[str], carry: Sequence[str | Column]
             .select(*keys, "_latest.*"))
 
 
-def once_per_response(df: DataFrame) -> DataFrame:
-    """Collapse repeated landings of a response_id to one row."""
-    return df.dropDuplicates(["response_id"])
-
-
-def distinct_parsed(parsed: DataFrame, key: Sequence[str] = ("response_id",),
-                    non_empty: bool = False) -> DataFrame:
-    """Usable parsed responses, one row per response_id.
-
-    The de-duplication is an aggregate, so the usability filter placed after
-    it stays above the parse and each body is parsed once.
-    """
-    cols = [c for c in parsed.columns if c not in key]
-    once = (parsed.groupBy(*key)
-            .agg(F.first(F.struct(*cols)).alias("_one"))
-            .select(*key, "_one.*"))
-    return once.filter((F.col("status") == 200) & usable_condition(non_empty))
-
-
 def page_offset(url: str | Column = "url") -> Column:
     u = F.col(url) if isinstance(url, str) else url
     return F.regexp_extract(u, _OFFSET, 1).try_cast("bigint")

@@ -30,7 +30,7 @@ def _logit(p):
     return F.log(q / (1 - q))
 
 
-def _previous(per_season: DataFrame, keys) -> DataFrame:
+def _previous(per_season: DataFrame) -> DataFrame:
     """Shift a per-season aggregate one season forward."""
     return per_season.withColumn("race_year", F.col("race_year") + 1)
 
@@ -56,9 +56,9 @@ def retirement_features(results: DataFrame, races: DataFrame) -> DataFrame:
     driver = rows.groupBy("race_year", "driverref").agg(
         F.sum("label").alias("d_ret"), F.count(F.lit(1)).alias("d_n"))
     prior = F.coalesce(F.col("league_rate"), F.lit(0.25))
-    feats = (rows.join(_previous(league, []), "race_year", "left")
-             .join(_previous(team, []), ["race_year", "constructorref"], "left")
-             .join(_previous(driver, []), ["race_year", "driverref"], "left")
+    feats = (rows.join(_previous(league), "race_year", "left")
+             .join(_previous(team), ["race_year", "constructorref"], "left")
+             .join(_previous(driver), ["race_year", "driverref"], "left")
              .join(_race_dates(races), ["race_year", "round"], "left"))
     age = F.datediff("race_date", "driverdob") / F.lit(365.2425)
     return feats.select(
@@ -106,8 +106,8 @@ def position_features(results: DataFrame) -> DataFrame:
     team = placed.groupBy("race_year", "constructorref").agg(F.avg(rel).alias("team_form"))
     driver = placed.groupBy("race_year", "driverref").agg(F.avg(rel).alias("driver_form"))
     feats = (entries.join(size, ["race_year", "round"])
-             .join(_previous(team, []), ["race_year", "constructorref"], "left")
-             .join(_previous(driver, []), ["race_year", "driverref"], "left"))
+             .join(_previous(team), ["race_year", "constructorref"], "left")
+             .join(_previous(driver), ["race_year", "driverref"], "left"))
     grid_eff = F.when(F.coalesce(F.col("grid"), F.lit(0)) == 0, F.col("entrants")) \
         .otherwise(F.col("grid"))
     return feats.select(

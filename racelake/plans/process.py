@@ -193,17 +193,11 @@ def cast_failures(raw_by_table: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def rows_per_season(races: DataFrame) -> DataFrame:
-    """Row count per race_year of processed races, the job's load report."""
-    return races.groupBy("race_year").agg(F.count(F.lit(1)).alias("races")).orderBy("race_year")
-
-
 # -- reference SQL (DuckDB) ------------------------------------------------------
 # The processing jobs stated in DuckDB SQL over the raw rows of the ingest
 # SQL; ``{source}`` and ``{as_of}`` are SQL literals.
 
 
-
 def sql_int(x: str, t: str = "INTEGER") -> str:
     """Lenient integer cast: optional sign and digits only, spaces ignored."""
     return f"CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS {t}) END"

@@ -46,10 +46,6 @@ PROCESS = {"seasons": process.process_seasons, "circuits": process.process_circu
 # Columns the accident table is clustered on.
 ACCIDENT_CLUSTER_COLUMNS = ("race_year", "driverref", "circuitref", "constructorref")
 
-QUARANTINE_SCHEMA = ("table_name string, response_id bigint, url string, status int, "
-                     "fetched_at timestamp, reason string")
-
-
 class Layout:
     """Locations of the sixteen tables under one root."""
 
@@ -145,12 +141,6 @@ def full_refresh(spark: SparkSession, base: str, root: str, source: str = "",
                                  for layer, t in written])
 
 
-def rejected_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted and rejected response counts per landed table, for the run log."""
-    return audits.accepted_rejected_counts(
-        {e: read_responses(spark, base, e) for e in ENTITY_OF.values()})
-
-
 # -- one-race reload -------------------------------------------------------------------
 
 def reload_race(spark: SparkSession, responses: DataFrame, root: str, race_year: str,
