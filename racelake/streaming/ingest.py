@@ -95,10 +95,11 @@ def merge_latest_races(spark: SparkSession, batch: DataFrame, state_path: str) -
     return merged
 
 
-RACE_ACCIDENTS = T.StructType([T.StructField("accidents", T.LongType()),
-                               T.StructField("season", T.IntegerType()),
-                               T.StructField("race_year", T.StringType()),
-                               T.StructField("round", T.StringType())])
+RACE_ACCIDENTS = T.StructType([T.StructField("race_year", T.StringType()),
+                               T.StructField("round", T.StringType()),
+                               T.StructField("accidents", T.LongType()),
+                               T.StructField("season", T.IntegerType())])
+
 SEASON_ACCIDENTS = T.StructType([T.StructField("accidents", T.LongType()),
                                  T.StructField("season", T.IntegerType())])
 
@@ -153,12 +154,18 @@ class ResultsIngest:
                     .select(F.coalesce("accidents", F.lit(0)).cast("bigint").alias("accidents"),
                             lenient_cast("race_year", "int").alias("season"), *RACE)
                     .checkpoint())
-        tb.overwrite_partitions(per_race, self.race_accidents_path, RACE)
-        seasons = per_race.select("season").distinct()
-        totals = (tb.read_path(spark, self.race_accidents_path, RACE_ACCIDENTS)
-                  .join(seasons, "season", "left_semi")
-                  .groupBy("season").agg(F.sum("accidents").cast("bigint").alias("accidents"))
+        # Contributions are one tiny row per race, stored by season: the
+        # touched races replace their rows inside the seasons they belong to.
+        seasons = per_race.select(F.col("season").alias("_s")).distinct()
+        stored = _read_or_empty(spark, self.race_accidents_path, RACE_ACCIDENTS)
+        # A request year that is not a number gives a NULL season; NULL matches NULL.
+        kept = (stored.join(seasons, stored["season"].eqNullSafe(seasons["_s"]), "left_semi")
+                .join(per_race.select(*RACE), RACE, "left_anti"))
+        merged = (kept.unionByName(per_race.select(*RACE_ACCIDENTS.fieldNames()))
                   .checkpoint())
+        tb.overwrite_partitions(merged, self.race_accidents_path, ["season"])
+        totals = (merged.groupBy("season")
+                  .agg(F.sum("accidents").cast("bigint").alias("accidents")))
         tb.overwrite_partitions(totals, self.season_accidents_path, ["season"])
 
     def raw_results(self, spark: SparkSession) -> DataFrame:
