@@ -37,7 +37,7 @@ def range_buckets(df: DataFrame, order_col: str, by: Sequence[str] = (),
         return df.withColumn("_bucket", F.lit(0))
     keys = list(by) or ["_whole"]
     keyed = df if by else df.withColumn("_whole", F.lit(0))
-    # One short array per group; the number of groups is small by contract.
+    # One short array per group; callers pass few groups (one per landed table).
     bounds = keyed.groupBy(*keys).agg(
         F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
     joined = keyed.join(F.broadcast(bounds), keys, "inner")
