@@ -21,6 +21,7 @@ from racelake.functions.columns import (CRASH_STATUSES, age_in_years, duration_m
 from racelake.operators.ordered import neighbour_in_order
 from racelake.operators.ranking import dense_rank_by, top_ranks
 from racelake.plans import process as _p
+from racelake.session import checkpoint_root
 
 ACCIDENT = "Accident"
 
@@ -348,8 +349,9 @@ def approx_heavy_constructors(results: DataFrame, share: float = 0.05) -> DataFr
     skewed the teams are; the total comes from the small per-team table as
     one number.
     """
+    checkpoint_root(results.sparkSession)
     per_team = (results.groupBy("constructorref").agg(F.count(F.lit(1)).alias("rows_est"))
-                .persist())
+                .checkpoint())
     total = per_team.agg(F.sum("rows_est")).first()[0] or 0
     return (per_team.filter(F.col("rows_est") >= F.lit(share * total))
             .select("constructorref", "rows_est"))

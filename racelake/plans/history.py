@@ -18,7 +18,6 @@ works on those rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +65,6 @@ def live_leader_changes(responses: DataFrame) -> DataFrame:
     first_winner = F.get(F.filter("results", lambda r: r.getField("position") == "1"), 0)
     leaders = races.select(*RACE_KEYS, "response_id", "fetched_at",
                            first_winner.getField("Driver").getField("driverId").alias("leader"))
-    leaders = leaders.persist(StorageLevel.MEMORY_AND_DISK)
     scanned = with_previous_response(leaders, ["leader"])
     changed = F.col("prev").isNull() | _null_safe_differs(F.col("prev.leader"), F.col("leader"))
     return scanned.filter(changed).select(*RACE_KEYS, "response_id", "fetched_at", "leader")
@@ -91,7 +89,9 @@ def response_entries(races: DataFrame) -> DataFrame:
 
 def result_corrections(responses: DataFrame) -> DataFrame:
     """Entries added, removed or changed between successive fetches of a race."""
-    races = usable_result_races(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read twice (response order and entries): parse the bodies once.
+    checkpoint_root(responses.sparkSession)
+    races = usable_result_races(responses).checkpoint()
     heads = races.select(*RACE_KEYS, "response_id", "fetched_at")
     pairs = (with_previous_response(heads, ["response_id"])
              .filter(F.col("prev").isNotNull())
@@ -163,7 +163,7 @@ def history_versions(observations: DataFrame, key: str, attrs, order) -> DataFra
 
 
 def driver_history_scd2(responses: DataFrame) -> DataFrame:
-    obs = driver_observations(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    obs = driver_observations(responses)
     return history_versions(obs, "driverref", DRIVER_ATTRS,
                             ("fetched_at", "response_id", "pos"))
 
