@@ -128,3 +128,25 @@ def land_responses(fetched: DataFrame, path: str, first_id: int) -> None:
     numbered = (fetched.orderBy("fetched_at", "url")
                 .withColumn("response_id", F.lit(first_id) + F.monotonically_increasing_id()))
     numbered.write.mode("append").parquet(path)
+
+
+# Request paths of the keyed collections, filled with (race_year, round).
+RESULTS_PATH = "/%s/%s/results.json?limit=1000"
+PITSTOPS_PATH = "/%s/%s/pitstops.json?limit=100"
+
+
+def resume_fetches(missing: DataFrame, api_base: str,
+                   fetch: Callable[[str], tuple] | None = None) -> DataFrame:
+    """Fetch only the requests a stopped load still needs.
+
+    ``missing`` has (kind, race_year, round) with kind 'results' or
+    'pitstops', as listed by the missing-fetch audit.  Returns the landed
+    rows of both kinds, with ``kind`` kept.
+    """
+    base = api_base.rstrip("/").replace("%", "%%")
+    parts = []
+    for kind, path in (("results", RESULTS_PATH), ("pitstops", PITSTOPS_PATH)):
+        keys = missing.filter(F.col("kind") == kind)
+        parts.append(fetch_pages(keys, base + path, ["race_year", "round"], fetch=fetch)
+                     .withColumn("kind", F.lit(kind)))
+    return parts[0].unionByName(parts[1])

@@ -47,3 +47,12 @@ def test_live_query_without_an_api_lands_failures(spark, small_base):
     races = q.ingest_races(spark, small_base).toPandas().dropna(subset=["race_year", "round"])
     assert len(got) == len(races.drop_duplicates(["race_year", "round"]))
     assert got["status"].isna().all()
+
+
+def test_resume_fetches_only_what_is_missing(spark, odd_base):
+    from racelake.sources.fetch import resume_fetches
+    missing = q.missing_fetches(spark, odd_base)
+    got = resume_fetches(missing, "api://x", fetch=lambda url: (404, "not found")).toPandas()
+    want = {(r.kind, r.race_year, r.round) for r in missing.collect()}
+    assert {(r.kind, r.race_year, r.round) for r in got.itertuples(index=False)} == want
+    assert len(got) == len(want)
