@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.llm.common import stored
 from racelake.llm.tokens import encoder, vocabulary_path
 
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -24,17 +25,23 @@ K1, B = 1.2, 0.75
 Piece = tuple[int | None, int, np.ndarray, int]  # doc_id, start, ids, tokens of the document
 
 
-def _document_tokens(batches: Iterator[pa.RecordBatch], path: str, end: int) -> Iterator[tuple[int | None, np.ndarray]]:
-    enc, tail = encoder(path), np.array([end], "<u4").tobytes()
+def _encode(batches: Iterator[pa.RecordBatch], path: str, end: int, kind: str) -> Iterator[pa.RecordBatch]:
+    """Each document's ids with the end id, as binary numbers of ``kind``."""
     for b in batches:
-        for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
-            yield doc_id, np.frombuffer(enc.encode(text.as_py() or "") + tail, "<u4")
+        ids = [np.append(x, np.uint32(end)).astype(kind).tobytes() for x in encoder(path).encode(b.column("text"))]
+        yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 
-def _count(batches: Iterator[pa.RecordBatch], path: str, window: int, end: int) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[int | None, np.ndarray]]:
+    for b in batches:
+        for doc_id, ids in zip(b.column("doc_id").to_pylist(), b.column("ids")):
+            yield doc_id, np.frombuffer(ids.as_buffer(), kind)
+
+
+def _count(batches: Iterator[pa.RecordBatch], kind: str, window: int, size: int) -> Iterator[pa.RecordBatch]:
     """How many waiting ends of documents hold each id; at -1 their number and at -2 their length."""
-    holds, n, length = np.zeros(encoder(path).size, np.int64), 0, 0
-    for _, ids in _document_tokens(batches, path, end):
+    holds, n, length = np.zeros(size, np.int64), 0, 0
+    for _, ids in _documents(batches, kind):
         rest = ids[len(ids) // window * window:]
         holds[np.unique(rest)] += 1
         n, length = n + 1, length + len(rest)
@@ -52,7 +59,7 @@ class Shard:
             terms, n = np.unique(ids, return_counts=True)
             terms, n = terms[idf[terms] > 0], n[idf[terms] > 0]
             self.terms.append(terms)
-            owner.append(np.full(len(terms), i))
+            owner.append(np.full(len(terms), i, np.int32))
             weights.append(idf[terms] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / mean_length)))
         terms = np.concatenate(self.terms)
         order = np.argsort(terms, kind="stable")
@@ -99,7 +106,7 @@ def _fill(pieces: list[Piece], window: int, idf: np.ndarray, mean_length: float)
         yield filled
 
 
-def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int, end: int, shard_size: int,
+def _pack(batches: Iterator[pa.RecordBatch], kind: str, window: int, shard_size: int,
           idf: np.ndarray, mean_length: float) -> Iterator[pa.RecordBatch]:
     sequence = TaskContext.get().partitionId() << 33
     waiting: list[Piece] = []
@@ -110,7 +117,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int, end: int, s
         nonlocal sequence, held
         offset = 0
         for doc_id, start, ids, total in pieces:
-            rows.append((doc_id, start, ids.tobytes(), total, sequence, offset))
+            rows.append((doc_id, start, ids.astype("<u4").tobytes(), total, sequence, offset))
             offset += len(ids)
         sequence, held = sequence + 1, held + offset
 
@@ -123,7 +130,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int, end: int, s
         held = 0
         return out
 
-    for doc_id, ids in _document_tokens(batches, path, end):
+    for doc_id, ids in _documents(batches, kind):
         full = len(ids) // window * window
         for start in range(0, full, window):
             add([(doc_id, start, ids[start:start + window], len(ids))])
@@ -159,13 +166,16 @@ def pack_documents(docs: DataFrame, window: int = 1024, end: int = 0, shard_size
     come from the documents that wait in the same shard.
     """
     path = vocabulary_path(vocabulary)
-    texts = docs.select("doc_id", "text")
-    counts = (texts.mapInArrow(lambda it: _count(it, path, window, end), "term long, n long")
+    size = encoder(path).size
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    encoded = stored(docs.select("doc_id", "text").mapInArrow(
+        lambda it: _encode(it, path, end, kind), "doc_id long, ids binary"))
+    counts = (encoded.select("doc_id", "ids").mapInArrow(lambda it: _count(it, kind, window, size), "term long, n long")
               .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
     stats = dict(zip(counts["term"].tolist(), counts["n"].tolist()))
     n, length = stats.pop(-1, 0), stats.pop(-2, 0)
-    holds = np.zeros(encoder(path).size)
+    holds = np.zeros(size)
     holds[list(stats)] = list(stats.values())
     idf = np.log((n - holds + 0.5) / (holds + 0.5)).astype(np.float32)
     mean = max(1.0, length / max(1, n))
-    return texts.mapInArrow(lambda it: _pack(it, path, window, end, shard_size, idf, mean), SCHEMA)
+    return encoded.mapInArrow(lambda it: _pack(it, kind, window, shard_size, idf, mean), SCHEMA)
