@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.llm.exact import find_copies
+from racelake.llm.katz import score_texts
 from racelake.llm.licenses import scan_licenses
 from racelake.llm.mixing import mix_amounts, weights_by_position
 from racelake.llm.mtree import nearest
@@ -58,3 +59,9 @@ def text_quality(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without passages that stand in several places."""
     return remove_repeated_passages(read_table(spark, base, "documents")).drop("kept_text")
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The log10 chance of each document under a model learned from six sevenths of them."""
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return score_texts(read_table(spark, base, "documents"), F.coalesce(part == 2, F.lit(False)))

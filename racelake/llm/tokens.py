@@ -15,7 +15,7 @@ import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.json"
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 16 << 20
 
 
 def vocabulary_path(path: str | None = None) -> str:
