@@ -70,7 +70,7 @@ class Encoder:
         code = words.indices.to_numpy()
         n = np.diff(ends, prepend=0)[code]
         through = np.cumsum(n)
-        at = np.arange(through[-1]) + np.repeat(ends[code] - through, n)
+        at = np.arange(through[-1], dtype=np.int32) + np.repeat((ends[code] - through).astype(np.int32), n)
         every = ids[at]
         for i, a, z in zip(code[edges[:-1]].tolist(), through[edges[:-1]].tolist(), through[edges[1:] - 1].tolist()):
             first = self.bpe.encode_ordinary(words.dictionary[i].as_py())
