@@ -1,96 +1,63 @@
-"""Clustered rewrite: compact files ordered along a Z-order curve.
-
-Each clustering column is mapped to an order-preserving bucket number, the
-bucket bits of all columns are interleaved into one key, and the rows are
-range-partitioned on that key into ``n_files`` files, sorted inside each.
-A file then holds a narrow box of values in every clustering column at once,
-so min/max statistics let a lookup on any one column skip most files.
-
-Buckets must keep the column's order (hashing would defeat min/max
-skipping).  Numbers and dates are bucketed on their own value; text on its
-first seven UTF-8 bytes read as an unsigned number, which orders like the
-text's binary order.  Bucket boundaries are approximate quantiles from one
-aggregate pass; the boundary row is a fixed-size summary (``2**bits - 1``
-values per column) whatever the data size.
+"""Clustered rewrite: compact files that hold narrow ranges of several columns.
+
+The rows are cut in two at a column's median, each half again at another
+column's, and so on until there are as many parts as files.  Neighbouring
+branches begin with different columns, so even with few files every column
+is cut somewhere, and min/max statistics let a lookup on any one of them
+skip files.  The medians come from a bounded sample: they decide where rows
+are placed, never which rows there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Bytes of a text value that order its bucket (7 bytes fit a positive long).
-TEXT_PREFIX_BYTES = 7
 
+from racelake.session import checkpoint_root
 
-def orderable_number(c: Column, dtype: T.DataType) -> Column:
-    """A bigint that orders like ``c`` (text by its leading bytes)."""
-    if isinstance(dtype, T.StringType):
-        head = F.hex(F.substring(F.encode(c, "UTF-8"), 1, TEXT_PREFIX_BYTES))
-        padded = F.rpad(head, 2 * TEXT_PREFIX_BYTES, "0")
-        return F.conv(padded, 16, 10).cast("bigint")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("bigint")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c)
-    return c.cast("bigint")
+SAMPLE_ROWS = 20_000
 
 
-def _bucket(value: Column, bounds: list) -> Column:
-    """Number of boundaries strictly below ``value`` (NULL sorts first, bucket 0)."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(int(b)) for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b < value)), F.lit(0))
+def _cut(rows: list[Row], covered: dict[str, float], used: tuple[str, ...], depth: int, part: int) -> Column:
+    """The number of the part that a row belongs to, as nested conditions.
 
-
-def interleave(buckets: Sequence[Column], bits: int) -> Column:
-    """Interleave the low ``bits`` bits of each bucket number into one bigint.
-
-    At every bit level the first column takes the most significant place, so
-    with few files the first column is split first.
+    ``covered`` adds up, for each column, the share of the table that was cut
+    by it; the column cut least comes next.
     """
-    z = F.lit(0).cast("bigint")
-    n = len(buckets)
-    for bit in range(bits):
-        for i, b in enumerate(buckets):
-            piece = F.shiftleft(F.shiftright(b.cast("bigint"), bit).bitwiseAND(1),
-                                bit * n + (n - 1 - i))
-            z = z.bitwiseOR(piece)
-    return z
-
-
-def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8,
-               accuracy: int = 10000) -> Column:
-    """The Z-order key column for ``columns`` of ``df``.
-
-    Runs one aggregate to find each column's bucket boundaries; the result
-    is one row of ``len(columns) * (2**bits - 1)`` numbers.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    nums = [orderable_number(F.col(c), types[c]) for c in columns]
-    probs = [i / (1 << bits) for i in range(1, 1 << bits)]
-    aggs = [F.percentile_approx(n, probs, accuracy).alias(f"_b{i}") for i, n in enumerate(nums)]
-    bounds_row = df.agg(*aggs).first()
-    buckets = []
-    for i, n in enumerate(nums):
-        raw = bounds_row[f"_b{i}"] or []
-        bounds = sorted({b for b in raw if b is not None})
-        buckets.append(_bucket(n, bounds))
-    return interleave(buckets, bits)
-
-
-def zorder_rewrite(df: DataFrame, columns: Sequence[str], n_files: int = 8,
-                   bits: int = 8) -> DataFrame:
-    """``df`` laid out for a write of at most ``n_files`` Z-ordered files.
+    if depth == 0:
+        return F.lit(part)
+    for name in sorted(covered, key=lambda c: (used.count(c), covered[c])):
+        values = sorted(r[name] for r in rows if r[name] is not None)
+        if values and values[0] != values[-1]:
+            middle = values[(len(values) - 1) // 2]
+            if middle == values[-1]:
+                middle = max(v for v in values if v != middle)
+            low = [r for r in rows if r[name] is None or r[name] <= middle]
+            high = [r for r in rows if r[name] is not None and r[name] > middle]
+            covered[name] += 0.5 ** len(used)
+            low_part = _cut(low, covered, (*used, name), depth - 1, 2 * part)
+            high_part = _cut(high, covered, (*used, name), depth - 1, 2 * part + 1)
+            return F.when(F.col(name) > F.lit(middle), high_part).otherwise(low_part)
+    return F.lit(part << depth)
+
+
+def cluster_key(df: DataFrame, columns: Sequence[str], n_parts: int) -> Column:
+    """Numbers below ``n_parts`` that are equal for rows close to each other in all ``columns``."""
+    share = min(1.0, SAMPLE_ROWS / max(1, df.count()))
+    rows = df.select(*columns).sample(share, seed=7).collect()
+    return _cut(rows, dict.fromkeys(columns, 0.0), (), max(0, n_parts.bit_length() - 1), 0)
+
+
+def clustered_rewrite(df: DataFrame, columns: Sequence[str], n_files: int = 8) -> DataFrame:
+    """``df`` laid out for a write of at most ``n_files`` clustered files.
 
     Rows and columns are unchanged; only their placement differs.
     """
-    key = zorder_key(df, columns, bits)
-    return (df.withColumn("_z", key)
-            .repartitionByRange(n_files, "_z")
-            .sortWithinPartitions("_z")
-            .drop("_z"))
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
+    return (df.withColumn("_part", cluster_key(df, columns, n_files))
+            .repartitionByRange(n_files, "_part")
+            .sortWithinPartitions("_part", *columns)
+            .drop("_part"))

@@ -1,29 +1,36 @@
 """Dense ranking and top-k by distinct value.
 
-Ranking keeps the k highest *distinct* values, so ties can return more than
-k rows.  Filtering directly on the rank lets Spark plan a
-``WindowGroupLimit`` below the window: every partition keeps only its rows
-of the k best values before the single-partition (or per-group) window, so a
-global rank over many groups moves only a bounded number of rows.
+A dense rank depends on the distinct values only.  They are few where the
+values are counts or totals, so they alone go through the window; the ranks
+are then joined back to the rows.  Ties can return more than k rows, and no
+task holds all rows of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_rank_by(measure: str | Column, by: Sequence[str] = (), ascending: bool = False) -> Column:
-    m = F.col(measure) if isinstance(measure, str) else measure
-    order = m.asc() if ascending else m.desc()
-    w = Window.partitionBy(*by).orderBy(order) if by else Window.orderBy(order)
-    return F.dense_rank().over(w)
+def add_dense_rank(df: DataFrame, measure: str, by: Sequence[str] = (), ascending: bool = False,
+                   rank_name: str = "rnk", k: int | None = None) -> DataFrame:
+    """``df`` with the dense rank of ``measure`` within ``by``; only ranks up to ``k`` if given."""
+    order = F.col(measure).asc() if ascending else F.col(measure).desc()
+    keys = [*by, measure]
+    ranks = (df.select(*keys).distinct()
+             .withColumn(rank_name, F.dense_rank().over(Window.partitionBy(*by).orderBy(order))))
+    if k is not None:
+        ranks = ranks.filter(F.col(rank_name) <= k)
+    ranks = ranks.select(*(F.col(c).alias(f"_rank_{c}") for c in keys), rank_name)
+    same = F.lit(True)
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_rank_{c}"))
+    return df.join(ranks, same).drop(*(f"_rank_{c}" for c in keys))
 
 
-def top_ranks(df: DataFrame, measure: str | Column, k: int = 10, by: Sequence[str] = (),
+def top_ranks(df: DataFrame, measure: str, k: int = 10, by: Sequence[str] = (),
               ascending: bool = False, rank_name: str = "rnk") -> DataFrame:
     """Rows whose dense rank of ``measure`` (within ``by``) is at most ``k``."""
-    ranked = df.withColumn(rank_name, dense_rank_by(measure, by, ascending))
-    return ranked.filter(F.col(rank_name) <= k)
+    return add_dense_rank(df, measure, by, ascending, rank_name, k)

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from racelake.schemas import ENTITIES, Entity
 
@@ -42,11 +43,13 @@ def parse_responses(responses: DataFrame, name: str | Entity) -> DataFrame:
     parsed.
     """
     e = entity(name)
-    parsed = F.from_json(F.col("body"), e.envelope)
-    md = parsed.getField("MRData")
+    # Within brackets, text after the JSON value breaks the array instead of being ignored.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(e.envelope),
+                         {"allowSingleQuotes": "false"})
     keep = [c for c in responses.columns if c != "body"]
     return (responses
-            .select(*keep, F.when(F.col("status") == 200, md).alias("_md"))
+            .select(*keep, F.when(F.col("status") == 200, parsed).alias("_all"))
+            .select(*keep, F.when(F.size("_all") == 1, F.get("_all", 0).getField("MRData")).alias("_md"))
             .select(*keep,
                     F.col("_md").getField(e.table).getField(e.array).alias("records"),
                     F.col("_md").getField("total").alias("total")))
@@ -61,16 +64,6 @@ def rejection_reason(status: str | Column = "status", records: str | Column = "r
             .when(rec.isNull(), F.lit(REASON_MALFORMED)))
 
 
-def usable(parsed: DataFrame, non_empty: bool = False) -> DataFrame:
-    """Responses with status 200 whose body holds the record array.
-
-    A filter on parsed fields is pushed below the parsing projection and
-    parses each body a second time; prefer to filter after an aggregate (see
-    :func:`latest_per`).
-    """
-    return parsed.filter((F.col("status") == 200) & usable_condition(non_empty))
-
-
 def latest_per(df: DataFrame, keys: Sequence[str], carry: Sequence[str | Column],
                when: Column | None = None) -> DataFrame:
     """One row per key: the carried columns of the greatest (fetched_at, response_id)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from racelake.functions.columns import (CRASH_STATUSES, age_in_years, duration_ms,
                                         is_retirement, lap_ms)
 from racelake.operators.ordered import neighbour_in_order
-from racelake.operators.ranking import dense_rank_by, top_ranks
+from racelake.operators.ranking import add_dense_rank, top_ranks
 from racelake.plans import process as _p
 from racelake.session import checkpoint_root
 
@@ -37,7 +37,7 @@ def official_driver_championship(results: DataFrame) -> DataFrame:
     agg = rows.groupBy("race_year", "driverref").agg(
         _sum_points().alias("points"),
         F.count_if(F.col("position") == 1).alias("wins"))
-    return agg.withColumn("rnk", dense_rank_by("points", ["race_year"]).cast("int"))
+    return add_dense_rank(agg, "points", ["race_year"])
 
 
 def constructor_championship(results: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def constructor_championship(results: DataFrame) -> DataFrame:
         _sum_points().alias("points"),
         F.count_if(F.col("position") == 1).alias("wins"),
         F.count(F.lit(1)).alias("entries"))
-    return agg.withColumn("rnk", dense_rank_by("points", ["race_year"]).cast("int"))
+    return add_dense_rank(agg, "points", ["race_year"])
 
 
 def standings_after_each_round(results: DataFrame) -> DataFrame:

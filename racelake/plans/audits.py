@@ -73,8 +73,10 @@ def accepted_rejected_counts(responses_by_entity: Mapping[str, DataFrame]) -> Da
 
 def _record_count(entity: str):
     if entity == "pitstops":
-        return F.coalesce(F.size(F.get("records", 0).getField("PitStops")), F.lit(0))
-    return F.coalesce(F.size("records"), F.lit(0))
+        records = F.get("records", 0).getField("PitStops")
+    else:
+        records = F.col("records")
+    return F.when(records.isNotNull(), F.size(records)).otherwise(0)
 
 
 def _request_key(entity: str):

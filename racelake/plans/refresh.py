@@ -15,11 +15,10 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from racelake.operators.layout import zorder_rewrite
+from racelake.operators.layout import clustered_rewrite
 from racelake.operators.responses import parse_responses
 from racelake.plans import audits, ingest, presentation, process
 from racelake.schemas import PARTITIONS, PRESENTATION, PROCESSED, RAW
@@ -125,7 +124,7 @@ def full_refresh(spark: SparkSession, base: str, root: str, source: str = "",
     drivers = layout.read(spark, "processed", "drivers")
     accidents = presentation.accident_facts(results, layout.read(spark, "processed", "races"),
                                             layout.read(spark, "processed", "circuits"), drivers)
-    tb.create_table_as(spark, zorder_rewrite(accidents, ACCIDENT_CLUSTER_COLUMNS),
+    tb.create_table_as(spark, clustered_rewrite(accidents, ACCIDENT_CLUSTER_COLUMNS),
                        "presentation.race_results_accidents",
                        layout.path("presentation", "race_results_accidents"),
                        PRESENTATION["race_results_accidents"], replace=True)
@@ -149,11 +148,19 @@ def reload_race(spark: SparkSession, responses: DataFrame, root: str, race_year:
 
     Only the requested race's responses are parsed; when none is usable the
     raw partition is left as it was, and the processed partition is rebuilt
-    from it unchanged.
+    from it unchanged.  When the latest usable one lists no results, the race
+    loses its rows in both tables.
     """
     layout = Layout(root)
     one = responses.filter((F.col("race_year") == race_year) & (F.col("round") == round_))
     write_raw(spark, layout, "race_results", ingest.ingest_results(one, source, as_of))
+    latest = ingest.latest_result_races(one).select(
+        F.coalesce(F.size("race.Results") > 0, F.lit(False)).alias("listed")).first()
+    if latest is not None and not latest["listed"]:
+        for layer, kind in (("raw", str), ("processed", int)):
+            tb.clear_partition(spark, layout.path(layer, "race_results"), layout.schema(layer, "race_results"),
+                               {"race_year": kind(race_year), "round": kind(round_)})
+        return layout.read(spark, "processed", "race_results")
     raw_race = layout.read(spark, "raw", "race_results").filter(
         (F.col("race_year") == race_year) & (F.col("round") == round_))
     tb.overwrite_partitions(process.process_results(raw_race, as_of),
@@ -178,9 +185,9 @@ def build_results(spark: SparkSession, responses: DataFrame, root: str, source:
 
 def cluster_accident_facts(accidents: DataFrame, path: str, n_files: int = 8,
                            columns: Sequence[str] = ACCIDENT_CLUSTER_COLUMNS) -> DataFrame:
-    """Write ``accidents`` as at most ``n_files`` Z-ordered files at ``path``
+    """Write ``accidents`` as at most ``n_files`` clustered files at ``path``
     (a new location, never the one it reads) and return the stored rows."""
-    tb.overwrite_table(zorder_rewrite(accidents, columns, n_files), path)
+    tb.overwrite_table(clustered_rewrite(accidents, columns, n_files), path)
     return tb.read_path(accidents.sparkSession, path, PRESENTATION["race_results_accidents"])
 
 
@@ -241,12 +248,8 @@ def upsert_results(spark: SparkSession, responses: DataFrame, path: str) -> Data
                              T.StructField("race_year", T.IntegerType()),
                              T.StructField("round", T.IntegerType())])
     touched = updates.select("race_year", "round").distinct()
-    try:
-        current = tb.read_path(spark, path, stored).join(touched, ["race_year", "round"],
-                                                          "left_semi")
-    except AnalysisException:
-        # No table yet: the first upsert creates it.
-        current = spark.createDataFrame([], stored)
+    current = tb.read_if_present(spark, path, stored).join(touched, ["race_year", "round"],
+                                                           "left_semi")
     checkpoint_root(spark)
     merged = merge_latest(current, updates).checkpoint()
     tb.overwrite_partitions(merged.select(*[f.name for f in stored.fields]), path,

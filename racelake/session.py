@@ -39,8 +39,9 @@ def local_session(cores: int | str = "*", app: str = "racelake",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    When the session names none (a local run), a fresh folder is made and
-    set, so ``DataFrame.checkpoint`` and the work tables have a home.
+    When a local session names none, a fresh folder is made and set, so
+    ``DataFrame.checkpoint`` and the work tables have a home.  On a cluster a
+    folder of one machine would not do, so the setting is needed there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not conf:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError(f"{CHECKPOINT_KEY} must name a folder that all executors share")
         conf = tempfile.mkdtemp(prefix="racelake-ckpt-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf

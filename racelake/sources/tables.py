@@ -16,8 +16,9 @@ is written by one task as one file instead of one file per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +68,24 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like :func:`read_path`, but without rows where nothing is stored yet."""
+    try:
+        return read_path(spark, path, schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def clear_partition(spark: SparkSession, path: str, schema: T.StructType,
+                    partition: Mapping[str, object]) -> None:
+    """Replace the rows of one partition by none, which a dynamic overwrite cannot do."""
+    inside = T.StructType([f for f in schema.fields if f.name not in partition])
+    folder = "/".join([path, *(f"{k}={v}" for k, v in partition.items())])
+    overwrite_table(spark.createDataFrame([], inside), folder)
+
+
 def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Hash rows on the partition columns into one task per core.
 

@@ -20,7 +20,6 @@ over the whole landed table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,14 +45,6 @@ def response_stream(spark: SparkSession, base: str, entity: str,
             .parquet(f"{base.rstrip('/')}/{table}*.parquet"))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return tb.read_path(spark, path, schema)
-    except AnalysisException:
-        # Nothing stored yet: the first batch creates the table.
-        return spark.createDataFrame([], schema)
-
-
 def _quarantine(batch: DataFrame, entity: str, root: str, batch_id: int) -> None:
     rejected = audits.rejected_responses({entity: batch})
     rejected.write.mode("overwrite").parquet(
@@ -84,7 +75,7 @@ def merge_latest_races(spark: SparkSession, batch: DataFrame, state_path: str) -
     new state rows of the races the batch touched (checkpointed)."""
     candidates = ingest.latest_result_races(batch)
     touched = candidates.select(*RACE).distinct()
-    stored = _read_or_empty(spark, state_path, RESULT_STATE).join(touched, RACE, "left_semi")
+    stored = tb.read_if_present(spark, state_path, RESULT_STATE).join(touched, RACE, "left_semi")
     cols = ["response_id", "fetched_at", "race"]
     merged = (stored.select(*RACE, *cols).unionByName(candidates.select(*RACE, *cols))
               .groupBy(*RACE)
@@ -157,7 +148,7 @@ class ResultsIngest:
         # Contributions are one tiny row per race, stored by season: the
         # touched races replace their rows inside the seasons they belong to.
         seasons = per_race.select(F.col("season").alias("_s")).distinct()
-        stored = _read_or_empty(spark, self.race_accidents_path, RACE_ACCIDENTS)
+        stored = tb.read_if_present(spark, self.race_accidents_path, RACE_ACCIDENTS)
         # A request year that is not a number gives a NULL season; NULL matches NULL.
         kept = (stored.join(seasons, stored["season"].eqNullSafe(seasons["_s"]), "left_semi")
                 .join(per_race.select(*RACE), RACE, "left_anti"))
@@ -169,7 +160,11 @@ class ResultsIngest:
         tb.overwrite_partitions(totals, self.season_accidents_path, ["season"])
 
     def raw_results(self, spark: SparkSession) -> DataFrame:
-        return tb.read_path(spark, self.raw_path, RAW["race_results"])
+        """Stored rows of races whose latest response still has any."""
+        listed = (tb.read_if_present(spark, self.state_path, RESULT_STATE)
+                  .filter(F.size("race.Results") > 0).select(*RACE))
+        return (tb.read_if_present(spark, self.raw_path, RAW["race_results"])
+                .join(listed, RACE, "left_semi").select(*RAW["race_results"].fieldNames()))
 
     def accident_counts(self, spark: SparkSession) -> DataFrame:
         """Accidents per season as of the last processed batch."""
@@ -225,7 +220,7 @@ class PitstopsIngest:
         cands = latest_per(parsed, ["url"], ["response_id", "fetched_at", "records", "total",
                                              "race_year", "round"], usable_condition())
         touched = cands.select(*RACE).distinct()
-        stored = _read_or_empty(spark, self.state_path, PAGE_STATE).join(touched, RACE,
+        stored = tb.read_if_present(spark, self.state_path, PAGE_STATE).join(touched, RACE,
                                                                           "left_semi")
         cols = ["url", "response_id", "fetched_at", "total", "records"]
         pages = (stored.select(*RACE, *cols).unionByName(cands.select(*RACE, *cols))
@@ -236,7 +231,8 @@ class PitstopsIngest:
                  .select(*[f.name for f in PAGE_STATE.fields])
                  .checkpoint())
         tb.overwrite_partitions(pages, self.state_path, RACE)
-        done = complete_races(pages)
+        listed = pages.filter(F.size(F.get("records", 0).getField("PitStops")) > 0).select(*RACE)
+        done = complete_races(pages).join(listed, RACE, "left_semi")
         status = (touched.join(done.withColumn("complete", F.lit(True)), RACE, "left")
                   .select(F.coalesce("complete", F.lit(False)).alias("complete"), *RACE))
         tb.overwrite_partitions(status, self.status_path, RACE)
@@ -247,9 +243,9 @@ class PitstopsIngest:
         tb.overwrite_partitions(rows, self.raw_path, RACE)
 
     def raw_pitstops(self, spark: SparkSession) -> DataFrame:
-        """Stored rows of races whose pages are, as last seen, all present."""
-        status = _read_or_empty(spark, self.status_path, RACE_STATUS).filter("complete")
-        rows = _read_or_empty(spark, self.raw_path, RAW["pitstops"])
+        """Stored rows of races whose pages are, as last seen, all present and not empty."""
+        status = tb.read_if_present(spark, self.status_path, RACE_STATUS).filter("complete")
+        rows = tb.read_if_present(spark, self.raw_path, RAW["pitstops"])
         return (rows.join(status.select(*RACE), RACE, "left_semi")
                 .select(*RAW["pitstops"].fieldNames()))
 

@@ -64,6 +64,17 @@ def test_clustered_accidents_keep_rows_and_narrow_files(spark, mid_base, scratch
     assert sum(hi - lo for lo, hi in years) < 0.8 * total * len(files)
 
 
+def test_a_lookup_on_any_cluster_column_skips_files(spark, mid_base, scratch):
+    facts = q.accident_facts(spark, mid_base)
+    refresh.cluster_accident_facts(facts, f"{scratch}/acc", n_files=8)
+    files = [pq.read_table(f).to_pandas() for f in glob.glob(f"{scratch}/acc/*.parquet")]
+    for column in refresh.ACCIDENT_CLUSTER_COLUMNS:
+        spans = [(f[column].dropna().min(), f[column].dropna().max()) for f in files if f[column].notna().any()]
+        values = {v for f in files for v in f[column].dropna()}
+        touched = sum(lo <= v <= hi for v in values for lo, hi in spans) / len(values)
+        assert touched < 0.8 * len(files), (column, touched)
+
+
 def test_full_refresh_twice_gives_the_same_tables(spark, small_base, scratch):
     first = q.full_refresh(spark, small_base, as_of="2025-01-01", root=f"{scratch}/a")
     counts = {(r.layer, r.table_name): r.row_count for r in first.collect()}
