@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from racelake.operators.ordered import neighbour_in_order
 from racelake.operators.responses import parse_responses
 from racelake.session import checkpoint_root
+from racelake.sources.tables import overwrite_partitions, read_if_present
 
 RACE_KEYS = ("race_year", "round")
 ORDER = ("fetched_at", "response_id")
@@ -168,29 +169,25 @@ def driver_history_scd2(responses: DataFrame) -> DataFrame:
                             ("fetched_at", "response_id", "pos"))
 
 
-def merge_history(history: DataFrame, observations: DataFrame, key: str = "driverref",
-                  attrs=DRIVER_ATTRS) -> DataFrame:
-    """Merge a new batch of observations into a stored type-2 history.
+def merge_driver_history(spark: SparkSession, responses: DataFrame, root: str, buckets: int = 16) -> DataFrame:
+    """Merge new driver responses into the history stored under ``root``; return the whole history.
 
-    Only keys observed in the batch are recomputed: their stored versions
-    become observations again (each version at its ``valid_from``) and are
-    scanned together with the new ones; other keys keep their rows as they
-    are.  Observations older than a key's history are placed in order, so
-    late batches give the same history as one run over everything.
+    Beside the versions, every observation is stored, so late ones find their
+    place whatever came before.  Both tables are cut into ``buckets`` by
+    driver; only those with new observations are worked out again.
     """
-    checkpoint_root(history.sparkSession)
-    history = history.checkpoint()
-    observations = observations.checkpoint()
-    touched = observations.select(key).distinct()
-    kept = history.join(touched, history[key].eqNullSafe(touched[key]), "left_anti")
-    again = (history.join(touched, key, "left_semi")
-             .select(key, *attrs, F.col("valid_from").alias("fetched_at"),
-                     F.lit(-1).cast("bigint").alias("response_id"), F.lit(0).alias("pos")))
-    obs = again.unionByName(observations.select(key, *attrs, "fetched_at",
-                                                F.col("response_id").cast("bigint"), "pos"))
-    obs = obs.checkpoint()
-    redone = history_versions(obs, key, attrs, ("fetched_at", "response_id", "pos"))
-    return kept.unionByName(redone)
+    checkpoint_root(spark)
+    seen_path, path = f"{root}/driver_observations", f"{root}/driver_history"
+    new = driver_observations(responses).withColumn(
+        "bucket", F.pmod(F.xxhash64("driverref"), F.lit(buckets)).cast("int")).checkpoint()
+    stored = read_if_present(spark, seen_path, new.schema)
+    seen = (stored.join(new.select("bucket").distinct(), "bucket", "left_semi").unionByName(new)
+            .dropDuplicates(["driverref", "response_id", "pos"]).checkpoint())
+    overwrite_partitions(seen, seen_path, ["bucket"])
+    versions = history_versions(seen, "driverref", DRIVER_ATTRS, ("fetched_at", "response_id", "pos")).withColumn(
+        "bucket", F.pmod(F.xxhash64("driverref"), F.lit(buckets)).cast("int"))
+    overwrite_partitions(versions, path, ["bucket"])
+    return read_if_present(spark, path, versions.schema).drop("bucket")
 
 
 # -- team names ----------------------------------------------------------------------------------

@@ -415,7 +415,8 @@ def result_corrections(spark, base):
 
 def driver_history_scd2(spark, base):
     from racelake.plans import history
-    return history.driver_history_scd2(responses(spark, base, "drivers"))
+    from racelake.session import work_dir
+    return history.merge_driver_history(spark, responses(spark, base, "drivers"), work_dir(spark, "driver-history"))
 
 
 def constructor_renames(spark, base):
@@ -509,3 +510,41 @@ def fetch_responses_live(spark, base, api_base: str | None = None, fetch=None):
             .select(F.col("season").alias("race_year"), "round").dropna())
     url = RESULTS_URL.replace("%s", api.rstrip("/").replace("%", "%%"), 1)
     return fetch_pages(keys, url, ["race_year", "round"], fetch=fetch)
+
+
+# -- races as a whole ------------------------------------------------------------------
+
+def race_summary(spark, base, root=None):
+    """Writes the summary as a presentation table, replacing it whole, and reads it back."""
+    from racelake.plans import races
+    from racelake.session import work_dir
+    from racelake.sources import tables
+    path = tables.table_location(root or work_dir(spark, "race-summary"), "presentation", "race_summary")
+    out = races.race_summary(_results(spark, base), processed(spark, base, "races"), processed(spark, base, "pitstops"))
+    tables.overwrite_table(out, path)
+    return tables.read_path(spark, path, out.schema)
+
+
+def driver_points_by_circuit(spark, base):
+    from racelake.plans import races
+    return races.driver_points_by_circuit(_results(spark, base), processed(spark, base, "races"))
+
+
+def qualifying_vs_race_pace(spark, base):
+    from racelake.plans import races
+    return races.qualifying_vs_race_pace(_results(spark, base))
+
+
+def team_mate_switches(spark, base):
+    from racelake.plans import races
+    return races.team_mate_switches(_results(spark, base))
+
+
+def title_decided_round(spark, base):
+    from racelake.plans import races
+    return races.title_decided_round(_results(spark, base), processed(spark, base, "races"))
+
+
+def pitstop_pages_fetch_plan(spark, base):
+    from racelake.plans import races
+    return races.pitstop_pages_fetch_plan(raw(spark, base, "races"), responses(spark, base, "pitstops"))

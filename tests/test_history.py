@@ -9,12 +9,10 @@ from racelake.plans import history
 from tests.compare import assert_same
 
 
-def test_history_merged_in_batches_equals_one_build(spark, small_base, odd_base):
-    for base in (small_base, odd_base):
-        resp = q.responses(spark, base, "drivers")
-        whole = history.driver_history_scd2(resp).toPandas()
-        cut = "2025-06-01"
-        first = history.driver_history_scd2(resp.filter(F.col("fetched_at") < cut))
-        later = history.driver_observations(resp.filter(F.col("fetched_at") >= cut))
-        merged = history.merge_history(first, later).toPandas()
-        assert_same(merged[whole.columns], whole)
+def test_history_merged_in_any_order_equals_one_build(spark, odd_base, scratch):
+    resp = q.responses(spark, odd_base, "drivers")
+    whole = history.driver_history_scd2(resp).toPandas()
+    early, late = F.col("fetched_at") < "2024-12-01", F.col("fetched_at") >= "2025-09-01"
+    for batch in (early, late, ~early & ~late, late):
+        merged = history.merge_driver_history(spark, resp.filter(batch), scratch)
+    assert_same(merged.toPandas()[whole.columns], whole)

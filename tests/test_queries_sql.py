@@ -12,10 +12,16 @@ from racelake.plans import history as H
 from racelake.plans import ingest as I
 from racelake.plans import presentation as R
 from racelake.plans import process as P
+from racelake.plans import races as C
 from racelake.plans import refresh as X
 from tests.compare import assert_same, duck, sql_for_today
 
 CASES = {
+    "race_summary": (q.race_summary, C.RACE_SUMMARY_SQL),
+    "driver_points_by_circuit": (q.driver_points_by_circuit, C.DRIVER_POINTS_BY_CIRCUIT_SQL),
+    "qualifying_vs_race_pace": (q.qualifying_vs_race_pace, C.QUALIFYING_VS_RACE_PACE_SQL),
+    "team_mate_switches": (q.team_mate_switches, C.TEAM_MATE_SWITCHES_SQL),
+    "title_decided_round": (q.title_decided_round, C.TITLE_DECIDED_ROUND_SQL),
     "ingest_seasons": (q.ingest_seasons, I.INGEST_SEASONS_SQL),
     "ingest_circuits": (q.ingest_circuits, I.INGEST_CIRCUITS_SQL),
     "ingest_constructors": (q.ingest_constructors, I.INGEST_CONSTRUCTORS_SQL),
