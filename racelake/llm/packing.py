@@ -64,14 +64,15 @@ class Shard:
         terms = np.concatenate(self.terms)
         order = np.argsort(terms, kind="stable")
         self.owner, self.weights = np.concatenate(owner)[order], np.concatenate(weights)[order]
-        self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
+        self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1)).astype(np.int32)
         self.unused = np.ones(len(pieces), bool)
 
     def neighbours(self, i: int) -> Iterator[int]:
         """Unused documents, most like document ``i`` first; those without a common term last."""
         a, b = self.starts[self.terms[i]], self.starts[self.terms[i] + 1]
         n = b - a
-        at = np.arange(n.sum()) + np.repeat(a - np.cumsum(n) + n, n)
+        through = np.cumsum(n, dtype=np.int32)
+        at = np.arange(n.sum(), dtype=np.int32) + np.repeat(a - through + n, n)
         scores = np.bincount(self.owner[at], self.weights[at], minlength=len(self.unused))
         waiting = np.flatnonzero(self.unused)
         yield from waiting[np.argsort(-scores[waiting], kind="stable")].tolist()

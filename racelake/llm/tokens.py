@@ -58,7 +58,8 @@ class Encoder:
         if pc.any(pc.match_substring_regex(words, rf"^{self.space}|^$|{self.space}\z")).as_py():
             each = [self.bpe.encode_ordinary(" " + w) for w in words.to_pylist()]
             return np.array([i for x in each for i in x], "<u4"), np.cumsum([len(x) for x in each])
-        ids = np.array(self.bpe.encode_ordinary(" " + " ".join(words.to_pylist())), "<u4")
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")
+        ids = self.bpe.encode_to_numpy(" " + joined[0].as_py(), disallowed_special=())
         ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
         return ids, np.searchsorted(np.cumsum(self.length[ids]), ends) + 1
 
