@@ -2,8 +2,8 @@
 
 :func:`full_refresh` runs the ingest, processing and presentation jobs in
 dependency order and writes each of the sixteen tables once.  Later steps
-read the stored tables of earlier steps, so every landed body is parsed once
-per run and each job's plan starts from a compact columnar table.
+read the stored tables of earlier steps, so each job's plan starts from a
+compact columnar table.
 
 A failing step raises before any later write, so the tables written by
 earlier steps stay as they are.
@@ -12,19 +12,21 @@ earlier steps stay as they are.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from racelake.operators.layout import clustered_rewrite
-from racelake.operators.responses import parse_responses
+from racelake.operators.responses import latest_pages, parse_responses
 from racelake.plans import audits, ingest, presentation, process
-from racelake.schemas import PARTITIONS, PRESENTATION, PROCESSED, RAW
+from racelake.schemas import PARTITIONS, PRESENTATION, PROCESSED, RAW, RESPONSE_TABLES, response_schema
 from racelake.session import checkpoint_root
 from racelake.sources import tables as tb
-from racelake.sources.landed import read_responses
+from racelake.sources.fetch import LIST_PATHS, PITSTOPS_PATH, RACES_PATH, RESULTS_PATH, fetch_pages, land_responses
+from racelake.sources.landed import read_responses, table_path
 
 LOG = logging.getLogger("racelake.refresh")
 
@@ -140,6 +142,40 @@ def full_refresh(spark: SparkSession, base: str, root: str, source: str = "",
                                  for layer, t in written])
 
 
+# -- load from the source ---------------------------------------------------------------
+
+def load_from_source(spark: SparkSession, api_base: str, landing: str, root: str,
+                     fetch: Callable[[str], tuple] | None = None) -> DataFrame:
+    """Request all seven collections, land the answers and write the raw tables.
+
+    Lists come first, then the races of the seasons received, then results and
+    pit stops of the races received.  Failed requests are landed too, but leave
+    stored rows as they are.  Returns one row per request: table_name, url, status.
+    """
+    layout, base = Layout(root), api_base.rstrip("/").replace("%", "%%")
+    tb.create_layers(spark, layout.root)
+    landed: dict[str, DataFrame] = {}
+
+    def load(entity: str, keys: DataFrame, path: str, by: list[str]) -> None:
+        target = table_path(landing, RESPONSE_TABLES[entity])
+        last = tb.read_if_present(spark, target, response_schema(entity)).agg(F.max("response_id")).first()[0]
+        landed[entity] = land_responses(fetch_pages(keys, base + path, by, fetch), target, entity,
+                                        0 if last is None else last + 1)
+        table = next(t for t, e in ENTITY_OF.items() if e == entity)
+        if not latest_pages(landed[entity], entity).isEmpty():
+            write_raw(spark, layout, table, INGEST[table](tb.read_path(spark, target, response_schema(entity))))
+
+    one = spark.range(1).select(F.lit("").alias("list"))
+    for entity, path in LIST_PATHS.items():
+        load(entity, one, path.replace("%", "%%") + "%s", ["list"])
+    load("races", ingest.ingest_seasons(landed["seasons"]).select("season").dropna(), RACES_PATH, ["season"])
+    races = ingest.race_elements(landed["races"]).select(F.col("season").alias("race_year"), "round").dropna()
+    load("results", races, RESULTS_PATH, ["race_year", "round"])
+    load("pitstops", races.filter(F.col("race_year") >= ingest.PITSTOP_FIRST_SEASON), PITSTOPS_PATH, ["race_year", "round"])
+    parts = [df.select(F.lit(RESPONSE_TABLES[e]).alias("table_name"), "url", "status") for e, df in landed.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # -- one-race reload -------------------------------------------------------------------
 
 def reload_race(spark: SparkSession, responses: DataFrame, root: str, race_year: str,

@@ -28,6 +28,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.schemas import response_schema
+from racelake.session import checkpoint_root
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FETCH_SCHEMA = "url string, status int, body string, fetched_at timestamp"
@@ -72,19 +75,18 @@ def _announced(body: str | None) -> tuple[int | None, int | None]:
         return None, None
 
 
-def fetch_all_pages(url: str, fetch: Callable[[str], tuple]) -> list[tuple]:
-    """Fetch ``url`` and every further page up to the announced total."""
+def fetch_all_pages(url: str, fetch: Callable[[str], tuple]) -> Iterator[tuple]:
+    """Fetch ``url`` and every further page up to the announced total, one by one."""
     first = _with_offset(url, 0)
     status, body = fetch(first)
-    pages = [(first, status, body, dt.datetime.now(dt.timezone.utc))]
+    yield first, status, body, dt.datetime.now(dt.timezone.utc)
     total, limit = _announced(body) if status == 200 else (None, None)
     if total is None or not limit:
-        return pages
+        return
     for offset in range(limit, total, limit):
         page = _with_offset(url, offset)
         status, body = fetch(page)
-        pages.append((page, status, body, dt.datetime.now(dt.timezone.utc)))
-    return pages
+        yield page, status, body, dt.datetime.now(dt.timezone.utc)
 
 
 def fetch_pages(keys: DataFrame, url_template: str, key_columns: Sequence[str],
@@ -106,29 +108,36 @@ def fetch_pages(keys: DataFrame, url_template: str, key_columns: Sequence[str],
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for rec in pdf.to_dict("records"):
-                for url, status, body, at in fetch_all_pages(rec["url"], fetch):
-                    out.append({**{k: rec[k] for k in key_columns}, "url": url,
-                                "status": status, "body": body, "fetched_at": at})
-            frame = pd.DataFrame(out, columns=[*key_columns, "url", "status", "body",
-                                               "fetched_at"])
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
+                for page in fetch_all_pages(rec["url"], fetch):
+                    frame = pd.DataFrame([(*(rec[k] for k in key_columns), *page)],
+                                         columns=[*key_columns, "url", "status", "body", "fetched_at"])
+                    frame["status"] = frame["status"].astype("Int32")
+                    yield frame
 
     return requests.mapInPandas(run, f"{key_schema}, {FETCH_SCHEMA}")
 
 
-def land_responses(fetched: DataFrame, path: str, first_id: int) -> None:
-    """Append fetched pages to a landed response table.
+def land_responses(fetched: DataFrame, path: str, entity: str, first_id: int = 0) -> DataFrame:
+    """Append fetched pages to a landed response table; return the pages just landed.
 
-    Ids start at ``first_id`` and rise in landing order: after a distributed
-    sort on fetch time, each partition's ids lie above the previous one's.
+    The pages are stored before they are sorted and numbered, so each is
+    requested once.  Ids start at ``first_id`` and rise in landing order.
     """
-    numbered = (fetched.orderBy("fetched_at", "url")
-                .withColumn("response_id", F.lit(first_id) + F.monotonically_increasing_id()))
+    checkpoint_root(fetched.sparkSession)
+    pages = fetched.checkpoint()
+    schema = response_schema(entity)
+    numbered = (pages.orderBy("fetched_at", "url")
+                .withColumn("response_id", F.lit(first_id) + F.monotonically_increasing_id())
+                .select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))).checkpoint()
     numbered.write.mode("append").parquet(path)
+    return numbered
+
 
+# Request paths of the collections without keys, and by season.
+LIST_PATHS = {"seasons": "/seasons.json?limit=30", "circuits": "/circuits.json?limit=30",
+              "constructors": "/constructors.json?limit=30", "drivers": "/drivers.json?limit=100"}
+RACES_PATH = "/%s/races.json?limit=30"
 
 # Request paths of the keyed collections, filled with (race_year, round).
 RESULTS_PATH = "/%s/%s/results.json?limit=1000"
