@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from racelake.operators.layout import clustered_rewrite
 from racelake.operators.responses import latest_pages, parse_responses
-from racelake.plans import audits, ingest, presentation, process
+from racelake.plans import audits, ingest, presentation, process, report
 from racelake.schemas import PARTITIONS, PRESENTATION, PROCESSED, RAW, RESPONSE_TABLES, response_schema
 from racelake.session import checkpoint_root
 from racelake.sources import tables as tb
@@ -122,6 +122,10 @@ def full_refresh(spark: SparkSession, base: str, root: str, source: str = "",
     for table, job in PROCESS.items():
         write_processed(spark, layout, table, job(layout.read(spark, "raw", table), as_of))
 
+    found = report.load_report(by_entity, {t: layout.read(spark, "raw", t) for t in report.BEFORE_DEDUPE},
+                               {t: layout.read(spark, "processed", t) for t in PROCESS})
+    tb.overwrite_table(found, f"{layout.root}/reports/load_report")
+
     results = layout.read(spark, "processed", "race_results")
     drivers = layout.read(spark, "processed", "drivers")
     accidents = presentation.accident_facts(results, layout.read(spark, "processed", "races"),

@@ -548,3 +548,10 @@ def title_decided_round(spark, base):
 def pitstop_pages_fetch_plan(spark, base):
     from racelake.plans import races
     return races.pitstop_pages_fetch_plan(raw(spark, base, "races"), responses(spark, base, "pitstops"))
+
+
+def load_report(spark, base):
+    """What a full load of the landed responses finds; full_refresh stores the same report."""
+    from racelake.plans import refresh, report
+    return report.load_report(_all_responses(spark, base), {t: raw(spark, base, t) for t in report.BEFORE_DEDUPE},
+                              {t: processed(spark, base, t) for t in refresh.PROCESS})

@@ -80,6 +80,8 @@ def test_full_refresh_twice_gives_the_same_tables(spark, small_base, scratch):
     counts = {(r.layer, r.table_name): r.row_count for r in first.collect()}
     assert len(counts) == 16
     layout = refresh.Layout(f"{scratch}/a")
+    found = spark.read.parquet(f"{scratch}/a/reports/load_report").toPandas()
+    assert rows(found) == rows(q.load_report(spark, small_base).toPandas())
     accidents = layout.read(spark, "presentation", "race_results_accidents").toPandas()
     second = q.full_refresh(spark, small_base, as_of="2025-01-01", root=f"{scratch}/a")
     assert {(r.layer, r.table_name): r.row_count for r in second.collect()} == counts
