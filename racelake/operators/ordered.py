@@ -1,23 +1,16 @@
-"""Scans in a global order without a single-partition window.
+"""Scans in order that never need a whole group, or the whole table, in one task.
 
-A window with no PARTITION BY runs in one task.  :func:`running_max_before`
-computes "the greatest value among rows that come earlier" in three
-distributed steps instead:
-
-1. cut the order column into ranges at approximate quantiles (a bounded
-   sketch per group, so ranges hold similar row counts);
-2. take the maximum of every range (one small row per range) and turn those
-   into an exclusive prefix maximum over ranges;
-3. inside each range, a window ordered by the order column adds the rows of
-   the same range that come earlier.
-
-Ranges are cut on the order column itself, so a group that holds a third of
-all rows is spread over many ranges and tasks.
+Rows are range-partitioned by group and order, so a group that holds a third
+of all rows spreads over many ranges, and there are more ranges where there
+are more rows.  A window looks inside each range; what a range needs to know
+of the ones before it comes from a table with one row per group and range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,128 +18,64 @@ from pyspark.sql import functions as F
 from racelake.session import checkpoint_root
 
 
-def range_buckets(df: DataFrame, order_col: str, by: Sequence[str] = (),
-                  buckets: int = 64, accuracy: int = 10000) -> DataFrame:
-    """Add ``_bucket``: the index of the quantile range holding ``order_col``.
+def _ranged(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` with the number of its range in ``_range``, rising with ``by`` and ``order``.
 
-    Boundaries come from ``percentile_approx`` per group: one aggregate pass,
-    and the boundary table has one short array per group.
+    Stored, because the scans read it several times and ranges are drawn from a sample.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    if not probs:
-        return df.withColumn("_bucket", F.lit(0))
-    keys = list(by) or ["_whole"]
-    keyed = df if by else df.withColumn("_whole", F.lit(0))
-    # One short array per group; callers pass few groups (one per landed table).
-    bounds = keyed.groupBy(*keys).agg(
-        F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
-    joined = keyed.join(F.broadcast(bounds), keys, "inner")
-    out = joined.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))
-    return out.drop("_bounds", "_whole")
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
+def _join_ranges(rows: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Adds the columns of ``ranges`` to the rows of the same group (NULL equals NULL) and range."""
+    keys = [*by, "_range"]
+    side = ranges.select(*(F.col(c).alias(f"_k_{c}") for c in keys), *(c for c in ranges.columns if c not in keys))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in keys))
+    return rows.join(side, same, "left").drop(*(f"_k_{c}" for c in keys))
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, by: Sequence[str] = (),
-                       out_col: str = "max_before", buckets: int = 64) -> DataFrame:
+                       out_col: str = "max_before") -> DataFrame:
     """Greatest ``value_col`` among rows of the same ``by`` group with a smaller
     ``order_col``; NULL for the first row of a group.
 
-    ``order_col`` values are expected to be distinct within a group, and
-    groups few (their quantile boundaries are broadcast).
-    """
-    by = list(by)
-    b = range_buckets(df, order_col, by, buckets)
-    per_bucket = b.groupBy(*by, "_bucket").agg(F.max(value_col).alias("_bmax"))
-    prefix_w = (Window.partitionBy(*by).orderBy("_bucket")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    prefix = per_bucket.select(*by, "_bucket", F.max("_bmax").over(prefix_w).alias("_prefix"))
-    inner_w = (Window.partitionBy(*by, "_bucket").orderBy(order_col)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    within = b.withColumn("_inner", F.max(value_col).over(inner_w))
-    return (within.join(prefix, [*by, "_bucket"], "left")
-            .withColumn(out_col, F.greatest("_prefix", "_inner"))
-            .drop("_bucket", "_prefix", "_inner"))
-
-
-# -- previous / next row in order, with hot groups split ------------------------------------
-
-# A group with more rows than this is cut into ranges of its order column.
-HOT_GROUP_ROWS = 200_000
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
-                    how: str = "left") -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_k_{c}") for c in cols],
-                     *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(r[f"_k_{c}"])
-        cond = e if cond is None else cond & e
-    return left.join(r, cond, how).drop(*[f"_k_{c}" for c in cols])
-
-
-def orderable(c: str, dtype) -> Column:
-    from pyspark.sql import types as T
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(F.col(c))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(c)).cast("bigint")
-    return F.col(c).cast("bigint")
-
-
-def hot_group_buckets(df: DataFrame, by: Sequence[str], order_col: str,
-                      hot_rows: int = HOT_GROUP_ROWS, buckets: int = 64,
-                      accuracy: int = 10000) -> DataFrame:
-    """Add ``_bucket``: 0 for ordinary groups; for a group holding more than
-    ``hot_rows`` rows, the index of the quantile range of ``order_col``.
-
-    Only hot groups get boundaries.  There are at most ``rows / hot_rows`` of
-    them, so the boundary table is small and adaptive execution broadcasts
-    it after measuring it; equal order values always share a range.
+    ``order_col`` values are expected to be distinct within a group.
     """
     by = list(by)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    num = orderable(order_col, types[order_col])
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > hot_rows).select(*by)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = (_join_null_safe(df.select(*by, num.alias("_o")), hot.withColumn("_hot", F.lit(True)),
-                              by, "inner")
-              .groupBy(*by).agg(F.percentile_approx("_o", probs, accuracy).alias("_bounds")))
-    with_b = _join_null_safe(df, bounds, by, "left")
-    bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < num)), F.lit(0))
-    return with_b.withColumn("_bucket", F.when(F.col("_bounds").isNull(), F.lit(0))
-                             .otherwise(bucket)).drop("_bounds")
+    rows = _ranged(df, by, [order_col])
+
+    def before(keys: Sequence[str], order: str):
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    ranges = (rows.groupBy(*by, "_range").agg(F.max(value_col).alias("_max"))
+              .withColumn("_earlier", F.max("_max").over(before(by, "_range"))).drop("_max"))
+    within = rows.withColumn("_within", F.max(value_col).over(before([*by, "_range"], order_col)))
+    return (_join_ranges(within, ranges, by)
+            .withColumn(out_col, F.greatest("_earlier", "_within")).drop("_range", "_earlier", "_within"))
 
 
 def neighbour_in_order(df: DataFrame, by: Sequence[str], order: Sequence[str],
-                       values: Sequence[str], out: str = "prev", following: bool = False,
-                       hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                       values: Sequence[str], out: str = "prev", following: bool = False) -> DataFrame:
     """Add struct column ``out`` holding ``values`` of the preceding row (or the
     following row when ``following``) of the same ``by`` group in ``order``.
 
     ``out`` is NULL for the first (last) row of a group.  ``order`` must be
-    unique within a group.  A window per (group, range) does the work, so a
-    group holding a third of all rows still spreads over many tasks: the
-    first row of each range takes the last row of the nearest earlier
-    non-empty range, found on a table of one row per range.
+    unique within a group.  The first row of each range takes the last row of
+    the nearest earlier range that has rows of its group.
     """
     by = list(by)
-    order_cols = [F.col(c).desc() if following else F.col(c).asc() for c in order]
-    # The scan reads its input several times: store it once, which also cuts
-    # the lineage of whatever produced it.
-    checkpoint_root(df.sparkSession)
-    df = df.select(*dict.fromkeys([*by, *order, *values, *df.columns])).checkpoint()
-    b = hot_group_buckets(df, by, order[0], hot_rows)
-    w = Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
-    inner = (b.withColumn("_lag", F.lag(F.struct(*values)).over(w))
-             .withColumn("_is_first", F.row_number().over(w) == 1))
-    ordkey = F.struct(*[F.col(c) for c in order])
+    rows = _ranged(df, by, order)
+
+    def direction(columns: Sequence[str]):
+        return [F.col(c).desc() if following else F.col(c).asc() for c in columns]
+
+    inside = Window.partitionBy(*by, "_range").orderBy(*direction(order))
+    inner = (rows.withColumn("_near", F.lag(F.struct(*values)).over(inside))
+             .withColumn("_first", F.row_number().over(inside) == 1))
     pick = F.min_by if following else F.max_by
-    last = b.groupBy(*by, "_bucket").agg(pick(F.struct(*values), ordkey).alias("_last"))
-    bw = Window.partitionBy(*by).orderBy(F.col("_bucket").desc() if following
-                                         else F.col("_bucket").asc())
-    carry = last.select(*by, "_bucket", F.lag("_last").over(bw).alias("_carry"))
-    joined = _join_null_safe(inner, carry, [*by, "_bucket"], "left")
-    return (joined.withColumn(out, F.when(F.col("_is_first"), F.col("_carry"))
-                              .otherwise(F.col("_lag")))
-            .drop("_lag", "_is_first", "_carry", "_bucket"))
+    ranges = (rows.groupBy(*by, "_range").agg(pick(F.struct(*values), F.struct(*order)).alias("_last"))
+              .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*by).orderBy(*direction(["_range"])))).drop("_last"))
+    return (_join_ranges(inner, ranges, by)
+            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_near")))
+            .drop("_near", "_first", "_carry", "_range"))

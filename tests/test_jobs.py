@@ -92,14 +92,13 @@ def test_full_refresh_twice_gives_the_same_tables(spark, small_base, scratch):
 def test_previous_row_in_a_hot_group_is_cut_into_ranges(spark):
     data = [("hot", i, i * 10) for i in range(500)] + [("cold", i, -i) for i in range(7)]
     df = spark.createDataFrame(data, "g string, t long, v long")
-    got = (neighbour_in_order(df, ["g"], ["t"], ["v"], out="prev", hot_rows=50)
+    got = (neighbour_in_order(df, ["g"], ["t"], ["v"], out="prev")
            .select("g", "t", F.col("prev.v").alias("pv")).toPandas())
     for g, t, pv in got.itertuples(index=False):
         want = None if t == 0 else ((t - 1) * 10 if g == "hot" else -(t - 1))
         assert (pd.isna(pv) and want is None) or pv == want
-    nxt = (neighbour_in_order(df, ["g"], ["t"], ["v"], out="next", following=True,
-                              hot_rows=50).select("g", "t", F.col("next.v").alias("nv"))
-           .toPandas())
+    nxt = (neighbour_in_order(df, ["g"], ["t"], ["v"], out="next", following=True)
+           .select("g", "t", F.col("next.v").alias("nv")).toPandas())
     for g, t, nv in nxt.itertuples(index=False):
         last = 499 if g == "hot" else 6
         want = None if t == last else ((t + 1) * 10 if g == "hot" else -(t + 1))
