@@ -1,5 +1,4 @@
-"""Operators over nested JSON values: explode record arrays, flatten objects,
-drop empty values."""
+"""Operators over nested JSON values: flatten objects, drop empty values."""
 
 from __future__ import annotations
 
@@ -10,16 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def explode_records(df: DataFrame, array_col: str | Column, keep: Sequence[str] = (),
-                    with_position: bool = False) -> DataFrame:
-    """One row per array element, its fields as columns, beside ``keep``."""
-    arr = F.col(array_col) if isinstance(array_col, str) else array_col
-    if with_position:
-        return (df.select(*keep, F.posexplode(arr).alias("pos", "_rec"))
-                .select(*keep, "pos", "_rec.*"))
-    return df.select(*keep, F.inline(arr))
-
-
 def flatten_struct(df: DataFrame, column: str) -> DataFrame:
     """Replace an object column by its fields, appended on the right.
 

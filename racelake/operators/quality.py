@@ -42,10 +42,6 @@ def repeated_values(df: DataFrame, columns: Sequence[str], count_name: str = "co
             .filter(F.col(count_name) > 1))
 
 
-def rows_per_group(df: DataFrame, keys: Sequence[str], count_name: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-
-
 def cast_failure_counts(raw: DataFrame, casts: Mapping[str, tuple[str, object]],
                         table_name: str) -> DataFrame:
     """Count values that a lenient cast turned into NULL, per column.

@@ -146,15 +146,6 @@ def ingest_pitstops(responses: DataFrame, source: str = "", as_of=None,
     return conform_raw(stamp_lineage(rows, source, as_of), "pitstops")
 
 
-def incomplete_pitstop_races(responses: DataFrame,
-                             first_season: str = PITSTOP_FIRST_SEASON) -> DataFrame:
-    """Requested races whose pit-stop pages do not yet cover the total."""
-    pages = pitstop_pages(responses, first_season)
-    asked = (responses.filter(F.col("race_year") >= F.lit(first_season))
-             .select("race_year", "round").distinct())
-    return asked.join(complete_races(pages), ["race_year", "round"], "left_anti")
-
-
 # -- reference SQL (DuckDB) ------------------------------------------------------
 # The same results stated in DuckDB SQL over the landed tables, used by the
 # tests to check the Spark jobs.  ``{source}`` and ``{as_of}`` are SQL literals.

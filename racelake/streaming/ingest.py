@@ -51,11 +51,6 @@ def _quarantine(batch: DataFrame, entity: str, root: str, batch_id: int) -> None
         f"{root}/quarantine/{RESPONSE_TABLES[entity]}/batch={batch_id}")
 
 
-def read_quarantine(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    path = f"{root}/quarantine/{RESPONSE_TABLES[entity]}"
-    return spark.read.parquet(path).drop("batch").dropDuplicates(["table_name", "response_id"])
-
-
 # -- results --------------------------------------------------------------------------------
 
 RESULT_RACE_TYPE = T.StructType([T.StructField("season", T.StringType()),
