@@ -555,3 +555,16 @@ def load_report(spark, base):
     from racelake.plans import refresh, report
     return report.load_report(_all_responses(spark, base), {t: raw(spark, base, t) for t in report.BEFORE_DEDUPE},
                               {t: processed(spark, base, t) for t in refresh.PROCESS})
+
+
+# -- landed responses and drivers made clean ----------------------------------------------
+
+def conformed_drivers(spark, base):
+    from racelake.plans import conform
+    return conform.conformed_drivers(raw(spark, base, "drivers"), raw(spark, base, "race_results"), raw(spark, base, "pitstops"))
+
+
+def compact_landed_responses(spark, base, root=None):
+    from racelake.plans import compact
+    from racelake.session import work_dir
+    return compact.compact_landed_responses(_all_responses(spark, base), root or work_dir(spark, "compacted"))

@@ -8,6 +8,8 @@ import pytest
 from racelake import queries as q
 from racelake.plans import analytics as N
 from racelake.plans import audits as A
+from racelake.plans import compact as K
+from racelake.plans import conform as D
 from racelake.plans import history as H
 from racelake.plans import ingest as I
 from racelake.plans import presentation as R
@@ -17,6 +19,8 @@ from racelake.plans import refresh as X
 from tests.compare import assert_same, duck, sql_for_today
 
 CASES = {
+    "conformed_drivers": (q.conformed_drivers, D.CONFORMED_DRIVERS_SQL),
+    "compact_landed_responses": (q.compact_landed_responses, K.COMPACT_LANDED_RESPONSES_SQL),
     "race_summary": (q.race_summary, C.RACE_SUMMARY_SQL),
     "driver_points_by_circuit": (q.driver_points_by_circuit, C.DRIVER_POINTS_BY_CIRCUIT_SQL),
     "qualifying_vs_race_pace": (q.qualifying_vs_race_pace, C.QUALIFYING_VS_RACE_PACE_SQL),
