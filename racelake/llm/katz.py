@@ -8,132 +8,282 @@ the backoff weights make the chances after each past add up to 1.
 
 Single words have chance (count + 1) / (tokens + words + 1); the last share is
 for all unknown words.
+
+Texts stay together in blocks of bounded size.  For each order, a
+block sends its different n-grams, packed, to the partitions of the count
+table, and gets back what it needs to score its own tokens.  So tokens never
+cross the network one by one.  An n-gram is known by a number that the count
+table gives it; the next order uses it as a past.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from racelake.llm.common import stored, text_key
+from racelake.llm.common import stored
 
 GOOD_TURING = 5
-START, END = np.uint64(1), np.int64(2)
+BLOCK_TOKENS = 2_000_000
+START, END = -1, 2
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
+BLOCKS = ("block long, doc_id array<long>, learn array<boolean>, size array<long>, known array<long>, base array<double>, "
+          "word binary, word_id binary, gram binary, gram_id binary, gram_n binary, gram_p binary")
+ASKED = "bucket long, block long, past binary, word binary, n binary, lower binary, split binary"
+COUNTED = ("bucket long, block long, n binary, id binary, seen binary, few binary, "
+           "totals array<long>, split_past array<long>, split_seen array<double>, split_few array<long>")
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
-def _pasts(order: int) -> list[str]:
-    return [f"past{k}" for k in range(2, order + 1)]
 
+def _table(rows: list[dict], ddl: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary()}
+    kinds |= {f"array<{k}>": pa.list_(v) for k, v in kinds.items()}
+    return pa.Table.from_pylist(rows, pa.schema([(name, kinds[kind]) for name, kind in map(str.split, ddl.split(", "))]))
+
+
+def pack(a: np.ndarray) -> bytes:
+    """Numbers of 8 bytes, compressed: first the lowest byte of each, then the next."""
+    return zstandard.compress(np.ascontiguousarray(a.view(np.uint8).reshape(-1, 8).T), 1)
+
+
+def unpack(b: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(b), np.uint8).reshape(8, -1).T.copy().reshape(-1).view(kind)
+
+
+def pack_chances(a: np.ndarray) -> bytes:
+    """Like ``pack``, for chances: many are equal, so each different one is kept once."""
+    values, code = np.unique(a, return_inverse=True)
+    return len(values).to_bytes(8, "little") + values.tobytes() + pack(code.astype(np.int64))
+
+
+def unpack_chances(b: bytes) -> np.ndarray:
+    end = 8 + 8 * int.from_bytes(b[:8], "little")
+    return np.frombuffer(b[8:end], np.float64)[unpack(b[end:])]
 
-def _tokens(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """The tokens of each text as hashes, with one hash per length of past."""
-    for b in batches:
-        for i in range(b.num_rows):
-            words = (b.column("text")[i].as_py() or b"").lower().split()
-            h = np.frombuffer(b"".join(map(xxh64_digest, words)), ">u8").astype(np.uint64)
-            h = np.append(h, END.view(np.uint64))
-            pasts, past, before = [], np.zeros(len(h), np.uint64), h
-            for _ in range(order - 1):
-                before = np.concatenate(([START], before[:-1]))
-                past = (past ^ (past >> np.uint64(31))) * STEP + before
-                pasts.append(past)
-            same = [pa.repeat(b.column(c)[i], len(h)) for c in ("doc_id", "text_key", "learn")]
-            yield pa.RecordBatch.from_arrays([*same, *(pa.array(v.view(np.int64)) for v in (h, *pasts))],
-                                             ["doc_id", "text_key", "learn", "word", *_pasts(order)])
-
-
-def discounts(n: dict[int, int]) -> list[float]:
-    """The share of each count 1 .. GOOD_TURING that is kept; ``n`` has how many n-grams occur r times.
+
+def discounts(n: list[int]) -> np.ndarray:
+    """The share of each count 1 .. GOOD_TURING that is kept; ``n[r - 1]`` n-grams occur r times.
 
     Where too few n-grams are there for a Good-Turing estimate, half a count is taken off.
     """
     k, kept = GOOD_TURING, []
-    common = (k + 1) * n.get(k + 1, 0) / max(1, n.get(1, 0))
+    common = (k + 1) * n[k] / max(1, n[0])
     for r in range(1, k + 1):
-        d = ((r + 1) * n.get(r + 1, 0) / (r * max(1, n.get(r, 0))) - common) / (1 - common) if common < 1 else 0.0
+        d = ((r + 1) * n[r] / (r * max(1, n[r - 1])) - common) / (1 - common) if common < 1 else 0.0
         kept.append(d if 0 < d < 1 else (r - 0.5) / r)
-    return kept
+    return np.array(kept)
 
 
 @dataclass
-class KatzModel:
-    """``words``: word, n, p.  For each higher order k, grams[k]: past, word, p; and pasts[k]: past, backoff."""
-
-    words: DataFrame
-    tokens: int
-    types: int
-    grams: dict[int, DataFrame]
-    pasts: dict[int, DataFrame]
-
-    def chance(self, rows: DataFrame, order: int, name: str) -> DataFrame:
-        """``rows`` with the chance of each word after its past of ``order`` - 1 words."""
-        if order == 1:
-            unknown = 1 / (self.tokens + self.types + 1)
-            known = self.words.select(F.col("word").alias("w"), F.col("p").alias(name))
-            return rows.join(known, F.col("word") == F.col("w"), "left").drop("w").fillna(unknown, [name])
-        past, shorter = f"past{order}", f"{name}_"
-        seen = self.grams[order].select(F.col(past).alias("h"), F.col("word").alias("w"), F.col("p").alias(name))
-        rest = self.pasts[order].select(F.col(past).alias("g"), "backoff")
-        rows = (self.chance(rows, order - 1, shorter)
-                .join(seen, (F.col(past) == F.col("h")) & (F.col("word") == F.col("w")), "left")
-                .join(rest, F.col(past) == F.col("g"), "left"))
-        backed_off = F.coalesce("backoff", F.lit(1.0)) * F.col(shorter)
-        return rows.withColumn(name, F.coalesce(name, backed_off)).drop("h", "w", "g", "backoff", shorter)
-
-
-def learn(tokens: DataFrame, order: int = 2) -> KatzModel:
-    """Counts ``tokens`` (word, past2, ...) and stores the tables of the model."""
-    pasts = _pasts(order)
-    counts = stored(tokens.groupBy("word", *pasts).agg(F.count("*").alias("n")))
-    words = stored(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = KatzModel(words.withColumn("p", (F.col("n") + 1) / F.lit(float(total + types + 1))), total, types, {}, {})
-    for k in range(2, order + 1):
-        past = f"past{k}"
-        grams = counts if k == order else counts.groupBy("word", *_pasts(k)).agg(F.sum("n").alias("n"))
-        often = {r["n"]: r["grams"] for r in grams.filter(F.col("n") <= GOOD_TURING + 1).groupBy("n").agg(F.count("*").alias("grams")).collect()}
-        kept = F.when(F.col("n") > GOOD_TURING, F.lit(1.0)).otherwise(
-            F.element_at(F.array(*map(F.lit, discounts(often))), F.least("n", F.lit(GOOD_TURING)).cast("int")))
-        grams = model.chance(grams.withColumn("kept", kept * F.col("n")), k - 1, "lower")
-        free = F.sum(F.col("n") - F.col("kept"))
-        weights = stored(grams.groupBy(past).agg(F.sum("n").alias("all"), free.alias("free"), F.sum("lower").alias("seen"))
-                         .withColumn("all", F.col("all") + (F.col("free") <= 0).cast("int"))
-                         .withColumn("free", F.when(F.col("free") > 0, F.col("free")).otherwise(1.0))
-                         .select(past, "all", (F.col("free") / F.col("all") / (1 - F.col("seen"))).alias("backoff")))
-        model.grams[k] = stored(grams.join(weights, past).select(past, "word", (F.col("kept") / F.col("all")).alias("p")))
-        model.pasts[k] = weights.select(past, "backoff")
-    return model
-
-
-def score_texts(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
+class Counts:
+    """What all blocks share: the count table's partitions, learned texts, and sums over the table of one order.
+
+    ``totals``: occurrences, n-grams, and n-grams that occur 1, 2, .. GOOD_TURING + 1 times.  The split pasts are those
+    that several partitions hold; at most one for each ``block`` tokens of the corpus.
+    """
+
+    order: int
+    block: int
+    buckets: int
+    texts: int
+    totals: np.ndarray | None = None
+    split_past: np.ndarray | None = None
+    split_seen: np.ndarray | None = None
+    split_few: np.ndarray | None = None
+
+
+def _read(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole texts.  ``word`` has a place in ``word_id``, a list of hashes, for each token."""
+    made, code, docs, parts = TaskContext.get().partitionId() << 32, defaultdict(), [], []
+
+    def block() -> pa.RecordBatch:
+        words = np.concatenate(parts)
+        hashes = np.frombuffer(b"".join(map(xxh64_digest, list(code)[1:])), ">i8").astype(np.int64)
+        often = np.argsort(-np.bincount(words), kind="stable")
+        ids, learn, size = zip(*docs)
+        return _table([{"block": made, "doc_id": ids, "learn": learn, "size": size, "word": pack(np.argsort(often)[words]),
+                        "word_id": pack(np.append(END, hashes)[often])}], BLOCKS).to_batches()[0]
+
+    tokens = 0
+    for b in batches:
+        for doc_id, learn, text in zip(*(b.column(c) for c in ("doc_id", "learn", "text"))):
+            if not docs:
+                code = defaultdict(None, {None: 0})
+                code.default_factory = code.__len__
+            words = (text.as_py() or b"").lower().split()
+            parts.append(np.append(np.fromiter(map(code.__getitem__, words), np.int64, len(words)), 0))
+            docs.append((doc_id.as_py(), learn.as_py(), len(words) + 1))
+            tokens += len(words) + 1
+            if tokens >= most:
+                yield block()
+                made, tokens, docs, parts = made + 1, 0, [], []
+    if docs:
+        yield block()
+
+
+class Block:
+    """The tokens of a block, its different n-grams of one order, and where the count table holds them."""
+
+    def __init__(self, row: dict, counts: Counts):
+        self.size = np.array(row["size"])
+        self.starts = np.cumsum(self.size) - self.size
+        self.word, self.word_id = unpack(row["word"]), unpack(row["word_id"])
+        if counts.order == 1:
+            self.at, words = self.word, np.arange(len(self.word_id))
+            self.past_id = self.lower = np.zeros(len(words), np.int64)
+            self.past_n = np.full(len(words), (counts.buckets - 1) * counts.block)
+        else:
+            gram = unpack(row["gram"]) if row["gram"] else self.word
+            past = np.append(0, gram[:-1] + 1)
+            past[self.starts] = 0
+            key, self.at = np.unique(past * len(self.word_id) + self.word, return_inverse=True)
+            past, words = np.divmod(key, len(self.word_id))
+            self.past_id = np.append(START, unpack(row["gram_id"]))[past]
+            self.past_n = np.append(counts.texts, unpack(row["gram_n"]))[past]
+            self.lower = np.empty(len(key))
+            self.lower[self.at] = unpack_chances(row["gram_p"])[gram]
+        self.gram_word = self.word_id[words]
+        parts = 1 + self.past_n // counts.block
+        past, word = ((x.view(np.uint64) * STEP >> np.uint64(32)).astype(np.int64) for x in (self.past_id, self.gram_word))
+        self.bucket, self.split = (past + word % parts) % counts.buckets, parts > 1
+        self.sent = np.argsort(self.bucket, kind="stable")
+
+
+def _ask(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.RecordBatch]:
+    """The different n-grams of each block, with their counts in learned texts, by partition of the count table."""
+    for row in (row for b in batches for i in range(b.num_rows) for row in b.slice(i, 1).to_pylist()):
+        b = Block(row, counts)
+        n = np.bincount(b.at, np.repeat(np.array(row["learn"]), b.size)).astype(np.int64)
+        edges = np.flatnonzero(np.diff(b.bucket[b.sent], prepend=-1))
+        asked = [{"bucket": b.bucket[i[0]], "block": row["block"], "past": pack(b.past_id[i]), "word": pack(b.gram_word[i]), "n": pack(n[i]),
+                  "lower": pack_chances(b.lower[i].astype(float)), "split": pack(b.split[i].astype(np.int64))} for i in np.split(b.sent, edges[1:])]
+        yield from _table(asked, ASKED).to_batches()
+
+
+def _changes(a: np.ndarray) -> np.ndarray:
+    return np.append(True, a[1:] != a[:-1])
+
+
+def _count(table: pa.Table, buckets: int) -> pa.Table:
+    """One partition of the count table: an answer to each block, and a row of sums."""
+    rows = table.to_pylist()
+    past, word, n, split = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("past", "word", "n", "split"))
+    order = np.lexsort((word, past))
+    new_past = _changes(past[order])
+    new = new_past | _changes(word[order])
+    gram = np.empty(len(past), np.int64)
+    gram[order] = np.cumsum(new) - 1
+    total = np.bincount(gram, n).astype(np.int64)
+    lower = np.empty(len(total))
+    lower[gram] = np.concatenate([unpack_chances(r["lower"]) for r in rows])
+    group = np.cumsum(new_past)[new] - 1
+    seen = np.bincount(group, lower * (total > 0))
+    few = np.stack([np.bincount(group, total == r) for r in range(1, GOOD_TURING + 1)], axis=1).astype(np.int64)
+    ids = np.empty(len(total), np.int64)
+    ids[np.argsort(-total, kind="stable")] = np.arange(len(total)) * buckets + rows[0]["bucket"]
+    out, a = [], 0
+    for r in rows:
+        g = gram[a:(a := a + len(unpack(r["word"])))]
+        pasts = group[g][_changes(group[g])]
+        out.append({"bucket": r["bucket"], "block": r["block"], "n": pack(total[g]), "id": pack(ids[g]),
+                    "seen": pack(seen[pasts]), "few": pack(few[pasts].reshape(-1))})
+    parted = np.unique(group[gram[split > 0]])
+    often = np.bincount(np.minimum(total, GOOD_TURING + 2), minlength=GOOD_TURING + 2)[1:GOOD_TURING + 2]
+    out.append({"bucket": rows[0]["bucket"], "totals": [total.sum(), (total > 0).sum(), *often], "split_past": past[order][new_past][parted],
+                "split_seen": seen[parted], "split_few": few[parted].reshape(-1)})
+    return _table(out, COUNTED)
+
+
+def _add_up(counts: Counts, rows: list) -> Counts:
+    """The sums of all partitions of the count table."""
+    totals = np.sum([r["totals"] for r in rows], axis=0, dtype=np.int64) if rows else np.zeros(GOOD_TURING + 3, np.int64)
+    past, at = np.unique(np.array([p for r in rows for p in r["split_past"]], np.int64), return_inverse=True)
+    seen, few = np.zeros(len(past)), np.zeros((len(past), GOOD_TURING), np.int64)
+    np.add.at(seen, at, np.array([x for r in rows for x in r["split_seen"]], float))
+    np.add.at(few, at, np.array([x for r in rows for x in r["split_few"]], np.int64).reshape(-1, GOOD_TURING))
+    return replace(counts, totals=totals, split_past=past, split_seen=seen, split_few=few)
+
+
+def _chances(b: Block, n: np.ndarray, answers: list[dict], counts: Counts) -> np.ndarray:
+    """The chance of each n-gram's word after its past; ``n`` has the counts in the order sent."""
+    past, all_, lower = b.past_id[b.sent], b.past_n[b.sent], b.lower[b.sent]
+    run = np.cumsum(_changes(b.bucket[b.sent]) | _changes(past)) - 1
+    seen = np.concatenate([unpack(r["seen"], np.float64) for r in answers])[run]
+    few = np.concatenate([unpack(r["few"]) for r in answers]).reshape(-1, GOOD_TURING)[run]
+    split = np.flatnonzero(b.split[b.sent])
+    at = np.searchsorted(counts.split_past, past[split])
+    seen[split], few[split] = counts.split_seen[at], counts.split_few[at]
+    kept = np.concatenate([[0], discounts(counts.totals[2:].tolist()), [1]])
+    free = few @ (np.arange(1, GOOD_TURING + 1) * (1 - kept[1:-1]))
+    all_, free = np.where(free > 0, all_, all_ + 1), np.where(free > 0, free, 1.0)
+    known = np.where(b.past_n[b.sent] > 0, free / all_ / (1 - seen), 1.0) * lower
+    return np.where(n > 0, kept[np.minimum(n, GOOD_TURING + 1)] * n / all_, known)
+
+
+def _take(blocks: pa.Table, answers: pa.Table, counts: Counts, last: bool) -> pa.Table:
+    """A block with its n-grams numbered, counted and scored; after the last order, the scores of its texts."""
+    row, rows = blocks.to_pylist()[0], sorted(answers.to_pylist(), key=lambda r: r["bucket"])
+    b = Block(row, counts)
+    sent = np.concatenate([unpack(r["n"]) for r in rows])
+    n, ids, p = np.empty_like(sent), np.empty_like(sent), np.empty(len(sent))
+    n[b.sent], ids[b.sent] = sent, np.concatenate([unpack(r["id"]) for r in rows])
+    if counts.order == 1:
+        p = (n + 1) / float(counts.totals[0] + counts.totals[1] + 1)
+        row |= {"word_id": pack(ids), "known": np.add.reduceat((n > 0)[b.at].astype(np.int64), b.starts),
+                "base": np.add.reduceat(np.log10(p)[b.at], b.starts)}
+    else:
+        p[b.sent] = _chances(b, sent, rows, counts)
+        row["gram"] = None if last else pack(b.at)
+    if not last:
+        return _table([row | {"gram_id": pack(ids), "gram_n": pack(n), "gram_p": pack_chances(p)}], BLOCKS)
+    score = np.add.reduceat(np.log10(p)[b.at], b.starts)
+    texts = zip(row["doc_id"], row["learn"], row["size"], row["known"], row["base"], score)
+    names = [c.split()[0] for c in SCORES.split(", ")]
+    return _table([dict(zip(names, (i, not learn, *rest))) for i, learn, *rest in texts], SCORES)
+
+
+def _ask_for_counts(blocks: DataFrame, counts: Counts) -> DataFrame:
+    return (blocks.mapInArrow(lambda it: _ask(it, counts), ASKED)
+            .groupBy("bucket").applyInArrow(lambda asked: _count(asked, counts.buckets), COUNTED))
+
+
+def _take_counts(blocks: DataFrame, answers: DataFrame, counts: Counts, last: bool) -> DataFrame:
+    return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(lambda block, found: _take(block, found, counts, last), SCORES if last else BLOCKS))
+
+
+def score_texts(docs: DataFrame, held_out: Column, order: int = 2, block: int = BLOCK_TOKENS) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score per row of ``docs``.
 
     ``docs`` needs doc_id and text; the model learns from rows where
-    ``held_out`` is false.  Texts are lower-cased in A-Z; tokens are the words
-    and one end.  n_known counts tokens that were learned; base_score is the
-    log10 chance by single words, score by the whole model.  Null and empty
-    texts have the end alone.  Rows that repeat a doc_id and text score alike.
-    An empty table gives an empty result.
+    ``held_out`` is false.  ``order`` is the longest n-gram, at least 2.  A task
+    holds about ``block`` tokens at once, or one longer text.  Texts are
+    lower-cased in A-Z; tokens are the words and one end.  n_known counts
+    tokens that were learned; base_score is the log10 chance by single words,
+    score by the whole model.  Null and empty texts have the end alone.  Rows
+    that repeat a doc_id and text score alike.  An empty table gives an empty
+    result.
     """
-    rows = docs.select("doc_id", text_key().alias("text_key"), (~held_out).alias("learn"), F.col("text").cast("binary").alias("text"))
-    schema = "doc_id long, text_key long, learn boolean, word long, " + ", ".join(f"{p} long" for p in _pasts(order))
-    tokens = rows.mapInArrow(lambda it: _tokens(it, order), schema)
-    model = learn(tokens.filter("learn"), order)
-    known = model.words.select(F.col("word").alias("known"), F.col("p").alias("single"))
-    scored = (model.chance(tokens, order, "p").join(known, F.col("word") == F.col("known"), "left")
-              .fillna(1 / (model.tokens + model.types + 1), ["single"]))
-    copies = F.count_if(F.col("word") == int(END))
-    return (scored.groupBy("doc_id", "text_key", "learn")
-            .agg(copies.alias("copies"), F.count("*").alias("n"), F.count("known").alias("k"),
-                 F.sum(F.log10("single")).alias("base"), F.sum(F.log10("p")).alias("all"))
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-            .select("doc_id", (~F.col("learn")).alias("held_out"), (F.col("n") / F.col("copies")).cast("long").alias("n_tokens"),
-                    (F.col("k") / F.col("copies")).cast("long").alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") / F.col("copies")).alias("base_score"), (F.col("all") / F.col("copies")).alias("score")))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (~held_out).alias("learn"), F.col("text").cast("binary").alias("text"))
+    blocks = stored(rows.mapInArrow(lambda it: _read(it, block), BLOCKS))
+    tokens, texts = blocks.select(F.explode(F.arrays_zip("size", "learn")).alias("d")).agg(
+        F.coalesce(F.sum("d.size"), F.lit(0)), F.count_if("d.learn")).first()
+    learned = 0
+    for k in range(1, order + 1):
+        counts = Counts(k, block, 1 + tokens // block, texts)
+        answers = stored(_ask_for_counts(blocks, counts))
+        counts = _add_up(counts, answers.filter("block IS NULL").select("totals", "split_past", "split_seen", "split_few").collect())
+        learned = learned or int(counts.totals[0])
+        blocks = _take_counts(blocks, answers.filter("block IS NOT NULL"), counts, k == order)
+        blocks = blocks if k == order else stored(blocks)
+    return blocks.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")

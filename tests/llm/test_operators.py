@@ -139,24 +139,49 @@ def test_encoder_agrees_with_the_tokenizer_on_odd_spacing():
     assert all(x.tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t, x in zip(texts, got))
 
 
-def test_katz_chances_add_up_and_scores_match(spark, docs, empty):
+class PlainKatz:
+    """Katz backoff over a few texts, worked out word by word."""
+
+    def __init__(self, texts, order):
+        self.n = [Counter() for _ in range(order + 1)]
+        for ws in texts:
+            for k in range(1, order + 1):
+                padded = ["<s>"] * (k - 1) + ws
+                self.n[k].update(tuple(padded[i:i + k]) for i in range(len(ws)))
+        self.total, self.words = sum(self.n[1].values()), [w for w, in self.n[1]]
+        self.kept = [katz.discounts([sum(c == r for c in n.values()) for r in range(1, 7)]) for n in self.n]
+
+    def chance(self, past, word):
+        if not past:
+            return (self.n[1][word,] + 1) / (self.total + len(self.words) + 1)
+        n = self.n[len(past) + 1]
+        after = {g[-1]: c for g, c in n.items() if g[:-1] == past}
+        if not after:
+            return self.chance(past[1:], word)
+        kept = {w: c * (self.kept[len(past) + 1][c - 1] if c <= 5 else 1) for w, c in after.items()}
+        free, total = sum(after.values()) - sum(kept.values()), sum(after.values())
+        free, total = (free, total) if free > 1e-12 else (1, total + 1)
+        if word in after:
+            return kept[word] / total
+        return free / total / (1 - sum(self.chance(past[1:], w) for w in after)) * self.chance(past[1:], word)
+
+
+@pytest.mark.parametrize(("order", "block"), [(2, 2_000_000), (3, 2_000_000), (2, 150), (3, 150)])
+def test_katz_scores_equal_a_plain_model_whose_chances_add_up(spark, docs, empty, order, block):
     small = docs.filter("doc_id <> 0")
-    held = small.doc_id % 4 == 1
-    for order in (2, 3):
-        got = katz.score_texts(small, held, order).toPandas().set_index("doc_id")
-        assert len(got) == small.count() and np.isfinite(got.score).all() and (got.n_tokens >= 1).all()
-    words = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in small.collect()}
-    counts = Counter(w for i, ws in words.items() if i % 4 != 1 for w in ws)
-    total = sum(counts.values())
-    for i, ws in words.items():
-        want = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in ws)
-        assert math.isclose(got.base_score[i], want, rel_tol=1e-9) and got.n_known[i] == sum(w in counts for w in ws)
-    past = spark.createDataFrame([(w, p) for p in (1, 2) for w in [1, 1, 1, 2, 3, 3][p:]], "word long, past2 long")
-    model = katz.learn(past)
-    every = spark.createDataFrame([(w, p) for p in (1, 2, 9) for w in (1, 2, 3, 77)], "word long, past2 long")
-    for r in model.chance(every, 2, "p").groupBy("past2").sum("p").collect():
-        assert math.isclose(r[1], 1.0, rel_tol=1e-9)
-    assert katz.score_texts(empty, empty.doc_id == 1).count() == 0
+    got = katz.score_texts(small, small.doc_id % 4 == 1, order, block).toPandas().set_index("doc_id")
+    texts = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in small.collect()}
+    model = PlainKatz([ws for i, ws in texts.items() if i % 4 != 1], order)
+    assert len(got) == len(texts) and set(got.train_tokens) == {model.total}
+    for i, ws in texts.items():
+        padded = ["<s>"] * (order - 1) + ws
+        want = sum(math.log10(model.chance(tuple(padded[j:j + order - 1]), w)) for j, w in enumerate(ws))
+        assert math.isclose(got.score[i], want, rel_tol=1e-9) and got.held_out[i] == (i % 4 == 1)
+        assert math.isclose(got.base_score[i], sum(math.log10(model.chance((), w)) for w in ws), rel_tol=1e-9)
+        assert (got.n_tokens[i], got.n_known[i]) == (len(ws), sum(w in model.words for w in ws))
+    for past in list({g[:-1] for g in model.n[order]})[:40]:
+        assert math.isclose(sum(model.chance(past, w) for w in [*model.words, "never seen"]), 1, rel_tol=1e-9)
+    assert katz.score_texts(empty, empty.doc_id == 1, order).count() == 0
 
 
 def test_chat_masks_cover_exactly_the_learned_texts(spark):
