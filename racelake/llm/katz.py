@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from racelake.llm.common import stored
+from racelake.session import work_dir
 
 GOOD_TURING = 5
 BLOCK_TOKENS = 2_000_000
@@ -38,10 +39,10 @@ START, END = -1, 2
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 BLOCKS = ("block long, doc_id array<long>, learn array<boolean>, size array<long>, known array<long>, base array<double>, "
-          "word binary, word_id binary, gram binary, gram_id binary, gram_n binary, gram_p binary")
+          "word binary, word_id binary, sent binary, gram binary, gram_id binary, gram_n binary, gram_p binary")
 ASKED = "bucket long, block long, past binary, word binary, n binary, lower binary, split binary"
 COUNTED = ("bucket long, block long, n binary, id binary, seen binary, few binary, "
-           "totals array<long>, split_past array<long>, split_seen array<double>, split_few array<long>")
+           "totals array<long>, split_past array<long>, split_seen array<long>, split_few array<long>")
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -56,8 +57,8 @@ def pack(a: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(a.view(np.uint8).reshape(-1, 8).T), 1)
 
 
-def unpack(b: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(b), np.uint8).reshape(8, -1).T.copy().reshape(-1).view(kind)
+def unpack(b: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(b), np.uint8).reshape(8, -1).T.copy().reshape(-1).view(np.int64)
 
 
 def pack_chances(a: np.ndarray) -> bytes:
@@ -88,6 +89,7 @@ def discounts(n: list[int]) -> np.ndarray:
 class Counts:
     """What all blocks share: the count table's partitions, learned texts, and sums over the table of one order.
 
+    Chances by the next shorter past are added up as whole numbers of 1 / ``unit``; for pairs of words that is exact.
     ``totals``: occurrences, n-grams, and n-grams that occur 1, 2, .. GOOD_TURING + 1 times.  The split pasts are those
     that several partitions hold; at most one for each ``block`` tokens of the corpus.
     """
@@ -96,6 +98,8 @@ class Counts:
     block: int
     buckets: int
     texts: int
+    unit: int
+    last: bool
     totals: np.ndarray | None = None
     split_past: np.ndarray | None = None
     split_seen: np.ndarray | None = None
@@ -110,9 +114,10 @@ def _read(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
         words = np.concatenate(parts)
         hashes = np.frombuffer(b"".join(map(xxh64_digest, list(code)[1:])), ">i8").astype(np.int64)
         often = np.argsort(-np.bincount(words), kind="stable")
+        hashes = np.append(END, hashes)[often]
         ids, learn, size = zip(*docs)
         return _table([{"block": made, "doc_id": ids, "learn": learn, "size": size, "word": pack(np.argsort(often)[words]),
-                        "word_id": pack(np.append(END, hashes)[often])}], BLOCKS).to_batches()[0]
+                        "word_id": pack(hashes), "sent": pack(np.argsort(hashes.view(np.uint64)))}], BLOCKS).to_batches()[0]
 
     tokens = 0
     for b in batches:
@@ -132,30 +137,36 @@ def _read(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
 
 
 class Block:
-    """The tokens of a block, its different n-grams of one order, and where the count table holds them."""
+    """The tokens of a block, its different n-grams of one order, and how they are spread over the count table.
+
+    ``sent`` has the n-grams in the order of the table's partitions.  Words go by ranges of their hashes, so their
+    order stays known when the hashes are left behind.
+    """
 
     def __init__(self, row: dict, counts: Counts):
         self.size = np.array(row["size"])
         self.starts = np.cumsum(self.size) - self.size
-        self.word, self.word_id = unpack(row["word"]), unpack(row["word_id"])
+        self.word = unpack(row["word"])
         if counts.order == 1:
-            self.at, words = self.word, np.arange(len(self.word_id))
-            self.past_id = self.lower = np.zeros(len(words), np.int64)
-            self.past_n = np.full(len(words), (counts.buckets - 1) * counts.block)
-        else:
-            gram = unpack(row["gram"]) if row["gram"] else self.word
-            past = np.append(0, gram[:-1] + 1)
-            past[self.starts] = 0
-            key, self.at = np.unique(past * len(self.word_id) + self.word, return_inverse=True)
-            past, words = np.divmod(key, len(self.word_id))
-            self.past_id = np.append(START, unpack(row["gram_id"]))[past]
-            self.past_n = np.append(counts.texts, unpack(row["gram_n"]))[past]
-            self.lower = np.empty(len(key))
-            self.lower[self.at] = unpack_chances(row["gram_p"])[gram]
-        self.gram_word = self.word_id[words]
+            self.at, self.sent = self.word, unpack(row["sent"])
+            self.past_id = self.lower = self.split = np.zeros(len(self.sent), np.int64)
+            if row["word_id"]:
+                self.gram_word = unpack(row["word_id"])
+                self.bucket = ((self.gram_word.view(np.uint64) >> np.uint64(32)) * np.uint64(counts.buckets) >> np.uint64(32)).astype(np.int64)
+            return
+        word_id, gram = unpack(row["word_id"]), unpack(row["gram"]) if row["gram"] else self.word
+        past = np.append(0, gram[:-1] + 1)
+        past[self.starts] = 0
+        key, self.at = np.unique(past * len(word_id) + self.word, return_inverse=True)
+        past, words = np.divmod(key, len(word_id))
+        self.past_id = np.append(START, unpack(row["gram_id"]) if row["gram_id"] else word_id)[past]
+        self.past_n = np.append(counts.texts, unpack(row["gram_n"]))[past]
+        self.lower = np.empty(len(key))
+        self.lower[self.at] = unpack_chances(row["gram_p"])[gram]
+        self.gram_word = word_id[words]
         parts = 1 + self.past_n // counts.block
-        past, word = ((x.view(np.uint64) * STEP >> np.uint64(32)).astype(np.int64) for x in (self.past_id, self.gram_word))
-        self.bucket, self.split = (past + word % parts) % counts.buckets, parts > 1
+        past, words = ((x.view(np.uint64) * STEP >> np.uint64(32)).astype(np.int64) for x in (self.past_id, self.gram_word))
+        self.bucket, self.split = (past + words % parts) % counts.buckets, (parts > 1).astype(np.int64)
         self.sent = np.argsort(self.bucket, kind="stable")
 
 
@@ -164,9 +175,10 @@ def _ask(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.Recor
     for row in (row for b in batches for i in range(b.num_rows) for row in b.slice(i, 1).to_pylist()):
         b = Block(row, counts)
         n = np.bincount(b.at, np.repeat(np.array(row["learn"]), b.size)).astype(np.int64)
+        lower = np.rint(b.lower * counts.unit).astype(np.int64)
         edges = np.flatnonzero(np.diff(b.bucket[b.sent], prepend=-1))
         asked = [{"bucket": b.bucket[i[0]], "block": row["block"], "past": pack(b.past_id[i]), "word": pack(b.gram_word[i]), "n": pack(n[i]),
-                  "lower": pack_chances(b.lower[i].astype(float)), "split": pack(b.split[i].astype(np.int64))} for i in np.split(b.sent, edges[1:])]
+                  "lower": pack(lower[i]), "split": pack(b.split[i])} for i in np.split(b.sent, edges[1:])]
         yield from _table(asked, ASKED).to_batches()
 
 
@@ -174,10 +186,10 @@ def _changes(a: np.ndarray) -> np.ndarray:
     return np.append(True, a[1:] != a[:-1])
 
 
-def _count(table: pa.Table, buckets: int) -> pa.Table:
+def _count(table: pa.Table, counts: Counts) -> pa.Table:
     """One partition of the count table: an answer to each block, and a row of sums."""
     rows = table.to_pylist()
-    past, word, n, split = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("past", "word", "n", "split"))
+    past, word, n, split, chance = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("past", "word", "n", "split", "lower"))
     order = np.lexsort((word, past))
     new_past = _changes(past[order])
     new = new_past | _changes(word[order])
@@ -185,17 +197,17 @@ def _count(table: pa.Table, buckets: int) -> pa.Table:
     gram[order] = np.cumsum(new) - 1
     total = np.bincount(gram, n).astype(np.int64)
     lower = np.empty(len(total))
-    lower[gram] = np.concatenate([unpack_chances(r["lower"]) for r in rows])
+    lower[gram] = chance
     group = np.cumsum(new_past)[new] - 1
-    seen = np.bincount(group, lower * (total > 0))
+    seen = np.bincount(group, lower * (total > 0)).astype(np.int64)
     few = np.stack([np.bincount(group, total == r) for r in range(1, GOOD_TURING + 1)], axis=1).astype(np.int64)
     ids = np.empty(len(total), np.int64)
-    ids[np.argsort(-total, kind="stable")] = np.arange(len(total)) * buckets + rows[0]["bucket"]
+    ids[np.argsort(-total, kind="stable")] = np.arange(len(total)) * counts.buckets + rows[0]["bucket"]
     out, a = [], 0
     for r in rows:
         g = gram[a:(a := a + len(unpack(r["word"])))]
         pasts = group[g][_changes(group[g])]
-        out.append({"bucket": r["bucket"], "block": r["block"], "n": pack(total[g]), "id": pack(ids[g]),
+        out.append({"bucket": r["bucket"], "block": r["block"], "n": pack(total[g]), "id": None if counts.last else pack(ids[g]),
                     "seen": pack(seen[pasts]), "few": pack(few[pasts].reshape(-1))})
     parted = np.unique(group[gram[split > 0]])
     often = np.bincount(np.minimum(total, GOOD_TURING + 2), minlength=GOOD_TURING + 2)[1:GOOD_TURING + 2]
@@ -208,8 +220,8 @@ def _add_up(counts: Counts, rows: list) -> Counts:
     """The sums of all partitions of the count table."""
     totals = np.sum([r["totals"] for r in rows], axis=0, dtype=np.int64) if rows else np.zeros(GOOD_TURING + 3, np.int64)
     past, at = np.unique(np.array([p for r in rows for p in r["split_past"]], np.int64), return_inverse=True)
-    seen, few = np.zeros(len(past)), np.zeros((len(past), GOOD_TURING), np.int64)
-    np.add.at(seen, at, np.array([x for r in rows for x in r["split_seen"]], float))
+    seen, few = np.zeros(len(past), np.int64), np.zeros((len(past), GOOD_TURING), np.int64)
+    np.add.at(seen, at, np.array([x for r in rows for x in r["split_seen"]], np.int64))
     np.add.at(few, at, np.array([x for r in rows for x in r["split_few"]], np.int64).reshape(-1, GOOD_TURING))
     return replace(counts, totals=totals, split_past=past, split_seen=seen, split_few=few)
 
@@ -218,7 +230,7 @@ def _chances(b: Block, n: np.ndarray, answers: list[dict], counts: Counts) -> np
     """The chance of each n-gram's word after its past; ``n`` has the counts in the order sent."""
     past, all_, lower = b.past_id[b.sent], b.past_n[b.sent], b.lower[b.sent]
     run = np.cumsum(_changes(b.bucket[b.sent]) | _changes(past)) - 1
-    seen = np.concatenate([unpack(r["seen"], np.float64) for r in answers])[run]
+    seen = np.concatenate([unpack(r["seen"]) for r in answers])[run]
     few = np.concatenate([unpack(r["few"]) for r in answers]).reshape(-1, GOOD_TURING)[run]
     split = np.flatnonzero(b.split[b.sent])
     at = np.searchsorted(counts.split_past, past[split])
@@ -226,26 +238,28 @@ def _chances(b: Block, n: np.ndarray, answers: list[dict], counts: Counts) -> np
     kept = np.concatenate([[0], discounts(counts.totals[2:].tolist()), [1]])
     free = few @ (np.arange(1, GOOD_TURING + 1) * (1 - kept[1:-1]))
     all_, free = np.where(free > 0, all_, all_ + 1), np.where(free > 0, free, 1.0)
-    known = np.where(b.past_n[b.sent] > 0, free / all_ / (1 - seen), 1.0) * lower
+    known = np.where(b.past_n[b.sent] > 0, free / all_ * counts.unit / (counts.unit - seen), 1.0) * lower
     return np.where(n > 0, kept[np.minimum(n, GOOD_TURING + 1)] * n / all_, known)
 
 
-def _take(blocks: pa.Table, answers: pa.Table, counts: Counts, last: bool) -> pa.Table:
+def _take(blocks: pa.Table, answers: pa.Table, counts: Counts) -> pa.Table:
     """A block with its n-grams numbered, counted and scored; after the last order, the scores of its texts."""
     row, rows = blocks.to_pylist()[0], sorted(answers.to_pylist(), key=lambda r: r["bucket"])
     b = Block(row, counts)
     sent = np.concatenate([unpack(r["n"]) for r in rows])
     n, ids, p = np.empty_like(sent), np.empty_like(sent), np.empty(len(sent))
-    n[b.sent], ids[b.sent] = sent, np.concatenate([unpack(r["id"]) for r in rows])
+    n[b.sent] = sent
+    if not counts.last:
+        ids[b.sent] = np.concatenate([unpack(r["id"]) for r in rows])
     if counts.order == 1:
         p = (n + 1) / float(counts.totals[0] + counts.totals[1] + 1)
-        row |= {"word_id": pack(ids), "known": np.add.reduceat((n > 0)[b.at].astype(np.int64), b.starts),
+        row |= {"word_id": pack(ids), "sent": None, "known": np.add.reduceat((n > 0)[b.at].astype(np.int64), b.starts),
                 "base": np.add.reduceat(np.log10(p)[b.at], b.starts)}
     else:
         p[b.sent] = _chances(b, sent, rows, counts)
-        row["gram"] = None if last else pack(b.at)
-    if not last:
-        return _table([row | {"gram_id": pack(ids), "gram_n": pack(n), "gram_p": pack_chances(p)}], BLOCKS)
+        row |= {"gram": pack(b.at), "gram_id": pack(ids)}
+    if not counts.last:
+        return _table([row | {"gram_n": pack(n), "gram_p": pack_chances(p)}], BLOCKS)
     score = np.add.reduceat(np.log10(p)[b.at], b.starts)
     texts = zip(row["doc_id"], row["learn"], row["size"], row["known"], row["base"], score)
     names = [c.split()[0] for c in SCORES.split(", ")]
@@ -254,12 +268,14 @@ def _take(blocks: pa.Table, answers: pa.Table, counts: Counts, last: bool) -> pa
 
 def _ask_for_counts(blocks: DataFrame, counts: Counts) -> DataFrame:
     return (blocks.mapInArrow(lambda it: _ask(it, counts), ASKED)
-            .groupBy("bucket").applyInArrow(lambda asked: _count(asked, counts.buckets), COUNTED))
+            .groupBy("bucket").applyInArrow(lambda asked: _count(asked, counts), COUNTED))
 
 
-def _take_counts(blocks: DataFrame, answers: DataFrame, counts: Counts, last: bool) -> DataFrame:
+def _take_counts(blocks: DataFrame, answers: DataFrame, counts: Counts) -> DataFrame:
+    if counts.order == 1:
+        blocks = blocks.withColumn("word_id", F.lit(None).cast("binary"))
     return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(lambda block, found: _take(block, found, counts, last), SCORES if last else BLOCKS))
+            .applyInArrow(lambda block, found: _take(block, found, counts), SCORES if counts.last else BLOCKS))
 
 
 def score_texts(docs: DataFrame, held_out: Column, order: int = 2, block: int = BLOCK_TOKENS) -> DataFrame:
@@ -275,15 +291,22 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, block: int =
     result.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (~held_out).alias("learn"), F.col("text").cast("binary").alias("text"))
-    blocks = stored(rows.mapInArrow(lambda it: _read(it, block), BLOCKS))
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "language-model")
+    rows.mapInArrow(lambda it: _read(it, block), BLOCKS).write.parquet(f"{folder}/0")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/0")
     tokens, texts = blocks.select(F.explode(F.arrays_zip("size", "learn")).alias("d")).agg(
         F.coalesce(F.sum("d.size"), F.lit(0)), F.count_if("d.learn")).first()
-    learned = 0
+    learned, unit = 0, 1
     for k in range(1, order + 1):
-        counts = Counts(k, block, 1 + tokens // block, texts)
+        counts = Counts(k, block, 1 + tokens // block, texts, unit, k == order)
         answers = stored(_ask_for_counts(blocks, counts))
         counts = _add_up(counts, answers.filter("block IS NULL").select("totals", "split_past", "split_seen", "split_few").collect())
         learned = learned or int(counts.totals[0])
-        blocks = _take_counts(blocks, answers.filter("block IS NOT NULL"), counts, k == order)
-        blocks = blocks if k == order else stored(blocks)
+        unit = int(counts.totals[0] + counts.totals[1]) + 1 if k == 1 else 1 << 50
+        blocks = _take_counts(blocks, answers.filter("block IS NOT NULL"), counts)
+        if k < order:
+            blocks.write.parquet(f"{folder}/{k}")
+            blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/{k}")
+            # The blocks as they were are no longer needed; this frees their space.
+            blocks.limit(0).write.mode("overwrite").parquet(f"{folder}/{k - 1}")
     return blocks.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
