@@ -34,7 +34,7 @@ from racelake.llm.common import stored
 from racelake.session import work_dir
 
 GOOD_TURING = 5
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 START, END = -1, 2
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
