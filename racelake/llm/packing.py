@@ -2,7 +2,8 @@
 
 A document is its token ids and an end id.  Full windows are cut off its
 front.  What is left of it waits in a shard of an inverted index, scored by
-BM25.  A waiting document seeds a window; the waiting documents most like it
+BM25.  All documents are first sorted by the rarest terms that they share with
+others, so those that are alike wait in the same shard wherever they were stored.  A waiting document seeds a window; the waiting documents most like it
 fill the rest.  The last of them is cut where the window ends and seeds the
 next one, so no window but the last of a partition needs padding.
 """
@@ -22,6 +23,7 @@ from racelake.llm.tokens import encoder, vocabulary_path
 
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
+UNSHARED = (1 << 16) - 1
 Piece = tuple[int | None, int, np.ndarray, int]  # doc_id, start, ids, tokens of the document
 
 
@@ -50,6 +52,30 @@ def _count(batches: Iterator[pa.RecordBatch], kind: str, window: int, size: int)
                                      ["term", "n"])
 
 
+def _place(batches: Iterator[pa.RecordBatch], kind: str, window: int, rank: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Documents with a number by which those sort together whose waiting ends share their rarest terms."""
+    for b in batches:
+        ends = [ids[(len(ids) - 1) // window * window:] for _, ids in _documents([b], kind)]
+        if not ends:
+            continue
+        n = np.fromiter(map(len, ends), np.int64, len(ends))
+        ranks, near = rank[np.concatenate(ends)], np.zeros(len(ends), np.uint64)
+        for _ in range(4):
+            rarest = np.minimum.reduceat(ranks, np.cumsum(n) - n)
+            near = near << np.uint64(16) | rarest
+            ranks[ranks == np.repeat(rarest, n)] = UNSHARED
+        near = (near ^ np.uint64(1 << 63)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("ids"), pa.array(near)], ["doc_id", "ids", "near"])
+
+
+def _rarity(holds: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The rank of each term that several documents hold, but not most of them; the rarest has 0."""
+    rank = np.full(len(holds), UNSHARED, np.uint16)
+    shared = np.flatnonzero((holds > 1) & (idf > 0))
+    rank[shared[np.argsort(holds[shared], kind="stable")]] = np.minimum(np.arange(len(shared)), UNSHARED)
+    return rank
+
+
 class Shard:
     """An inverted index over waiting documents with their BM25 weights."""
 
@@ -164,7 +190,9 @@ def pack_documents(docs: DataFrame, window: int = 1024, end: int = 0, shard_size
 
     Document frequencies and the mean length, which BM25 needs, cover all
     documents; they are as many numbers as the vocabulary has ids.  Neighbours
-    come from the documents that wait in the same shard.
+    come from the same shard of about ``shard_size`` waiting documents.  Shards
+    are cut from all documents in the order of their four rarest shared terms;
+    a document that is alike only in more common terms can be in another shard.
     """
     path = vocabulary_path(vocabulary)
     size = encoder(path).size
@@ -179,4 +207,8 @@ def pack_documents(docs: DataFrame, window: int = 1024, end: int = 0, shard_size
     holds[list(stats)] = list(stats.values())
     idf = np.log((n - holds + 0.5) / (holds + 0.5)).astype(np.float32)
     mean = max(1.0, length / max(1, n))
-    return encoded.mapInArrow(lambda it: _pack(it, kind, window, shard_size, idf, mean), SCHEMA)
+    rank = _rarity(holds, idf)
+    placed = (encoded.mapInArrow(lambda it: _place(it, kind, window, rank), "doc_id long, ids binary, near long")
+              .withColumn("row", F.monotonically_increasing_id())
+              .repartitionByRange("near", "row").sortWithinPartitions("near", "row").select("doc_id", "ids"))
+    return placed.mapInArrow(lambda it: _pack(it, kind, window, shard_size, idf, mean), SCHEMA)

@@ -131,6 +131,14 @@ def test_packing_gives_back_every_token_once(docs, rows, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packing_brings_together_documents_stored_far_apart(spark):
+    topics = ["volcano lava", "violin orchestra", "glacier penguin", "senate ballot", "protein enzyme", "harbor sailor", "pepper garlic", "planet comet"]
+    df = spark.createDataFrame([(i, f"{topics[i % 8]} the of and {topics[i % 8]}") for i in range(800)], "doc_id long, text string")
+    pieces = packing.pack_documents(df.repartitionByRange(8, "doc_id"), window=64, shard_size=8).toPandas()
+    found = (pieces.doc_id % 8).groupby(pieces.sequence_id).nunique()
+    assert (found == 1).mean() > 0.7 and found.max() <= 3
+
+
 def test_encoder_agrees_with_the_tokenizer_on_odd_spacing():
     tokenizer, encoder = Tokenizer.from_file(tokens.vocabulary_path()), tokens.encoder(tokens.vocabulary_path())
     parts = [" ", "\n", "\t", "　", "a", "B", "'s", "1", ".", "日", "<|endoftext|>", "\x85"]
