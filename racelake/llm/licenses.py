@@ -1,9 +1,10 @@
 """Find license notices in texts.
 
 Two ways together.  Phrases are looked up word by word.  Notices that were
-reworded or cut are found by an exact set-similarity join: a block of text (a
-line) matches a template if it contains at least a given share of the
-template's different words.
+reworded or cut are found by an exact set-similarity join: a block of text
+matches a template if it contains at least a given share of the template's
+different words.  Blocks are lines, and, since notices are often wrapped, all
+runs of words across lines that are a little longer than the template.
 
 Template words are ordered by how many documents hold them, rarest first.  A
 block that holds enough of a template must hold one of its first few words
@@ -15,7 +16,7 @@ texts are dismissed by a look at a few rare words.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -55,17 +56,31 @@ class Templates:
 
     def __init__(self, templates: tuple[tuple[str, str], ...], counts: Mapping[bytes, int], least: float):
         self.rank = {w: (counts.get(w, 0), w) for _, t in templates for w in split_words(t.encode())}
-        self.items, self.index = [], defaultdict(list)
+        self.items, self.spans, self.index = [], [], defaultdict(list)
         for label, text in templates:
             words = sorted({*split_words(text.encode())}, key=self.rank.get)
             need = max(1, math.ceil(least * len(words) - 1e-9))
             for at, w in enumerate(words[:len(words) - need + 1]):
                 self.index[w].append((len(self.items), at))
             self.items.append((label, frozenset(words), need))
+            self.spans.append(math.ceil(len(split_words(text.encode())) / least))
         self.prefixes = frozenset(self.index)
 
     def find(self, block: set[bytes]) -> Iterator[tuple[str, float]]:
         """Labels of the templates that the block contains, and how much of each."""
+        for t, common in self._contained(block):
+            yield self.items[t][0], common / len(self.items[t][1])
+
+    def find_runs(self, text: list[bytes]) -> Iterator[tuple[str, float]]:
+        """The same for the best run of words of ``text``, wherever its lines end."""
+        for t, _ in self._contained({*text}):
+            label, words, need = self.items[t]
+            common = _most_in_a_run(text, words, self.spans[t])
+            if common >= need:
+                yield label, common / len(words)
+
+    def _contained(self, block: set[bytes]) -> Iterator[tuple[int, int]]:
+        """Templates of which the block has enough words, and how many."""
         own = sorted((w for w in block if w in self.rank), key=self.rank.get)
         tried = set()
         for place, w in enumerate(own):
@@ -73,11 +88,27 @@ class Templates:
                 if t in tried:
                     continue
                 tried.add(t)
-                label, words, need = self.items[t]
+                _, words, need = self.items[t]
                 if len(own) >= need and min(len(words) - at, len(own) - place) >= need:
                     common = len(words & block)
                     if common >= need:
-                        yield label, common / len(words)
+                        yield t, common
+
+
+def _most_in_a_run(text: list[bytes], words: frozenset[bytes], span: int) -> int:
+    """The most different ``words`` that ``span`` words of ``text`` in a row hold."""
+    inside, held, most = deque(), Counter(), 0
+    for at, w in enumerate(text):
+        if w in words:
+            inside.append((at, w))
+            held[w] += 1
+            while inside[0][0] <= at - span:
+                _, old = inside.popleft()
+                held[old] -= 1
+                if not held[old]:
+                    del held[old]
+            most = max(most, len(held))
+    return most
 
 
 def _places(joined: bytes, phrase: bytes) -> list[int]:
@@ -102,6 +133,8 @@ def _scan(batches: Iterator[pa.RecordBatch], phrases: Mapping[str, str], templat
             base = {label for p, label in framed if places[p]}
             found = Counter()
             if not templates.prefixes.isdisjoint(words):
+                for label, share in templates.find_runs(words):
+                    found[label] = max(found[label], share)
                 for line in raw.translate(LINES).split(b"\n"):
                     block = set(line.split())
                     if not templates.prefixes.isdisjoint(block):
@@ -133,7 +166,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
     Returns doc_id, n_words, n_base (places where a phrase stands), first_word
     and last_word (its smallest and largest start, in words from 0, else null),
     base_labels (of phrases), labels (of phrases and of templates of which a
-    line holds at least ``least``), and score: 1 for a phrase, else the largest
+    line or a run of words holds at least ``least``), and score: 1 for a phrase, else the largest
     share of a template found.  Words are letters and digits, lower-cased in
     A-Z.  Null and empty texts have no words and no labels.
     """

@@ -217,6 +217,18 @@ def test_license_search_equals_comparing_every_line_with_every_template(docs, em
     assert found[3]["n_words"] == 0 and found[0]["labels"] == "" and licenses.scan_licenses(empty).count() == 0
 
 
+def test_license_notices_are_found_across_line_breaks(spark):
+    notices = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are\n# met:",
+        "mpl": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file */",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+               "in the Software without restriction, including without limitation the rights",
+        "": "Redistribution in source\n" + "and so on it went\n" * 20 + "binary forms with or without modification are permitted\n" + "and so on it went\n" * 20
+            + "provided that the following conditions are met"}
+    df = spark.createDataFrame([(i, "int main;\n" + t + "\nreturn 0;") for i, t in enumerate(notices.values())], "doc_id long, text string")
+    assert [r["labels"] for r in licenses.scan_licenses(df).orderBy("doc_id").collect()] == [*notices]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     x = RNG.normal(size=(600, 8)).round(2)
     x[50:90] = x[50]
