@@ -89,13 +89,15 @@ def search(root: Page, scores_of: Callable[[np.ndarray], np.ndarray], ids: np.nd
                     pushed += 1
                     heapq.heappush(queue, (bound, pushed, page.pages[i], away))
             continue
-        at = page.at[np.abs(far - page.parent) <= limit]
+        at = page.at[(np.abs(far - page.parent) <= limit) & (ids[page.at] != own)]
         scores = scores_of(at)
         if len(best) == k:
             at, scores = at[scores >= best[-1][0]], scores[scores >= best[-1][0]]
         if len(at):
-            order = np.lexsort((ids[at], -scores))[:k + 1]
-            best = sorted({*best, *((int(s), -int(i)) for s, i in zip(scores[order], ids[at][order]) if i != own)}, reverse=True)[:k]
+            order = np.lexsort((ids[at], -scores))
+            s, i = scores[order], ids[at][order]
+            new = np.flatnonzero(np.append(True, (s[1:] != s[:-1]) | (i[1:] != i[:-1])))[:k]
+            best = sorted({*best, *zip(s[new].astype(np.int64).tolist(), (-i[new]).tolist())}, reverse=True)[:k]
             if len(best) == k:
                 squared = float(query @ query) + root.squared - 2 * best[-1][0]
                 limit = np.sqrt(max(0.0, squared)) * (1 + SLACK) + SLACK

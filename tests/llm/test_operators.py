@@ -245,6 +245,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert mtree.nearest(df.limit(0), df).count() == 0 == mtree.nearest(df, df.limit(0)).count()
 
 
+def test_vectors_stored_repeatedly_hide_no_others(spark):
+    data = [(i, [float(20 - i), 1.0]) for i in range(12)]
+    df = spark.createDataFrame(data + data[:1] * 9 + data[1:2] * 30 + data[3:4], "vec_id long, embedding array<double>")
+    got = mtree.nearest(df, df.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in got] == [(k, k) for k in range(1, 6)]
+
+
 def test_quality_model_learns_shapes_and_pairs(spark, docs, empty):
     x = RNG.random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
