@@ -30,7 +30,7 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies of each document."""
-    return find_near_copies(read_table(spark, base, "documents")).drop("print", "text_key")
+    return find_near_copies(read_table(spark, base, "documents")).drop("root", "print", "text_key")
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:

@@ -178,10 +178,11 @@ def near_links(prints: DataFrame, limit: int = 4) -> DataFrame:
 
 
 def find_near_copies(docs: DataFrame, words_each: int = 4, limit: int = 4) -> DataFrame:
-    """doc_id, fingerprint (hex), component_id, and print, text_key per document.
+    """doc_id, fingerprint (hex), component_id, and root, print, text_key per document.
 
     ``docs`` needs doc_id and text.  component_id is the smallest doc_id that
-    links reach, the document's own included.  Texts are lower-cased in A-Z;
+    links reach, the document's own included; root tells components apart that
+    have no doc_id or share their smallest one.  Texts are lower-cased in A-Z;
     one with fewer words than a shingle is hashed whole; null, empty and blank
     texts have fingerprint 0 and link like any other.  An empty table gives an
     empty result.
@@ -193,9 +194,9 @@ def find_near_copies(docs: DataFrame, words_each: int = 4, limit: int = 4) -> Da
               .join(roots, F.col("print") == F.col("node"), "left")
               .select("print", "low", F.coalesce("root", "print").alias("root")))
     named = lowest.join(lowest.groupBy("root").agg(F.min("low").alias("component_id")), "root")
-    return (prints.join(named.select("print", "component_id"), "print")
+    return (prints.join(named.select("print", "component_id", "root"), "print")
             .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id",
-                    "print", "text_key"))
+                    "root", "print", "text_key"))
 
 
 def without_near_copies(docs: DataFrame, **options) -> DataFrame:
@@ -205,8 +206,8 @@ def without_near_copies(docs: DataFrame, **options) -> DataFrame:
     a component without any doc_id keeps one row as well.
     """
     found = find_near_copies(docs, **options)
-    kept = (found.groupBy("component_id", "doc_id", "text_key").agg(F.count("*").alias("rows"))
-            .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("doc_id").agg(F.min_by(F.struct("text_key", "rows"), "text_key").alias("kept"))
-            .select("doc_id", "kept.*"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "rows")
+    kept = (found.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+            .groupBy("root").agg(F.min(first).alias("kept"))
+            .select("kept.doc_id", "kept.text_key", "kept.rows"))
     return keep_rows(docs, stored(kept))

@@ -115,6 +115,13 @@ def test_simhash_links_all_pairs_within_the_limit(spark, docs, empty):
     assert simhash.without_near_copies(empty).count() == 0
 
 
+def test_each_group_of_near_copies_keeps_one_row(spark):
+    texts = [(None, "rain on grey stone"), (None, "old tin by the sea"), (7, "wind over the hills"), (7, "a quiet road home"),
+             (8, "A quiet road home"), (9, "Wind over the hills"), (None, "wind over the HILLS")]
+    left = simhash.without_near_copies(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
+    assert {tuple(r) for r in left.collect()} == {*texts[:4]} and left.count() == 4
+
+
 def test_packing_gives_back_every_token_once(docs, rows, empty):
     tokenizer = Tokenizer.from_file(tokens.vocabulary_path())
     pieces = packing.pack_documents(docs, window=64, shard_size=5).toPandas()
