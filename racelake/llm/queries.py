@@ -62,6 +62,6 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
-    """The log10 chance of each document under a model learned from six sevenths of them."""
+    """The log10 chance of each document under a model of up to three words in a row, learned from six sevenths of them."""
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
-    return score_texts(read_table(spark, base, "documents"), F.coalesce(part == 2, F.lit(False)))
+    return score_texts(read_table(spark, base, "documents"), F.coalesce(part == 2, F.lit(False)), order=3)
