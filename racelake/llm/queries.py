@@ -12,6 +12,7 @@ from racelake.llm.mixing import mix_amounts, weights_by_position
 from racelake.llm.mtree import nearest
 from racelake.llm.packing import pack_documents
 from racelake.llm.passages import remove_repeated_passages
+from racelake.llm.pieces import decode_pieces, encode_pieces
 from racelake.llm.quality import score_documents
 from racelake.llm.simhash import find_near_copies
 from racelake.sources.landed import read_table
@@ -61,6 +62,14 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, base, "documents")).drop("kept_text")
 
 
+def piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """The SentencePiece tokens of each document and the text they decode to, as digests."""
+    encoded = encode_pieces(read_table(spark, base, "documents"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2(decode_pieces("ids"), 256).alias("decoded_sha256"))
+
+
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """The log10 chance of each document under a model of up to three words in a row, learned from six sevenths of them."""
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
