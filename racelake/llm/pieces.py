@@ -12,9 +12,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece as spm
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,9 @@ VOCABULARY = "piece_bpe_32k.model"
 MARK = "▁"
 # Appended to a model, these bytes switch off all that it does to a text before cutting it.
 UNCHANGED = bytes([0x1A, 8, 0x12, 0, 0x18, 0, 0x20, 0, 0x28, 0])
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 18
+CHARS_AT_ONCE = 1 << 20
+WORDS_IN_LINE = 500
 
 
 def model_path(path: str | None = None) -> str:
@@ -91,12 +95,12 @@ class Normaliser:
         if self.collapse:
             kept = ~space | ~np.concatenate(([True], space[:-1]))
             new, space, starts, ends = re.sub(" +", " ", new).lstrip(" "), space[kept], starts[kept], ends[kept]
-        width = np.where(space, len(MARK.encode()), 1)
+        width = np.where(space, np.int32(len(MARK.encode())), np.int32(1))
         new = new.replace(" ", MARK)
         if self.prefix and new:
             new = MARK + new
-            width, starts, ends = (np.concatenate((x[:1], y)) for x, y in ((np.array([3]), width), (starts, starts), (starts, ends)))
-        return new, np.cumsum(width), starts, ends
+            width, starts, ends = (np.concatenate((x[:1], y)) for x, y in ((np.array([3], np.int32), width), (starts, starts), (starts, ends)))
+        return new, np.cumsum(width, dtype=np.int32), starts, ends
 
 
 class PieceEncoder:
@@ -111,18 +115,50 @@ class PieceEncoder:
         self.end, self.unknown = self.library.eos_id(), self.library.unk_id()
         pieces = [self.library.id_to_piece(i) for i in range(self.library.vocab_size())]
         self.size = np.array([1 if self.library.is_byte(i) else len(p.encode()) for i, p in enumerate(pieces)])
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids, and where the source of each starts and ends, in bytes.  The last one marks the end of the text."""
-        new, unit_ends, starts, ends = self.normalise(text)
-        ids = np.array(self.library.encode(new), "<i4")
-        size = self.size[ids]
-        if (ids == self.unknown).any():
-            size = np.array([len(p.encode()) for p in self.library.encode(new, out_type=str)])
-        to = np.cumsum(size)
-        length = len(text.encode())
-        first, last = (np.searchsorted(unit_ends, x, side="right") for x in (to - size, to - 1))
-        return tuple(np.append(x, y).astype("<i4") for x, y in ((ids, self.end), (starts[first], length), (ends[last], length)))
+        self.words = any(map(self.library.is_byte, range(len(pieces)))) and not any(MARK in p.lstrip(MARK) for p in pieces)
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, each with a mark before it, and where each word's ids end; no ids for an empty word."""
+        there = [w for w in words if w]
+        lines = [MARK + MARK.join(there[i:i + WORDS_IN_LINE]) for i in range(0, len(there), WORDS_IN_LINE)]
+        ids = np.array([i for line in self.library.encode(lines, num_threads=1) for i in line], np.int64)
+        reach = np.cumsum([len((MARK + w).encode()) if w else 0 for w in words])
+        return ids, np.searchsorted(np.cumsum(self.size[ids]), reach, side="right")
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of changed texts.
+
+        No piece reaches over the start of a word, so each different word is
+        cut once.  Texts with other marks than single ones before words are cut whole.
+        """
+        texts = pa.array(texts, pa.string())
+        plain = pc.invert(pc.match_substring_regex(texts, f"^$|^[^{MARK}]|{MARK}{MARK}|{MARK}$"))
+        lists = pc.split_pattern(texts.filter(plain), MARK)
+        words = lists.flatten().dictionary_encode()
+        ids, ends = self._words(words.dictionary.to_pylist())
+        code = words.indices.to_numpy()
+        n = np.diff(ends, prepend=0)[code]
+        through = np.concatenate(([0], np.cumsum(n)))
+        every = ids[np.arange(through[-1]) + np.repeat(ends[code] - through[1:], n)]
+        spans = pairwise(through[lists.offsets.to_numpy()].tolist())
+        for text, cut in zip(texts, plain.to_pylist()):
+            yield every[slice(*next(spans))] if cut else np.array(self.library.encode(text.as_py()), np.int64)
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The ids of each text, and where the source of each starts and ends, in bytes.  The last id marks the end."""
+        size = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
+        for a, z in pairwise([*np.flatnonzero(np.diff(size, prepend=-1)).tolist(), len(texts)]):
+            changed = [self.normalise(t) for t in texts[a:z]]
+            new = [c[0] for c in changed]
+            cut = self._ids(new) if self.words else (np.array(self.library.encode(t), np.int64) for t in new)
+            for text, ids, (seen, unit_ends, starts, ends) in zip(texts[a:z], cut, changed):
+                width = self.size[ids]
+                if (ids == self.unknown).any():
+                    width = np.array([len(p.encode()) for p in self.library.encode(seen, out_type=str)])
+                to, length = np.cumsum(width), len(text.encode())
+                first, last = (np.searchsorted(unit_ends, x, side="right") for x in (to - width, to - 1))
+                yield tuple(np.append(x, y).astype(np.int32)
+                            for x, y in ((ids, self.end), (starts[first], length), (ends[last], length)))
 
 
 @cache
@@ -144,8 +180,8 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     encoder = piece_encoder(path)
     for b in batches:
         rows, tokens = [], 0
-        for doc_id, text in zip(b["doc_id"], b["text"]):
-            rows.append((doc_id.as_py(), *encoder.encode(text.as_py() or "")))
+        for doc_id, encoded in zip(b["doc_id"].to_pylist(), encoder.encode([t or "" for t in b["text"].to_pylist()])):
+            rows.append((doc_id, *encoded))
             tokens += len(rows[-1][1])
             if tokens >= TOKENS_AT_ONCE:
                 yield _batch(rows)
