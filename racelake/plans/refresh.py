@@ -71,9 +71,10 @@ class Layout:
 
 
 def write_raw(spark: SparkSession, layout: Layout, table: str, rows: DataFrame) -> None:
+    """Replace a whole raw table."""
     by = layout.partitions("raw", table)
     if by:
-        tb.overwrite_partitions(rows, layout.path("raw", table), by)
+        tb.replace_partitioned(rows, layout.path("raw", table), by)
     else:
         tb.overwrite_table(rows, layout.path("raw", table))
     layout.register(spark, "raw", table)
@@ -92,21 +93,31 @@ def write_processed(spark: SparkSession, layout: Layout, table: str, rows: DataF
         tb.create_if_absent(spark, name, schema, path)
         tb.insert_overwrite(rows, name)
         return
-    if table == "race_results":
-        tb.overwrite_partitions(rows, path, layout.partitions("processed", table))
-    elif table == "pitstops":
-        tb.replace_partitioned(rows, path, layout.partitions("processed", table))
+    if by := layout.partitions("processed", table):
+        tb.replace_partitioned(rows, path, by)
     else:
         tb.overwrite_table(rows, path)
     layout.register(spark, "processed", table)
 
 
+def write_presentation(spark: SparkSession, layout: Layout, table: str, rows: DataFrame) -> None:
+    if table == "race_results_accidents":
+        rows = clustered_rewrite(rows, ACCIDENT_CLUSTER_COLUMNS)
+    tb.create_table_as(spark, rows, f"presentation.{table}", layout.path("presentation", table),
+                       PRESENTATION[table], replace=True)
+
+
 def full_refresh(spark: SparkSession, base: str, root: str, source: str = "",
                  as_of=None) -> DataFrame:
-    """Run every job in dependency order; return (layer, table_name, row_count)."""
+    """Load the responses landed under ``base``; return (layer, table_name, row_count)."""
+    return load_tables(spark, {t: read_responses(spark, base, e) for t, e in ENTITY_OF.items()}, root, source, as_of)
+
+
+def load_tables(spark: SparkSession, responses: dict[str, DataFrame], root: str, source: str = "",
+                as_of=None) -> DataFrame:
+    """Run every job in dependency order over ``responses``, one table of them per raw table."""
     layout = Layout(root)
     tb.create_layers(spark, layout.root)
-    responses = {t: read_responses(spark, base, e) for t, e in ENTITY_OF.items()}
 
     for table, job in INGEST.items():
         write_raw(spark, layout, table, job(responses[table], source, as_of))
@@ -130,15 +141,13 @@ def full_refresh(spark: SparkSession, base: str, root: str, source: str = "",
     drivers = layout.read(spark, "processed", "drivers")
     accidents = presentation.accident_facts(results, layout.read(spark, "processed", "races"),
                                             layout.read(spark, "processed", "circuits"), drivers)
-    tb.create_table_as(spark, clustered_rewrite(accidents, ACCIDENT_CLUSTER_COLUMNS),
-                       "presentation.race_results_accidents",
-                       layout.path("presentation", "race_results_accidents"),
-                       PRESENTATION["race_results_accidents"], replace=True)
-    tb.create_table_as(spark, presentation.driver_standings(results, drivers),
-                       "presentation.driver_standings",
-                       layout.path("presentation", "driver_standings"),
-                       PRESENTATION["driver_standings"], replace=True)
+    write_presentation(spark, layout, "race_results_accidents", accidents)
+    write_presentation(spark, layout, "driver_standings", presentation.driver_standings(results, drivers))
+    return count_tables(spark, layout)
+
 
+def count_tables(spark: SparkSession, layout: Layout) -> DataFrame:
+    """layer, table_name and row_count of the sixteen tables."""
     written = ([("raw", t) for t in INGEST] + [("processed", t) for t in PROCESS]
                + [("presentation", "race_results_accidents"),
                   ("presentation", "driver_standings")])
@@ -193,7 +202,9 @@ def reload_race(spark: SparkSession, responses: DataFrame, root: str, race_year:
     """
     layout = Layout(root)
     one = responses.filter((F.col("race_year") == race_year) & (F.col("round") == round_))
-    write_raw(spark, layout, "race_results", ingest.ingest_results(one, source, as_of))
+    tb.overwrite_partitions(ingest.ingest_results(one, source, as_of), layout.path("raw", "race_results"),
+                            layout.partitions("raw", "race_results"))
+    layout.register(spark, "raw", "race_results")
     latest = ingest.latest_result_races(one).select(
         F.coalesce(F.size("race.Results") > 0, F.lit(False)).alias("listed")).first()
     if latest is not None and not latest["listed"]:

@@ -7,6 +7,8 @@ partition-overwrite mode per write, never a session-wide setting:
 
 * :func:`overwrite_partitions` replaces only the partitions present in the
   input (the reload unit: a season of races, a race of results);
+* :func:`overwrite_covered` also empties partitions that the input covers but
+  has no rows for, such as a race whose results were withdrawn;
 * :func:`replace_partitioned` replaces the whole table;
 * :func:`overwrite_table` replaces an unpartitioned table.
 
@@ -16,7 +18,10 @@ is written by one task as one file instead of one file per task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -78,12 +83,27 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         return spark.createDataFrame([], schema)
 
 
+def partition_folder(path: str, partition: Mapping[str, object]) -> str:
+    """Where a table keeps the rows of one partition."""
+    def text(value: object) -> str:
+        if value is None or value == "":
+            return "__HIVE_DEFAULT_PARTITION__"
+        return re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
+
+    return "/".join([path, *(f"{k}={text(v)}" for k, v in partition.items())])
+
+
 def clear_partition(spark: SparkSession, path: str, schema: T.StructType,
                     partition: Mapping[str, object]) -> None:
     """Replace the rows of one partition by none, which a dynamic overwrite cannot do."""
     inside = T.StructType([f for f in schema.fields if f.name not in partition])
-    folder = "/".join([path, *(f"{k}={v}" for k, v in partition.items())])
-    overwrite_table(spark.createDataFrame([], inside), folder)
+    overwrite_table(spark.createDataFrame([], inside), partition_folder(path, partition))
+
+
+def matching(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``columns`` are in ``keys`` (not in it with ``left_anti``); NULL equals NULL."""
+    side = keys.select(*(F.col(c).alias(f"_key_{c}") for c in columns))
+    return df.join(side, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in columns)), how)
 
 
 def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -114,6 +134,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def overwrite_covered(df: DataFrame, covered: DataFrame, path: str, schema: T.StructType,
+                      partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``covered`` names by those of ``df``.
+
+    A covered partition without rows in ``df`` loses its stored rows.  Such
+    partitions are few, so they are emptied one by one.
+    """
+    keys = covered.select(*partition_by).distinct()
+    stored = read_if_present(df.sparkSession, path, schema).select(*partition_by)
+    emptied = matching(matching(stored, keys, partition_by).distinct(), df, partition_by, "left_anti").collect()
+    overwrite_partitions(df, path, partition_by)
+    for row in emptied:
+        clear_partition(df.sparkSession, path, schema, row.asDict())
+
+
 def replace_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace a whole partitioned table: partitions absent from ``df`` vanish."""
     (_by_partition(df, partition_by).write.mode("overwrite")

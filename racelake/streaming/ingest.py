@@ -122,7 +122,7 @@ class ResultsIngest:
         raw_rows = ingest.result_records(races)
         raw_rows = ingest.conform_raw(stamp_lineage(raw_rows, self.source, self.as_of),
                                    "race_results")
-        tb.overwrite_partitions(raw_rows, self.raw_path, RACE)
+        tb.overwrite_covered(raw_rows, races, self.raw_path, RAW["race_results"], RACE)
         self._update_accidents(spark, raw_rows, races)
 
     def _update_accidents(self, spark: SparkSession, raw_rows: DataFrame,
@@ -235,7 +235,7 @@ class PitstopsIngest:
                 .select(*RACE, F.inline(F.get("records", 0).getField("PitStops")))
                 .select("driverId", "lap", "stop", "time", "duration", *RACE))
         rows = ingest.conform_raw(stamp_lineage(rows, self.source, self.as_of), "pitstops")
-        tb.overwrite_partitions(rows, self.raw_path, RACE)
+        tb.overwrite_covered(rows, touched, self.raw_path, RAW["pitstops"], RACE)
 
     def raw_pitstops(self, spark: SparkSession) -> DataFrame:
         """Stored rows of races whose pages are, as last seen, all present and not empty."""

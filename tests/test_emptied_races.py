@@ -8,7 +8,7 @@ import json
 import pytest
 
 from racelake.plans import audits, ingest, refresh
-from racelake.schemas import response_schema
+from racelake.schemas import RAW, response_schema
 from racelake.streaming.ingest import PitstopsIngest, ResultsIngest
 
 
@@ -36,6 +36,7 @@ def test_stream_empties_results(spark, scratch):
     assert handler.raw_results(spark).count() == 1
     handler(landed(spark, "results", response(2, [])), 1)
     assert handler.raw_results(spark).count() == 0
+    assert spark.read.schema(RAW["race_results"]).parquet(handler.raw_path).count() == 0
     handler(landed(spark, "results", response(3, None, status=500, body="busy")), 2)
     handler(landed(spark, "results", response(4, RESULT)), 3)
     assert handler.raw_results(spark).count() == 1
@@ -47,6 +48,14 @@ def test_stream_empties_pitstops(spark, scratch):
     assert handler.raw_pitstops(spark).count() == 1
     handler(landed(spark, "pitstops", response(2, [], "PitStops")), 1)
     assert handler.raw_pitstops(spark).count() == 0
+    assert spark.read.schema(RAW["pitstops"]).parquet(handler.raw_path).count() == 0
+
+
+def test_a_second_full_load_drops_emptied_races(spark, scratch):
+    layout = refresh.Layout(scratch)
+    refresh.build_results(spark, landed(spark, "results", response(1, RESULT)), scratch)
+    refresh.build_results(spark, landed(spark, "results", response(1, RESULT), response(2, [])), scratch)
+    assert [layout.read(spark, layer, "race_results").count() for layer in ("raw", "processed")] == [0, 0]
 
 
 @pytest.mark.parametrize("newest, left", [(response(2, []), 0), (response(2, None, status=500, body="busy"), 1)])
