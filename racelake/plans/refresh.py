@@ -22,10 +22,12 @@ from pyspark.sql import types as T
 from racelake.operators.layout import clustered_rewrite
 from racelake.operators.responses import latest_pages, parse_responses
 from racelake.plans import audits, ingest, presentation, process, report
+from racelake.plans import races as races_plan
 from racelake.schemas import PARTITIONS, PRESENTATION, PROCESSED, RAW, RESPONSE_TABLES, response_schema
 from racelake.session import checkpoint_root
 from racelake.sources import tables as tb
-from racelake.sources.fetch import LIST_PATHS, PITSTOPS_PATH, RACES_PATH, RESULTS_PATH, fetch_pages, land_responses
+from racelake.sources.fetch import (LIST_PATHS, PITSTOPS_PATH, RESULTS_PATH, fetch_one_page, fetch_pages, fetch_urls,
+                                    land_responses)
 from racelake.sources.landed import read_responses, table_path
 
 LOG = logging.getLogger("racelake.refresh")
@@ -157,36 +159,82 @@ def count_tables(spark: SparkSession, layout: Layout) -> DataFrame:
 
 # -- load from the source ---------------------------------------------------------------
 
-def load_from_source(spark: SparkSession, api_base: str, landing: str, root: str,
-                     fetch: Callable[[str], tuple] | None = None) -> DataFrame:
+def received_seasons(pages: DataFrame) -> DataFrame:
+    return ingest.ingest_seasons(pages).select("season").dropna().distinct()
+
+
+def received_races(pages: DataFrame) -> DataFrame:
+    return ingest.race_elements(pages).select(F.col("season").alias("race_year"), "round").dropna().distinct()
+
+
+def _land(spark: SparkSession, layout: Layout, landing: str, entity: str, pages: DataFrame) -> DataFrame:
+    """Land the pages of a collection and write its raw table anew from all that has been landed for it."""
+    target = table_path(landing, RESPONSE_TABLES[entity])
+    last = tb.read_if_present(spark, target, response_schema(entity)).agg(F.max("response_id")).first()[0]
+    landed = land_responses(pages, target, entity, 0 if last is None else last + 1)
+    table = next(t for t, e in ENTITY_OF.items() if e == entity)
+    if not latest_pages(landed, entity).isEmpty():
+        write_raw(spark, layout, table, INGEST[table](tb.read_path(spark, target, response_schema(entity))))
+    return landed
+
+
+def requests_made(landed: dict[str, DataFrame]) -> DataFrame:
+    """One row per request: table_name, url, status and records (elements of the page's record list)."""
+    inner = {"results": "Results", "pitstops": "PitStops"}
+    parts = []
+    for entity, pages in landed.items():
+        records = F.get("records", 0).getField(inner[entity]) if entity in inner else F.col("records")
+        parts.append(parse_responses(pages, entity).select(
+            F.lit(RESPONSE_TABLES[entity]).alias("table_name"), "url", "status",
+            F.coalesce(F.greatest(F.size(records), F.lit(0)), F.lit(0)).cast("long").alias("records")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_from_source(spark: SparkSession, ask: Callable[[str, DataFrame], DataFrame], landing: str, root: str) -> DataFrame:
     """Request all seven collections, land the answers and write the raw tables.
 
-    Lists come first, then the races of the seasons received, then results and
-    pit stops of the races received.  Failed requests are landed too, but leave
-    stored rows as they are.  Returns one row per request: table_name, url, status.
+    ``ask(entity, keys)`` returns the source's pages with their request keys,
+    such as :func:`racelake.sources.fetch.live_source`.  Lists come first, then
+    the races of the seasons received, then results and pit stops of the races
+    received.  Failed requests are landed too, but leave stored rows as they
+    are.  Returns one row per request, see :func:`requests_made`.
     """
-    layout, base = Layout(root), api_base.rstrip("/").replace("%", "%%")
+    layout = Layout(root)
     tb.create_layers(spark, layout.root)
     landed: dict[str, DataFrame] = {}
-
-    def load(entity: str, keys: DataFrame, path: str, by: list[str]) -> None:
-        target = table_path(landing, RESPONSE_TABLES[entity])
-        last = tb.read_if_present(spark, target, response_schema(entity)).agg(F.max("response_id")).first()[0]
-        landed[entity] = land_responses(fetch_pages(keys, base + path, by, fetch), target, entity,
-                                        0 if last is None else last + 1)
-        table = next(t for t, e in ENTITY_OF.items() if e == entity)
-        if not latest_pages(landed[entity], entity).isEmpty():
-            write_raw(spark, layout, table, INGEST[table](tb.read_path(spark, target, response_schema(entity))))
-
-    one = spark.range(1).select(F.lit("").alias("list"))
-    for entity, path in LIST_PATHS.items():
-        load(entity, one, path.replace("%", "%%") + "%s", ["list"])
-    load("races", ingest.ingest_seasons(landed["seasons"]).select("season").dropna(), RACES_PATH, ["season"])
-    races = ingest.race_elements(landed["races"]).select(F.col("season").alias("race_year"), "round").dropna()
-    load("results", races, RESULTS_PATH, ["race_year", "round"])
-    load("pitstops", races.filter(F.col("race_year") >= ingest.PITSTOP_FIRST_SEASON), PITSTOPS_PATH, ["race_year", "round"])
-    parts = [df.select(F.lit(RESPONSE_TABLES[e]).alias("table_name"), "url", "status") for e, df in landed.items()]
-    return reduce(DataFrame.unionByName, parts)
+    for entity in LIST_PATHS:
+        landed[entity] = _land(spark, layout, landing, entity, ask(entity, spark.range(1)))
+    landed["races"] = _land(spark, layout, landing, "races", ask("races", received_seasons(landed["seasons"])))
+    races = received_races(landed["races"])
+    landed["results"] = _land(spark, layout, landing, "results", ask("results", races))
+    recent = races.filter(F.col("race_year") >= ingest.PITSTOP_FIRST_SEASON)
+    landed["pitstops"] = _land(spark, layout, landing, "pitstops", ask("pitstops", recent))
+    return requests_made(landed)
+
+
+def resume_load(spark: SparkSession, api_base: str, landing: str, root: str,
+                fetch: Callable[[str], tuple] | None = None) -> DataFrame:
+    """Request only what a stopped load still needs of the races landed so far.
+
+    Results are requested by race, pit stops by page: when a race's first page
+    arrives it may announce more, so the plan is made again until it lists no
+    page that this run hasn't asked for.  Returns one row per request.
+    """
+    layout, base = Layout(root), api_base.rstrip("/")
+    kept = {e: tb.read_if_present(spark, table_path(landing, RESPONSE_TABLES[e]), response_schema(e)) for e in ("races", "results", "pitstops")}
+    missing = audits.missing_fetches(kept["races"], kept["results"], kept["pitstops"]).filter("kind = 'results'")
+    made = {"results": _land(spark, layout, landing, "results", fetch_pages(
+        missing, base.replace("%", "%%") + RESULTS_PATH, ["race_year", "round"], fetch))}
+    raw_races, asked = ingest.ingest_races(kept["races"]), None
+    while True:
+        pages = tb.read_if_present(spark, table_path(landing, RESPONSE_TABLES["pitstops"]), response_schema("pitstops"))
+        url = F.format_string(base.replace("%", "%%") + PITSTOPS_PATH + "&offset=%d", "race_year", "round", "page_offset")
+        plan = races_plan.pitstop_pages_fetch_plan(raw_races, pages).select("race_year", "round", url.alias("url"))
+        plan = (plan if asked is None else plan.join(asked.select("url"), "url", "left_anti")).checkpoint()
+        if plan.isEmpty():
+            return requests_made(made if asked is None else made | {"pitstops": asked})
+        landed = _land(spark, layout, landing, "pitstops", fetch_urls(plan, fetch, pages=fetch_one_page))
+        asked = landed if asked is None else asked.unionByName(landed)
 
 
 # -- one-race reload -------------------------------------------------------------------

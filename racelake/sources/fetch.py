@@ -89,6 +89,11 @@ def fetch_all_pages(url: str, fetch: Callable[[str], tuple]) -> Iterator[tuple]:
         yield page, status, body, dt.datetime.now(dt.timezone.utc)
 
 
+def fetch_one_page(url: str, fetch: Callable[[str], tuple]) -> Iterator[tuple]:
+    """Fetch exactly ``url``."""
+    yield url, *fetch(url), dt.datetime.now(dt.timezone.utc)
+
+
 def fetch_pages(keys: DataFrame, url_template: str, key_columns: Sequence[str],
                 fetch: Callable[[str], tuple] | None = None,
                 parallelism: int | None = None) -> DataFrame:
@@ -98,24 +103,30 @@ def fetch_pages(keys: DataFrame, url_template: str, key_columns: Sequence[str],
     ``key_columns`` in order.  At most ``parallelism`` requests run at once
     (one per task); by default one per core of the cluster.
     """
-    spark = keys.sparkSession
-    fetch = fetch or http_get
-    want = parallelism or spark.sparkContext.defaultParallelism
     requests = (keys.select(*key_columns).distinct()
-                .withColumn("url", F.format_string(url_template, *key_columns))
-                .repartition(want, *key_columns))
-    key_schema = ", ".join(f"{k} string" for k in key_columns)
+                .withColumn("url", F.format_string(url_template, *key_columns)))
+    return fetch_urls(requests, fetch, parallelism)
+
+
+def fetch_urls(requests: DataFrame, fetch: Callable[[str], tuple] | None = None, parallelism: int | None = None,
+               pages: Callable[[str, Callable], Iterator[tuple]] = fetch_all_pages) -> DataFrame:
+    """Fetch each ``url`` and carry the other columns of its row, which are request keys."""
+    fetch = fetch or http_get
+    key_columns = [c for c in requests.columns if c != "url"]
+    want = parallelism or requests.sparkSession.sparkContext.defaultParallelism
+    key_schema = "".join(f"{k} string, " for k in key_columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for rec in pdf.to_dict("records"):
-                for page in fetch_all_pages(rec["url"], fetch):
+                for page in pages(rec["url"], fetch):
                     frame = pd.DataFrame([(*(rec[k] for k in key_columns), *page)],
                                          columns=[*key_columns, "url", "status", "body", "fetched_at"])
                     frame["status"] = frame["status"].astype("Int32")
                     yield frame
 
-    return requests.mapInPandas(run, f"{key_schema}, {FETCH_SCHEMA}")
+    return (requests.select(*key_columns, "url").repartition(want, "url")
+            .mapInPandas(run, f"{key_schema}{FETCH_SCHEMA}"))
 
 
 def land_responses(fetched: DataFrame, path: str, entity: str, first_id: int = 0) -> DataFrame:
@@ -142,6 +153,19 @@ RACES_PATH = "/%s/races.json?limit=30"
 # Request paths of the keyed collections, filled with (race_year, round).
 RESULTS_PATH = "/%s/%s/results.json?limit=1000"
 PITSTOPS_PATH = "/%s/%s/pitstops.json?limit=100"
+KEYED_PATHS = {"races": RACES_PATH, "results": RESULTS_PATH, "pitstops": PITSTOPS_PATH}
+
+
+def live_source(api_base: str, fetch: Callable[[str], tuple] | None = None) -> Callable[[str, DataFrame], DataFrame]:
+    """Asks an API for a collection: every page of a list, or of the requests that ``keys`` names."""
+    base = api_base.rstrip("/").replace("%", "%%")
+
+    def ask(entity: str, keys: DataFrame) -> DataFrame:
+        if entity in LIST_PATHS:
+            return fetch_urls(keys.select(F.lit(base.replace("%%", "%") + LIST_PATHS[entity]).alias("url")), fetch)
+        return fetch_pages(keys, base + KEYED_PATHS[entity], keys.columns, fetch)
+
+    return ask
 
 
 def resume_fetches(missing: DataFrame, api_base: str,
