@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 # Status texts that count as a crash ending a race.
 CRASH_STATUSES = ("Accident", "Collision", "Spun off")
 # "Finished", or classified some laps down: "+1 Lap", "+3 Laps".
-CLASSIFIED_PATTERN = r"^(Finished|\+[1-9][0-9]* Laps?)$"
+CLASSIFIED_PATTERN = r"^(Finished|\+[1-9][0-9]* Laps?)\z"
 # A calendar date written as yyyy-mm-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Pit-stop durations: seconds "23.456", or minutes "1:02.345".
-DURATION_PATTERN = r"^(?:([0-9]+):([0-9]{2})|([0-9]+))\.([0-9]{3})$"
+DURATION_PATTERN = r"^(?:([0-9]+):([0-9]{2})|([0-9]+))\.([0-9]{3})\z"
 # Lap times: "1:28.500".
-LAP_TIME_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
+LAP_TIME_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z"
+
+# Numbers as people write them; Spark's plain cast would also accept "10d", "0x1p3" and "NaN".
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:
@@ -32,11 +35,17 @@ def lenient_cast(c: str | Column, type_name: str) -> Column:
 
     Surrounding spaces are ignored.  Dates must be written yyyy-mm-dd and name
     a real day; Spark's plain cast would also accept "2019" or "2019-02".
+    Numbers consist of digits, with a sign, a point and an exponent if need be.
     """
     t = F.trim(col(c))
     if type_name == "date":
         return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
-    return t.try_cast(type_name)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(type_name))
+
+
+def exact_sum(c: str | Column) -> Column:
+    """The sum of decimal amounts, 0 for none: the same whatever the order in which rows are added."""
+    return F.coalesce(F.sum(col(c).try_cast("decimal(28,9)")), F.lit(0)).cast("double")
 
 
 def full_name(first: str | Column, last: str | Column) -> Column:

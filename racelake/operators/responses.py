@@ -45,7 +45,7 @@ def parse_responses(responses: DataFrame, name: str | Entity) -> DataFrame:
     e = entity(name)
     # Within brackets, text after the JSON value breaks the array instead of being ignored.
     parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(e.envelope),
-                         {"allowSingleQuotes": "false"})
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     keep = [c for c in responses.columns if c != "body"]
     return (responses
             .select(*keep, F.when(F.col("status") == 200, parsed).alias("_all"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from racelake.functions.columns import (CRASH_STATUSES, age_in_years, duration_ms,
+from racelake.functions.columns import (CRASH_STATUSES, age_in_years, duration_ms, exact_sum,
                                         is_retirement, lap_ms)
 from racelake.operators.ordered import neighbour_in_order
 from racelake.operators.ranking import add_dense_rank, top_ranks
@@ -27,7 +27,7 @@ ACCIDENT = "Accident"
 
 
 def _sum_points():
-    return F.coalesce(F.sum("points"), F.lit(0.0)).cast("double")
+    return exact_sum("points")
 
 
 # -- championships ----------------------------------------------------------------

@@ -209,7 +209,8 @@ def sql_date(x: str) -> str:
 
 
 def sql_double(x: str) -> str:
-    return f"TRY_CAST(trim({x}) AS DOUBLE)"
+    number = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"CASE WHEN regexp_full_match(trim({x}), '{number}') THEN TRY_CAST(trim({x}) AS DOUBLE) END"
 
 
 PROCESS_DRIVERS_BEFORE_DEDUPE_SQL = f"""

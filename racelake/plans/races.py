@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racelake.functions.columns import exact_sum
 from racelake.operators.ranking import add_dense_rank
 from racelake.operators.responses import page_offset
 from racelake.plans import ingest, process
@@ -39,10 +40,10 @@ def race_summary(results: DataFrame, races: DataFrame, pitstops: DataFrame) -> D
 
 def driver_points_by_circuit(results: DataFrame, races: DataFrame) -> DataFrame:
     """Official points of each driver at each circuit, ranked within the circuit."""
-    scored = results.filter(F.col("driverref").isNotNull()).groupBy(*RACE, "driverref").agg(F.sum("points").alias("points"))
+    scored = results.filter(F.col("driverref").isNotNull()).groupBy(*RACE, "driverref").agg(exact_sum("points").alias("points"))
     venues = races.filter(F.col("circuitId").isNotNull()).select(*RACE, "circuitId").distinct()
     totals = scored.join(venues, RACE).groupBy("circuitId", "driverref").agg(
-        F.count("*").alias("races"), F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
+        F.count("*").alias("races"), exact_sum("points").alias("points"))
     return add_dense_rank(totals, "points", ["circuitId"])
 
 

@@ -70,13 +70,14 @@ def test_reload_empties_a_race_only_if_it_is_listed_empty(spark, scratch, newest
 def test_only_json_counts(spark, ansi):
     good = response(1, RESULT)["body"]
     rows = [response(1, None, body=good), response(2, None, body=good + " trailing text"),
-            response(3, None, body=good.replace('"', "'")), response(4, None, body=good + good), response(5, None, body=good[:-5])]
+            response(3, None, body=good.replace('"', "'")), response(4, None, body=good + good), response(5, None, body=good[:-5]),
+            response(6, None, body=good.replace('"1"', "NaN", 1))]
     df = landed(spark, "results", *rows)
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
         rejected = {r["response_id"] for r in audits.rejected_responses({"results": df}).collect()}
-        assert rejected == {2, 3, 4, 5}
+        assert rejected == {2, 3, 4, 5, 6}
         assert ingest.ingest_results(df).count() == 1
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
