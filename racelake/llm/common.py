@@ -11,6 +11,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 BROADCAST_BYTES = 8 << 20
+BITMAP_BITS = 1 << 15
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -32,6 +33,22 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.col(text))
 
 
+def mark_possible(rows: DataFrame, named: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``possible``: false proves that a row's ``keys`` aren't in ``named``, so a join need not shuffle it.
+
+    A bitmap of at most ``BROADCAST_BYTES`` has a bit for each hash of the
+    keys.  The more keys are named, the more other rows seem possible too.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(8 * BROADCAST_BYTES))
+    part, bit = F.floor(place / BITMAP_BITS), place % BITMAP_BITS
+    bitmaps = (named.select(part.alias("bits_of"), bit.alias("bit")).groupBy("bits_of")
+               .agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    one = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return (rows.join(F.broadcast(bitmaps), part == F.col("bits_of"), "left")
+            .withColumn("possible", F.coalesce(one, F.lit(False))).drop("bits_of", "bits"))
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``kept`` (doc_id, text_key, rows) names, each once.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from racelake.llm.common import stored, text_key
+from racelake.llm.common import mark_possible, stored, text_key
 
 LEFT, RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SPAN = 32
@@ -154,18 +154,21 @@ def remove_repeated_passages(docs: DataFrame, words: int = 35) -> DataFrame:
     repeated = (places.groupBy("half").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"))
                 .filter("n > 1").select("half"))
     candidates = stored(places.join(repeated, "half").select("doc_id", "text_key", "at", "span"))
-    asked = (candidates.groupBy("span").agg(F.min(F.struct("doc_id", "text_key", "at")).alias("x"), F.count("*").alias("n"))
+    asked = stored(candidates.groupBy("span").agg(F.min(F.struct("doc_id", "text_key", "at")).alias("x"), F.count("*").alias("n"))
              .groupBy("x.doc_id", "x.text_key").agg(F.collect_list(F.struct("x.at", "span", "n")).alias("asked")))
+    known = ["doc_id", "text_key"]
     extended = stored(
-        texts.alias("t").join(asked.hint("shuffle_hash").alias("a"), _same("t", "a")).select("text", "asked")
+        mark_possible(texts, asked, known).filter("possible").alias("t").join(asked.hint("shuffle_hash").alias("a"), _same("t", "a")).select("text", "asked")
         .mapInArrow(lambda it: _extend(it, words), "span long, n long, windows array<long>"))
     windows = extended.select("span", "n", F.posexplode("windows").alias("i", "window"))
     again = windows.groupBy("window").agg(F.sum("n").alias("all")).filter("all > 1").select("window")
     masks = windows.join(again, "window").groupBy("span").agg(
         F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
-    marked = (candidates.join(masks, "span").groupBy("doc_id", "text_key")
-              .agg(F.collect_set(F.struct("at", "mask")).alias("marked")))
-    return (texts.alias("t").join(marked.hint("shuffle_hash").alias("m"), _same("t", "m"), "left")
-            .select("t.doc_id", "text", "marked")
-            .mapInArrow(lambda it: _cut(it, words),
-                        "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"))
+    marked = stored(candidates.join(masks, "span").groupBy("doc_id", "text_key")
+                    .agg(F.collect_set(F.struct("at", "mask")).alias("marked")))
+    seen = mark_possible(texts, marked, known)
+    whole = seen.filter("NOT possible").select("doc_id", "text", F.lit(None).cast(marked.schema["marked"].dataType).alias("marked"))
+    rest = (seen.filter("possible").alias("t").join(marked.hint("shuffle_hash").alias("m"), _same("t", "m"), "left")
+            .select("t.doc_id", "text", "marked"))
+    return whole.union(rest).mapInArrow(
+        lambda it: _cut(it, words), "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
