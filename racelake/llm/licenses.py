@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,21 +26,32 @@ from pyspark.sql import functions as F
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+class Template(NamedTuple):
+    """A notice; ``needs`` are words that tell its license from others, ``never`` words that mean another one."""
+
+    label: str
+    text: str
+    needs: str = ""
+    never: str = ""
+
+
 # Opening words of public licenses and the short notices by which texts refer to them.
 TEMPLATES = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"),
-    ("mit", "Released under the MIT License"),
-    ("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                    "associated documentation files, to deal in the Software without restriction", "deal"),
+    Template("mit", "Released under the MIT License", "mit license"),
+    Template("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License",
+             "apache"),
+    Template("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                    "Public License as published by the Free Software Foundation", "gnu"),
+    Template("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu"),
+    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                    "that the following conditions are met", "binary"),
+    Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
+    Template("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc", "sa nd"),
+    Template("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+             "commons sharealike", "noncommercial"),
 )
 
 _IN_WORDS = {*range(48, 58), *range(97, 123), *range(128, 256)}
@@ -54,28 +66,31 @@ def split_words(text: bytes) -> list[bytes]:
 class Templates:
     """Templates with their words in global order and an index of their prefixes."""
 
-    def __init__(self, templates: tuple[tuple[str, str], ...], counts: Mapping[bytes, int], least: float):
-        self.rank = {w: (counts.get(w, 0), w) for _, t in templates for w in split_words(t.encode())}
-        self.items, self.spans, self.index = [], [], defaultdict(list)
-        for label, text in templates:
+    def __init__(self, templates: tuple[Template, ...], counts: Mapping[bytes, int], least: float):
+        self.rank = {w: (counts.get(w, 0), w) for t in templates for w in split_words(t.text.encode())}
+        self.items, self.spans, self.index, self.needs, self.never = [], [], defaultdict(list), [], []
+        for label, text, needs, never in templates:
             words = sorted({*split_words(text.encode())}, key=self.rank.get)
             need = max(1, math.ceil(least * len(words) - 1e-9))
             for at, w in enumerate(words[:len(words) - need + 1]):
                 self.index[w].append((len(self.items), at))
             self.items.append((label, frozenset(words), need))
+            self.needs.append(frozenset(split_words(needs.encode())))
+            self.never.append(frozenset(split_words(never.encode())))
             self.spans.append(math.ceil(len(split_words(text.encode())) / least))
         self.prefixes = frozenset(self.index)
 
     def find(self, block: set[bytes]) -> Iterator[tuple[str, float]]:
         """Labels of the templates that the block contains, and how much of each."""
         for t, common in self._contained(block):
-            yield self.items[t][0], common / len(self.items[t][1])
+            if self.never[t].isdisjoint(block):
+                yield self.items[t][0], common / len(self.items[t][1])
 
     def find_runs(self, text: list[bytes]) -> Iterator[tuple[str, float]]:
         """The same for the best run of words of ``text``, wherever its lines end."""
         for t, _ in self._contained({*text}):
             label, words, need = self.items[t]
-            common = _most_in_a_run(text, words, self.spans[t])
+            common = _most_in_a_run(text, words, self.spans[t], self.needs[t], self.never[t])
             if common >= need:
                 yield label, common / len(words)
 
@@ -89,17 +104,18 @@ class Templates:
                     continue
                 tried.add(t)
                 _, words, need = self.items[t]
-                if len(own) >= need and min(len(words) - at, len(own) - place) >= need:
+                if self.needs[t] <= block and len(own) >= need and min(len(words) - at, len(own) - place) >= need:
                     common = len(words & block)
                     if common >= need:
                         yield t, common
 
 
-def _most_in_a_run(text: list[bytes], words: frozenset[bytes], span: int) -> int:
-    """The most different ``words`` that ``span`` words of ``text`` in a row hold."""
-    inside, held, most = deque(), Counter(), 0
+def _most_in_a_run(text: list[bytes], words: frozenset[bytes], span: int, needs: frozenset[bytes] = frozenset(),
+                   never: frozenset[bytes] = frozenset()) -> int:
+    """The most different ``words`` that ``span`` words of ``text`` in a row hold, all of ``needs`` and none of ``never`` among them."""
+    inside, held, most, told = deque(), Counter(), 0, words | never
     for at, w in enumerate(text):
-        if w in words:
+        if w in told:
             inside.append((at, w))
             held[w] += 1
             while inside[0][0] <= at - span:
@@ -107,16 +123,18 @@ def _most_in_a_run(text: list[bytes], words: frozenset[bytes], span: int) -> int
                 held[old] -= 1
                 if not held[old]:
                     del held[old]
-            most = max(most, len(held))
+            if len(held) > most and needs <= held.keys() and never.isdisjoint(held):
+                most = len(held)
     return most
 
 
 def _places(joined: bytes, phrase: bytes) -> list[int]:
     """Where the words of ``phrase`` begin, counted in words; both are framed by spaces."""
-    found, at = [], joined.find(phrase)
+    found, words, last, at = [], 0, 0, joined.find(phrase)
     while at >= 0:
-        found.append(joined.count(b" ", 0, at))
-        at = joined.find(phrase, at + 1)
+        words += joined.count(b" ", last, at)
+        found.append(words)
+        last, at = at, joined.find(phrase, at + 1)
     return found
 
 
@@ -160,18 +178,20 @@ def _holders(batches: Iterator[pa.RecordBatch], vocabulary: frozenset[bytes]) ->
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
-                  templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
+                  templates: tuple[Template, ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """License notices per row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_words, n_base (places where a phrase stands), first_word
     and last_word (its smallest and largest start, in words from 0, else null),
     base_labels (of phrases), labels (of phrases and of templates of which a
     line or a run of words holds at least ``least``), and score: 1 for a phrase, else the largest
-    share of a template found.  Words are letters and digits, lower-cased in
+    share of a template found.  A template's own words, such as the license's
+    name, must be there whatever the share.  Repeated rows are scanned alike; an
+    empty table gives an empty result.  Words are letters and digits, lower-cased in
     A-Z.  Null and empty texts have no words and no labels.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    vocabulary = frozenset(w for _, t in templates for w in split_words(t.encode()))
+    vocabulary = frozenset(w for t in templates for w in split_words(t.text.encode()))
     counts = (texts.select("text").mapInArrow(lambda it: _holders(it, vocabulary), "word binary, n long")
               .groupBy("word").agg(F.sum("n").alias("n")).collect())
     index = Templates(templates, {bytes(r["word"]): r["n"] for r in counts}, least)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from racelake.llm import chat, exact, katz, licenses, mixing, mtree, packing, passages, quality, simhash, tokens
+from racelake.llm.common import mark_possible
 from racelake.llm.components import component_roots
 
 DOCS = "doc_id long, text string, source string, lang string, size int, copy int, text_key string"
@@ -212,12 +213,13 @@ def test_chat_masks_cover_exactly_the_learned_texts(spark):
 
 
 def test_license_search_equals_comparing_every_line_with_every_template(docs, empty):
-    vocabulary = [w for _, t in licenses.TEMPLATES for w in licenses.split_words(t.encode())]
+    vocabulary = [w for t in licenses.TEMPLATES for w in licenses.split_words(t.text.encode())]
     index = licenses.Templates(licenses.TEMPLATES, Counter(vocabulary), 0.8)
     for _ in range(2000):
-        _, text = licenses.TEMPLATES[RNG.integers(len(licenses.TEMPLATES))]
+        text = licenses.TEMPLATES[RNG.integers(len(licenses.TEMPLATES))].text
         block = {w for w in licenses.split_words(text.encode()) if RNG.random() < 0.85} | {b"other", vocabulary[RNG.integers(len(vocabulary))]}
-        want = {(label, len(block & t) / len(t)) for label, t, _ in index.items if len(block & t) >= 0.8 * len(t) - 1e-9}
+        want = {(x.label, len(block & t) / len(t)) for x in licenses.TEMPLATES for t in [{*licenses.split_words(x.text.encode())}]
+                if len(block & t) >= 0.8 * len(t) - 1e-9 and {*x.needs.encode().split()} <= block and block.isdisjoint(x.never.encode().split())}
         assert set(index.find(block)) == want
     found = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
     assert (found[13]["labels"], found[13]["n_base"], found[13]["first_word"]) == ("mit", 1, 3)
@@ -236,6 +238,27 @@ def test_license_notices_are_found_across_line_breaks(spark):
     assert [r["labels"] for r in licenses.scan_licenses(df).orderBy("doc_id").collect()] == [*notices]
 
 
+def test_a_license_needs_its_own_name(spark):
+    """Made-up notices of other licenses, and a text of about 10 MB full of notices."""
+    others = ["Licensed under CC BY 4.0", "Released under the BSD license", "the book was released under the same license",
+              "This work is licensed under a Creative Commons Attribution 4.0 International License",
+              "Licensed under the Educational Community License, Version 2.0", "Licensed under CC BY-NC-SA 4.0"]
+    right = {"Released under MIT license": "mit", "licensed under the apache license version 2": "apache", "licensed under CC BY-NC 4.0": "cc-by-nc"}
+    long = "Released under the MIT License.\n" * 300_000
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([*others, *right, long])], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(df).collect()}
+    assert [got[i]["labels"] for i in range(len(got))] == [""] * len(others) + [*right.values(), "mit"]
+    assert (got[len(got) - 1]["n_base"], got[len(got) - 1]["last_word"]) == (300_000, 5 * 299_999 + 3)
+
+
+def test_rows_that_a_bitmap_rules_out_are_not_named(spark):
+    rows = spark.range(20_000).selectExpr("id - 5 AS a", "if(id % 7 = 0, null, id) AS b")
+    named = rows.filter("a % 11 = 0")
+    got = mark_possible(rows, named, ["a", "b"])
+    assert got.filter("a % 11 = 0 AND NOT possible").isEmpty() and got.filter("possible").count() < 1.1 * named.count()
+    assert got.count() == 20_000 and mark_possible(rows, named.limit(0), ["a", "b"]).filter("possible").isEmpty()
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     x = RNG.normal(size=(600, 8)).round(2)
     x[50:90] = x[50]
