@@ -30,13 +30,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from racelake.llm.common import stored
+from racelake.llm.common import shuffles_removed
 from racelake.session import work_dir
 
 GOOD_TURING = 5
 BLOCK_TOKENS = 1_000_000
 START, END = -1, 2
 STEP = np.uint64(0x9E3779B97F4A7C15)
+NONE = np.empty(0, np.int64)
 
 BLOCKS = ("block long, doc_id array<long>, learn array<boolean>, size array<long>, known array<long>, base array<double>, "
           "word binary, word_id binary, sent binary, gram binary, gram_id binary, gram_n binary, gram_p binary")
@@ -167,7 +168,9 @@ class Block:
         parts = 1 + self.past_n // counts.block
         past, words = ((x.view(np.uint64) * STEP >> np.uint64(32)).astype(np.int64) for x in (self.past_id, self.gram_word))
         self.bucket, self.split = (past + words % parts) % counts.buckets, (parts > 1).astype(np.int64)
-        self.sent = np.argsort(self.bucket, kind="stable")
+        # After a past that was never learned, a word keeps its chance after the shorter past: nothing to ask.
+        asked = np.flatnonzero(self.past_n)
+        self.sent = asked[np.argsort(self.bucket[asked], kind="stable")]
 
 
 def _ask(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.RecordBatch]:
@@ -178,7 +181,7 @@ def _ask(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.Recor
         lower = np.rint(b.lower * counts.unit).astype(np.int64)
         edges = np.flatnonzero(np.diff(b.bucket[b.sent], prepend=-1))
         asked = [{"bucket": b.bucket[i[0]], "block": row["block"], "past": pack(b.past_id[i]), "word": pack(b.gram_word[i]), "n": pack(n[i]),
-                  "lower": pack(lower[i]), "split": pack(b.split[i])} for i in np.split(b.sent, edges[1:])]
+                  "lower": pack(lower[i]), "split": pack(b.split[i])} for i in np.split(b.sent, edges[1:]) if len(i)]
         yield from _table(asked, ASKED).to_batches()
 
 
@@ -230,27 +233,26 @@ def _chances(b: Block, n: np.ndarray, answers: list[dict], counts: Counts) -> np
     """The chance of each n-gram's word after its past; ``n`` has the counts in the order sent."""
     past, all_, lower = b.past_id[b.sent], b.past_n[b.sent], b.lower[b.sent]
     run = np.cumsum(_changes(b.bucket[b.sent]) | _changes(past)) - 1
-    seen = np.concatenate([unpack(r["seen"]) for r in answers])[run]
-    few = np.concatenate([unpack(r["few"]) for r in answers]).reshape(-1, GOOD_TURING)[run]
+    seen = np.concatenate([NONE, *(unpack(r["seen"]) for r in answers)])[run]
+    few = np.concatenate([NONE, *(unpack(r["few"]) for r in answers)]).reshape(-1, GOOD_TURING)[run]
     split = np.flatnonzero(b.split[b.sent])
     at = np.searchsorted(counts.split_past, past[split])
     seen[split], few[split] = counts.split_seen[at], counts.split_few[at]
     kept = np.concatenate([[0], discounts(counts.totals[2:].tolist()), [1]])
     free = few @ (np.arange(1, GOOD_TURING + 1) * (1 - kept[1:-1]))
     all_, free = np.where(free > 0, all_, all_ + 1), np.where(free > 0, free, 1.0)
-    known = np.where(b.past_n[b.sent] > 0, free / all_ * counts.unit / (counts.unit - seen), 1.0) * lower
-    return np.where(n > 0, kept[np.minimum(n, GOOD_TURING + 1)] * n / all_, known)
+    return np.where(n > 0, kept[np.minimum(n, GOOD_TURING + 1)] * n / all_, free / all_ * counts.unit / (counts.unit - seen) * lower)
 
 
 def _take(blocks: pa.Table, answers: pa.Table, counts: Counts) -> pa.Table:
     """A block with its n-grams numbered, counted and scored; after the last order, the scores of its texts."""
     row, rows = blocks.to_pylist()[0], sorted(answers.to_pylist(), key=lambda r: r["bucket"])
     b = Block(row, counts)
-    sent = np.concatenate([unpack(r["n"]) for r in rows])
-    n, ids, p = np.empty_like(sent), np.empty_like(sent), np.empty(len(sent))
+    sent = np.concatenate([NONE, *(unpack(r["n"]) for r in rows)])
+    n, ids, p = np.zeros(len(b.lower), np.int64), np.zeros(len(b.lower), np.int64), b.lower.astype(float)
     n[b.sent] = sent
     if not counts.last:
-        ids[b.sent] = np.concatenate([unpack(r["id"]) for r in rows])
+        ids[b.sent] = np.concatenate([NONE, *(unpack(r["id"]) for r in rows)])
     if counts.order == 1:
         p = (n + 1) / float(counts.totals[0] + counts.totals[1] + 1)
         row |= {"word_id": pack(ids), "sent": None, "known": np.add.reduceat((n > 0)[b.at].astype(np.int64), b.starts),
@@ -299,14 +301,18 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, block: int =
     learned, unit = 0, 1
     for k in range(1, order + 1):
         counts = Counts(k, block, 1 + tokens // block, texts, unit, k == order)
-        answers = stored(_ask_for_counts(blocks, counts))
+        with shuffles_removed(spark):
+            _ask_for_counts(blocks, counts).write.parquet(f"{folder}/answers-{k}")
+        answers = spark.read.schema(COUNTED).parquet(f"{folder}/answers-{k}")
         counts = _add_up(counts, answers.filter("block IS NULL").select("totals", "split_past", "split_seen", "split_few").collect())
         learned = learned or int(counts.totals[0])
         unit = int(counts.totals[0] + counts.totals[1]) + 1 if k == 1 else 1 << 50
         blocks = _take_counts(blocks, answers.filter("block IS NOT NULL"), counts)
         if k < order:
-            blocks.write.parquet(f"{folder}/{k}")
+            with shuffles_removed(spark):
+                blocks.write.parquet(f"{folder}/{k}")
             blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/{k}")
-            # The blocks as they were are no longer needed; this frees their space.
+            # The blocks as they were and their answers are no longer needed; this frees their space.
             blocks.limit(0).write.mode("overwrite").parquet(f"{folder}/{k - 1}")
+            answers.limit(0).write.mode("overwrite").parquet(f"{folder}/answers-{k}")
     return blocks.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
