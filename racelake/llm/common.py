@@ -75,13 +75,14 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     of each stays.
     """
     key, again = free_name(docs, "text_key"), free_name(docs, "again")
-    names = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"),
-                        (F.col("rows") > 1).alias("kept_again"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col(key) == F.col("kept_key"))
+    kept_id, kept_key, kept_again = (free_name(docs, name) for name in ("kept_id", "kept_key", "kept_again"))
+    names = kept.select(F.col("doc_id").alias(kept_id), F.col("text_key").alias(kept_key),
+                        (F.col("rows") > 1).alias(kept_again))
+    same = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(key) == F.col(kept_key))
     marked = docs.withColumn(key, text_key())
-    if names.filter("kept_again").isEmpty():
+    if names.filter(F.col(kept_again)).isEmpty():
         return marked.join(names.hint("shuffle_hash"), same, "left_semi").select(*docs.columns)
-    joined = marked.join(names, same).withColumn(again, F.col("kept_again"))
+    joined = marked.join(names, same).withColumn(again, F.col(kept_again))
     once = joined.filter(~F.col(again)).select(*docs.columns)
     many = joined.filter(F.col(again)).dropDuplicates(["doc_id", key]).select(*docs.columns)
     return once.unionByName(many)

@@ -251,6 +251,13 @@ def test_a_license_needs_its_own_name(spark):
     assert (got[len(got) - 1]["n_base"], got[len(got) - 1]["last_word"]) == (300_000, 5 * 299_999 + 3)
 
 
+def test_columns_may_have_the_names_used_inside(spark):
+    df = spark.createDataFrame([(1, "a b", 7, 8, 9), (2, "a  b", 7, 8, 9), (3, "c", 7, 8, 9), (3, "c", 7, 8, 9)],
+                               "doc_id long, text string, kept_id int, kept_key int, kept_again int")
+    got = exact.without_copies(df)
+    assert got.columns == df.columns and sorted(tuple(r) for r in got.collect()) == [(1, "a b", 7, 8, 9), (3, "c", 7, 8, 9)]
+
+
 def test_rows_that_a_bitmap_rules_out_are_not_named(spark):
     rows = spark.range(20_000).selectExpr("id - 5 AS a", "if(id % 7 = 0, null, id) AS b")
     named = rows.filter("a % 11 = 0")
