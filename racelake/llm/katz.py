@@ -18,6 +18,7 @@ table gives it; the next order uses it as a past.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -35,13 +36,14 @@ from racelake.session import work_dir
 
 GOOD_TURING = 5
 BLOCK_TOKENS = 1_000_000
+MOST_BUCKETS = 100_000
 START, END = -1, 2
 STEP = np.uint64(0x9E3779B97F4A7C15)
 NONE = np.empty(0, np.int64)
 
 BLOCKS = ("block long, doc_id array<long>, learn array<boolean>, size array<long>, known array<long>, base array<double>, "
-          "word binary, word_id binary, sent binary, gram binary, gram_id binary, gram_n binary, gram_p binary")
-ASKED = "bucket long, block long, past binary, word binary, n binary, lower binary, split binary"
+          "word binary, word_id binary, sent binary, gram_id binary, gram_n binary, gram_p binary")
+ASKED = "bucket long, block long, past binary, word binary, n binary, lower_n binary, lower_all binary, split binary"
 COUNTED = ("bucket long, block long, n binary, id binary, seen binary, few binary, "
            "totals array<long>, split_past array<long>, split_seen array<long>, split_few array<long>")
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -62,15 +64,26 @@ def unpack(b: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(b), np.uint8).reshape(8, -1).T.copy().reshape(-1).view(np.int64)
 
 
+def pack_steps(a: np.ndarray) -> bytes:
+    """Like ``pack``, for numbers that mostly ascend."""
+    return pack(np.diff(a, prepend=0))
+
+
+def unpack_steps(b: bytes) -> np.ndarray:
+    return np.cumsum(unpack(b))
+
+
 def pack_chances(a: np.ndarray) -> bytes:
-    """Like ``pack``, for chances: many are equal, so each different one is kept once."""
-    values, code = np.unique(a, return_inverse=True)
-    return len(values).to_bytes(8, "little") + values.tobytes() + pack(code.astype(np.int64))
+    """Like ``pack``, for chances: many are equal, so each different one is kept once, the most frequent first."""
+    values, code, times = np.unique(a, return_inverse=True, return_counts=True)
+    often = np.argsort(-times, kind="stable")
+    packed = pack(values[often])
+    return len(packed).to_bytes(8, "little") + packed + pack(np.argsort(often)[code])
 
 
 def unpack_chances(b: bytes) -> np.ndarray:
-    end = 8 + 8 * int.from_bytes(b[:8], "little")
-    return np.frombuffer(b[8:end], np.float64)[unpack(b[end:])]
+    end = 8 + int.from_bytes(b[:8], "little")
+    return unpack(b[8:end]).view(np.float64)[unpack(b[end:])]
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -86,11 +99,17 @@ def discounts(n: list[int]) -> np.ndarray:
     return np.array(kept)
 
 
+def _kept(totals: np.ndarray) -> np.ndarray:
+    """The share that is kept of the counts 0, 1, .. GOOD_TURING, and of all above."""
+    return np.concatenate([[0], discounts(totals[2:].tolist()), [1]])
+
+
 @dataclass
 class Counts:
     """What all blocks share: the count table's partitions, learned texts, and sums over the table of one order.
 
     Chances by the next shorter past are added up as whole numbers of 1 / ``unit``; for pairs of words that is exact.
+    ``lower_kept`` is the share of each count that the next lower order keeps.
     ``totals``: occurrences, n-grams, and n-grams that occur 1, 2, .. GOOD_TURING + 1 times.  The split pasts are those
     that several partitions hold; at most one for each ``block`` tokens of the corpus.
     """
@@ -101,6 +120,7 @@ class Counts:
     texts: int
     unit: int
     last: bool
+    lower_kept: np.ndarray | None = None
     totals: np.ndarray | None = None
     split_past: np.ndarray | None = None
     split_seen: np.ndarray | None = None
@@ -150,27 +170,31 @@ class Block:
         self.word = unpack(row["word"])
         if counts.order == 1:
             self.at, self.sent = self.word, unpack(row["sent"])
-            self.past_id = self.lower = self.split = np.zeros(len(self.sent), np.int64)
+            self.past_id = self.lower = self.lower_n = self.split = np.zeros(len(self.sent), np.int64)
             if row["word_id"]:
                 self.gram_word = unpack(row["word_id"])
                 self.bucket = ((self.gram_word.view(np.uint64) >> np.uint64(32)) * np.uint64(counts.buckets) >> np.uint64(32)).astype(np.int64)
             return
-        word_id, gram = unpack(row["word_id"]), unpack(row["gram"]) if row["gram"] else self.word
-        past = np.append(0, gram[:-1] + 1)
-        past[self.starts] = 0
-        key, self.at = np.unique(past * len(word_id) + self.word, return_inverse=True)
+        word_id, self.at = unpack(row["word_id"]), self.word
+        for _ in range(1, counts.order):
+            gram, past = self.at, np.append(0, self.at[:-1] + 1)
+            past[self.starts] = 0
+            key, self.at = np.unique(past * len(word_id) + self.word, return_inverse=True)
         past, words = np.divmod(key, len(word_id))
         self.past_id = np.append(START, unpack(row["gram_id"]) if row["gram_id"] else word_id)[past]
-        self.past_n = np.append(counts.texts, unpack(row["gram_n"]))[past]
-        self.lower = np.empty(len(key))
-        self.lower[self.at] = unpack_chances(row["gram_p"])[gram]
+        gram_n = unpack(row["gram_n"])
+        self.past_n = np.append(counts.texts, gram_n)[past]
+        self.lower, self.lower_n = np.empty(len(key)), np.empty(len(key), np.int64)
+        self.lower[self.at], self.lower_n[self.at] = unpack_chances(row["gram_p"])[gram], gram_n[gram]
         self.gram_word = word_id[words]
         parts = 1 + self.past_n // counts.block
         past, words = ((x.view(np.uint64) * STEP >> np.uint64(32)).astype(np.int64) for x in (self.past_id, self.gram_word))
         self.bucket, self.split = (past + words % parts) % counts.buckets, (parts > 1).astype(np.int64)
         # After a past that was never learned, a word keeps its chance after the shorter past: nothing to ask.
         asked = np.flatnonzero(self.past_n)
-        self.sent = asked[np.argsort(self.bucket[asked], kind="stable")]
+        # In the order of the count table, where new numbers ascend.
+        keys = (self.past_id, self.bucket) if counts.last else (self.gram_word, self.past_id, self.bucket)
+        self.sent = asked[np.lexsort([key[asked] for key in keys])]
 
 
 def _ask(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.RecordBatch]:
@@ -178,10 +202,14 @@ def _ask(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.Recor
     for row in (row for b in batches for i in range(b.num_rows) for row in b.slice(i, 1).to_pylist()):
         b = Block(row, counts)
         n = np.bincount(b.at, np.repeat(np.array(row["learn"]), b.size)).astype(np.int64)
-        lower = np.rint(b.lower * counts.unit).astype(np.int64)
+        # A learned word's chance after the shorter past is a share of two counts, and these are shorter than the chance.
+        lower_n, lower_all = np.where(n > 0, b.lower_n, 0), np.zeros(len(n), np.int64)
+        if counts.order > 2:
+            kept = counts.lower_kept[np.minimum(lower_n, GOOD_TURING + 1)] * lower_n
+            lower_all = np.rint(kept / b.lower).astype(np.int64)
         edges = np.flatnonzero(np.diff(b.bucket[b.sent], prepend=-1))
-        asked = [{"bucket": b.bucket[i[0]], "block": row["block"], "past": pack(b.past_id[i]), "word": pack(b.gram_word[i]), "n": pack(n[i]),
-                  "lower": pack(lower[i]), "split": pack(b.split[i])} for i in np.split(b.sent, edges[1:]) if len(i)]
+        asked = [{"bucket": b.bucket[i[0]], "block": row["block"], "past": pack_steps(b.past_id[i]), "word": pack(b.gram_word[i]), "n": pack(n[i]),
+                  "lower_n": pack(lower_n[i]), "lower_all": pack(lower_all[i]), "split": pack(b.split[i])} for i in np.split(b.sent, edges[1:]) if len(i)]
         yield from _table(asked, ASKED).to_batches()
 
 
@@ -192,26 +220,37 @@ def _changes(a: np.ndarray) -> np.ndarray:
 def _count(table: pa.Table, counts: Counts) -> pa.Table:
     """One partition of the count table: an answer to each block, and a row of sums."""
     rows = table.to_pylist()
-    past, word, n, split, chance = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("past", "word", "n", "split", "lower"))
+    word, n, split, chance = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("word", "n", "split", "lower_n"))
+    past = np.concatenate([unpack_steps(r["past"]) for r in rows])
+    if counts.order > 2:
+        lower_all = np.maximum(1, np.concatenate([unpack(r["lower_all"]) for r in rows]))
+        chance = np.rint(counts.lower_kept[np.minimum(chance, GOOD_TURING + 1)] * chance / lower_all * counts.unit)
+    else:
+        chance = chance + 1
     order = np.lexsort((word, past))
     new_past = _changes(past[order])
     new = new_past | _changes(word[order])
     gram = np.empty(len(past), np.int64)
     gram[order] = np.cumsum(new) - 1
     total = np.bincount(gram, n).astype(np.int64)
-    lower = np.empty(len(total))
-    lower[gram] = chance
+    lower = np.zeros(len(total))
+    lower[gram[n > 0]] = chance[n > 0]
     group = np.cumsum(new_past)[new] - 1
     seen = np.bincount(group, lower * (total > 0)).astype(np.int64)
     few = np.stack([np.bincount(group, total == r) for r in range(1, GOOD_TURING + 1)], axis=1).astype(np.int64)
-    ids = np.empty(len(total), np.int64)
-    ids[np.argsort(-total, kind="stable")] = np.arange(len(total)) * counts.buckets + rows[0]["bucket"]
+    ids = np.arange(len(total)) * counts.buckets + rows[0]["bucket"]
+    if counts.order == 1:
+        # Frequent words get small numbers, as each n-gram names its word.
+        ids[np.argsort(-total, kind="stable")] = ids.copy()
     out, a = [], 0
     for r in rows:
         g = gram[a:(a := a + len(unpack(r["word"])))]
-        pasts = group[g][_changes(group[g])]
-        out.append({"bucket": r["bucket"], "block": r["block"], "n": pack(total[g]), "id": None if counts.last else pack(ids[g]),
-                    "seen": pack(seen[pasts]), "few": pack(few[pasts].reshape(-1))})
+        runs = np.flatnonzero(_changes(group[g]))
+        pasts = group[g[runs]]
+        # Only words that never followed a past share what is left there.
+        left = np.where(np.logical_or.reduceat(total[g] == 0, runs), seen[pasts], 0)
+        out.append({"bucket": r["bucket"], "block": r["block"], "n": pack(total[g]), "id": None if counts.last else pack_steps(ids[g]),
+                    "seen": pack(left), "few": pack(few[pasts].reshape(-1))})
     parted = np.unique(group[gram[split > 0]])
     often = np.bincount(np.minimum(total, GOOD_TURING + 2), minlength=GOOD_TURING + 2)[1:GOOD_TURING + 2]
     out.append({"bucket": rows[0]["bucket"], "totals": [total.sum(), (total > 0).sum(), *often], "split_past": past[order][new_past][parted],
@@ -238,7 +277,7 @@ def _chances(b: Block, n: np.ndarray, answers: list[dict], counts: Counts) -> np
     split = np.flatnonzero(b.split[b.sent])
     at = np.searchsorted(counts.split_past, past[split])
     seen[split], few[split] = counts.split_seen[at], counts.split_few[at]
-    kept = np.concatenate([[0], discounts(counts.totals[2:].tolist()), [1]])
+    kept = _kept(counts.totals)
     free = few @ (np.arange(1, GOOD_TURING + 1) * (1 - kept[1:-1]))
     all_, free = np.where(free > 0, all_, all_ + 1), np.where(free > 0, free, 1.0)
     return np.where(n > 0, kept[np.minimum(n, GOOD_TURING + 1)] * n / all_, free / all_ * counts.unit / (counts.unit - seen) * lower)
@@ -252,14 +291,14 @@ def _take(blocks: pa.Table, answers: pa.Table, counts: Counts) -> pa.Table:
     n, ids, p = np.zeros(len(b.lower), np.int64), np.zeros(len(b.lower), np.int64), b.lower.astype(float)
     n[b.sent] = sent
     if not counts.last:
-        ids[b.sent] = np.concatenate([NONE, *(unpack(r["id"]) for r in rows)])
+        ids[b.sent] = np.concatenate([NONE, *(unpack_steps(r["id"]) for r in rows)])
     if counts.order == 1:
         p = (n + 1) / float(counts.totals[0] + counts.totals[1] + 1)
         row |= {"word_id": pack(ids), "sent": None, "known": np.add.reduceat((n > 0)[b.at].astype(np.int64), b.starts),
                 "base": np.add.reduceat(np.log10(p)[b.at], b.starts)}
     else:
         p[b.sent] = _chances(b, sent, rows, counts)
-        row |= {"gram": pack(b.at), "gram_id": pack(ids)}
+        row |= {"gram_id": pack(ids)}
     if not counts.last:
         return _table([row | {"gram_n": pack(n), "gram_p": pack_chances(p)}], BLOCKS)
     score = np.add.reduceat(np.log10(p)[b.at], b.starts)
@@ -280,6 +319,17 @@ def _take_counts(blocks: DataFrame, answers: DataFrame, counts: Counts) -> DataF
             .applyInArrow(lambda block, found: _take(block, found, counts), SCORES if counts.last else BLOCKS))
 
 
+def _store(blocks: DataFrame, folder: str, buckets: int) -> DataFrame:
+    """``blocks`` written in buckets, so that grouping them by block shuffles their answers alone."""
+    spark, name = blocks.sparkSession, "blocks_" + uuid.uuid4().hex
+    blocks.write.bucketBy(min(buckets, MOST_BUCKETS), "block").option("path", folder).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        # The files stay: only their entry in the catalog goes.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def score_texts(docs: DataFrame, held_out: Column, order: int = 2, block: int = BLOCK_TOKENS) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score per row of ``docs``.
 
@@ -298,20 +348,19 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, block: int =
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/0")
     tokens, texts = blocks.select(F.explode(F.arrays_zip("size", "learn")).alias("d")).agg(
         F.coalesce(F.sum("d.size"), F.lit(0)), F.count_if("d.learn")).first()
-    learned, unit = 0, 1
+    learned, unit, kept = 0, 1, None
     for k in range(1, order + 1):
-        counts = Counts(k, block, 1 + tokens // block, texts, unit, k == order)
+        counts = Counts(k, block, 1 + tokens // block, texts, unit, k == order, kept)
         with shuffles_removed(spark):
             _ask_for_counts(blocks, counts).write.parquet(f"{folder}/answers-{k}")
         answers = spark.read.schema(COUNTED).parquet(f"{folder}/answers-{k}")
         counts = _add_up(counts, answers.filter("block IS NULL").select("totals", "split_past", "split_seen", "split_few").collect())
-        learned = learned or int(counts.totals[0])
+        learned, kept = learned or int(counts.totals[0]), _kept(counts.totals)
         unit = int(counts.totals[0] + counts.totals[1]) + 1 if k == 1 else 1 << 50
         blocks = _take_counts(blocks, answers.filter("block IS NOT NULL"), counts)
         if k < order:
             with shuffles_removed(spark):
-                blocks.write.parquet(f"{folder}/{k}")
-            blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/{k}")
+                blocks = _store(blocks, f"{folder}/{k}", counts.buckets)
             # The blocks as they were and their answers are no longer needed; this frees their space.
             blocks.limit(0).write.mode("overwrite").parquet(f"{folder}/{k - 1}")
             answers.limit(0).write.mode("overwrite").parquet(f"{folder}/answers-{k}")
