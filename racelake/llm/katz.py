@@ -36,7 +36,7 @@ from racelake.session import work_dir
 
 GOOD_TURING = 5
 BLOCK_TOKENS = 1_000_000
-MOST_BUCKETS = 100_000
+MOST_BUCKETS = 100_000  # Spark's own limit, unless a session raises it
 START, END = -1, 2
 STEP = np.uint64(0x9E3779B97F4A7C15)
 NONE = np.empty(0, np.int64)

@@ -155,6 +155,21 @@ def test_encoder_agrees_with_the_tokenizer_on_odd_spacing():
     assert all(x.tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t, x in zip(texts, got))
 
 
+def test_katz_numbers_survive_packing():
+    for size in (0, 1, 5000):
+        whole = RNG.integers(-2**63, 2**63 - 1, size)
+        chances = RNG.choice([1.0, 0.25, 1 / 3, 1e-300], size)
+        assert (katz.unpack(katz.pack(whole)) == whole).all() and (katz.unpack_steps(katz.pack_steps(whole)) == whole).all()
+        assert (katz.unpack_chances(katz.pack_chances(chances)) == chances).all()
+
+
+def test_katz_leaves_no_tables_in_the_catalog(spark):
+    df = spark.createDataFrame([(1, "a b c a b"), (2, "a b"), (3, None)], "doc_id long, text string")
+    before = spark.catalog.listTables()
+    assert katz.score_texts(df, df.doc_id == 2, 3).count() == 3
+    assert spark.catalog.listTables() == before
+
+
 class PlainKatz:
     """Katz backoff over a few texts, worked out word by word."""
 
