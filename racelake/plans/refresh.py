@@ -336,23 +336,19 @@ def merge_latest(target: DataFrame, updates: DataFrame, keys: Sequence[str] = UP
 def upsert_results(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
     """Upsert the usable result responses into the keyed table at ``path``.
 
-    Only the races named by the updates are rewritten (dynamic partition
+    Only the seasons named by the updates are rewritten (dynamic partition
     overwrite); rerunning the same input leaves the table unchanged.
     """
     updates = response_result_rows(responses)
     schema = PROCESSED["race_results"].fields[:-1]
-    stored = T.StructType([f for f in schema if f.name not in ("race_year", "round")]
+    stored = T.StructType([f for f in schema if f.name != "race_year"]
                           + [T.StructField("response_id", T.LongType()),
                              T.StructField("fetched_at", T.TimestampType()),
-                             T.StructField("race_year", T.IntegerType()),
-                             T.StructField("round", T.IntegerType())])
-    touched = updates.select("race_year", "round").distinct()
-    current = tb.read_if_present(spark, path, stored).join(touched, ["race_year", "round"],
-                                                           "left_semi")
+                             T.StructField("race_year", T.IntegerType())])
+    current = tb.matching(tb.read_if_present(spark, path, stored), updates.select("race_year").distinct(), ["race_year"])
     checkpoint_root(spark)
     merged = merge_latest(current, updates).checkpoint()
-    tb.overwrite_partitions(merged.select(*[f.name for f in stored.fields]), path,
-                            ["race_year", "round"])
+    tb.overwrite_partitions(merged.select(*[f.name for f in stored.fields]), path, ["race_year"])
     return tb.read_path(spark, path, stored).select(*UPSERT_COLUMNS, "response_id")
 
 
