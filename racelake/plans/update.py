@@ -35,16 +35,17 @@ def store(spark: SparkSession, layout: Layout, layer: str, table: str, new: Data
           covered: DataFrame | None = None) -> DataFrame:
     """Write what is new in ``new`` and return the difference.
 
-    ``covered`` names the partitions that ``new`` tells of, all if None.
+    ``covered`` names the races that ``new`` tells of, all if None.
     Partitions whose rows stay the same keep their files.
     """
     by, schema, path = layout.partitions(layer, table), layout.schema(layer, table), layout.path(layer, table)
+    keys = RACE if table in FACTS else by
     old, new = layout.read(spark, layer, table), new.checkpoint()
-    changes = difference(old if covered is None else tb.matching(old, covered, by), new).checkpoint()
+    changes = difference(old if covered is None else tb.matching(old, covered, keys), new).checkpoint()
     if changes.isEmpty():
         return changes
     if by:
-        tb.overwrite_covered(tb.matching(new, changes, by), changes, path, schema, by)
+        tb.replace_rows(tb.matching(new, changes, keys), changes, path, schema, keys, by)
         layout.register(spark, layer, table)
     else:
         WRITE[layer](spark, layout, table, new)

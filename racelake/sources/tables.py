@@ -6,14 +6,14 @@ as external tables of the namespaces ``raw``, ``processed`` and
 partition-overwrite mode per write, never a session-wide setting:
 
 * :func:`overwrite_partitions` replaces only the partitions present in the
-  input (the reload unit: a season of races, a race of results);
-* :func:`overwrite_covered` also empties partitions that the input covers but
-  has no rows for, such as a race whose results were withdrawn;
+  input;
+* :func:`replace_rows` replaces the rows of some keys, such as the results of
+  one race, and writes only the partitions (seasons) that hold them;
 * :func:`replace_partitioned` replaces the whole table;
 * :func:`overwrite_table` replaces an unpartitioned table.
 
-Every write repartitions on the partition columns first, so each partition
-is written by one task as one file instead of one file per task.
+Every write brings the rows of a partition together first, so a partition is
+a few files of a useful size instead of one file per task.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -107,16 +107,8 @@ def matching(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str =
 
 
 def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Hash rows on the partition columns into one task per core.
-
-    An explicit task count keeps adaptive execution from coalescing a small
-    input into a task or two that would then write every partition's file
-    one after the other.
-    """
-    if not partition_by:
-        return df
-    tasks = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(tasks, *partition_by)
+    """Bring the rows of a partition together; large partitions are shared by several tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -134,19 +126,34 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
-def overwrite_covered(df: DataFrame, covered: DataFrame, path: str, schema: T.StructType,
-                      partition_by: Sequence[str]) -> None:
-    """Replace the partitions that ``covered`` names by those of ``df``.
+def _stored_names(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Partition values as they are read back: an empty text is stored as NULL."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns({c: F.nullif(c, F.lit("")) for c in partition_by if c in texts})
+
+
+def replace_rows(df: DataFrame, covered: DataFrame, path: str, schema: T.StructType, keys: Sequence[str],
+                 partition_by: Sequence[str]) -> None:
+    """Replace the stored rows whose ``keys`` are in ``covered`` by ``df``.
 
-    A covered partition without rows in ``df`` loses its stored rows.  Such
-    partitions are few, so they are emptied one by one.
+    ``keys`` include the partition columns.  Only partitions that ``covered``
+    names are written: their other rows are carried over, and one that is left
+    without rows is emptied.  The new files take the place of the old ones when
+    all are written, so the table can be read meanwhile.  ``df`` is read twice.
     """
-    keys = covered.select(*partition_by).distinct()
-    stored = read_if_present(df.sparkSession, path, schema).select(*partition_by)
-    emptied = matching(matching(stored, keys, partition_by).distinct(), df, partition_by, "left_anti").collect()
-    overwrite_partitions(df, path, partition_by)
+    spark = df.sparkSession
+    covered = _stored_names(covered.select(*keys), partition_by).distinct()
+    touched = [r.asDict() for r in covered.select(*partition_by).distinct().collect()]
+    if not touched:
+        return
+    inside = reduce(or_, (reduce(and_, (F.col(c).eqNullSafe(F.lit(v)) for c, v in p.items())) for p in touched))
+    stored = read_if_present(spark, path, schema).filter(inside)
+    rows = matching(stored, covered, keys, "left_anti").unionByName(df.select(*schema.fieldNames()))
+    left = _stored_names(rows.select(*partition_by), partition_by).distinct()
+    emptied = matching(stored.select(*partition_by).distinct(), left, partition_by, "left_anti").collect()
+    overwrite_partitions(rows, path, partition_by)
     for row in emptied:
-        clear_partition(df.sparkSession, path, schema, row.asDict())
+        clear_partition(spark, path, schema, row.asDict())
 
 
 def replace_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -1,18 +1,15 @@
 """Streaming ingest of landed responses with Structured Streaming.
 
-Responses are read from the landed Parquet files as a file stream; each
-micro-batch is folded into a *state table* that holds, per race (results)
-or per page url (pit stops), the latest usable response seen so far.  The
-fold is a ``max_by`` over (fetched_at, response_id) of the stored state of
-the races the batch touches and the batch's own candidates, so
+Responses are read from the landed Parquet files as a file stream.  Each
+micro-batch is compared with what earlier ones left: for results a log of the
+responses counted so far, for pit stops the latest usable page per url.  The
+greatest (fetched_at, response_id) counts, so
 
 * a late landing (high response_id, old fetched_at) never replaces a newer
   fetch, whichever batch it arrives in;
-* replaying a batch after a failure gives the same state (the fold is
-  idempotent), so restarts from the stream checkpoint lose and duplicate
-  nothing;
-* only the partitions of touched races are rewritten, in the state and in
-  the output tables.
+* replaying a batch after a failure gives the same tables, so restarts from
+  the stream checkpoint lose and duplicate nothing;
+* only the seasons of changed races are written.
 
 After all files are processed the output tables equal the batch ingest jobs
 over the whole landed table.
@@ -53,41 +50,14 @@ def _quarantine(batch: DataFrame, entity: str, root: str, batch_id: int) -> None
 
 # -- results --------------------------------------------------------------------------------
 
-RESULT_RACE_TYPE = T.StructType([T.StructField("season", T.StringType()),
-                                 T.StructField("round", T.StringType()),
-                                 T.StructField("Results", T.ArrayType(
-                                     ENTITIES["results"].element["Results"].dataType
-                                     .elementType))])
-RESULT_STATE = T.StructType([T.StructField("response_id", T.LongType()),
-                             T.StructField("fetched_at", T.TimestampType()),
-                             T.StructField("race", RESULT_RACE_TYPE),
-                             T.StructField("race_year", T.StringType()),
-                             T.StructField("round", T.StringType())])
-
-
-def merge_latest_races(spark: SparkSession, batch: DataFrame, state_path: str) -> DataFrame:
-    """Fold a batch of result responses into the per-race state; return the
-    new state rows of the races the batch touched (checkpointed)."""
-    candidates = ingest.latest_result_races(batch)
-    touched = candidates.select(*RACE).distinct()
-    stored = tb.read_if_present(spark, state_path, RESULT_STATE).join(touched, RACE, "left_semi")
-    cols = ["response_id", "fetched_at", "race"]
-    merged = (stored.select(*RACE, *cols).unionByName(candidates.select(*RACE, *cols))
-              .groupBy(*RACE)
-              .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "response_id")).alias("_s"))
-              .select("_s.*", *RACE)
-              .checkpoint())
-    tb.overwrite_partitions(merged, state_path, RACE)
-    return merged
-
-
-RACE_ACCIDENTS = T.StructType([T.StructField("race_year", T.StringType()),
-                               T.StructField("round", T.StringType()),
-                               T.StructField("accidents", T.LongType()),
-                               T.StructField("season", T.IntegerType())])
-
-SEASON_ACCIDENTS = T.StructType([T.StructField("accidents", T.LongType()),
-                                 T.StructField("season", T.IntegerType())])
+COUNTED_RACES = T.StructType([T.StructField("race_year", T.StringType()),
+                              T.StructField("round", T.StringType()),
+                              T.StructField("fetched_at", T.TimestampType()),
+                              T.StructField("response_id", T.LongType()),
+                              T.StructField("accidents", T.LongType())])
+
+SEASON_ACCIDENTS = T.StructType([T.StructField("season", T.IntegerType()),
+                                 T.StructField("accidents", T.LongType())])
 
 
 class ResultsIngest:
@@ -100,16 +70,12 @@ class ResultsIngest:
 
     @property
     def state_path(self) -> str:
-        return f"{self.root}/state/latest_result_races"
+        return f"{self.root}/state/counted_races"
 
     @property
     def raw_path(self) -> str:
         return f"{self.root}/raw/race_results"
 
-    @property
-    def race_accidents_path(self) -> str:
-        return f"{self.root}/state/race_accidents"
-
     @property
     def season_accidents_path(self) -> str:
         return f"{self.root}/presentation/accidents_per_season"
@@ -118,48 +84,42 @@ class ResultsIngest:
         spark = batch.sparkSession
         checkpoint_root(spark)
         _quarantine(batch, "results", self.root, batch_id)
-        races = merge_latest_races(spark, batch, self.state_path)
-        raw_rows = ingest.result_records(races)
-        raw_rows = ingest.conform_raw(stamp_lineage(raw_rows, self.source, self.as_of),
-                                   "race_results")
-        tb.overwrite_covered(raw_rows, races, self.raw_path, RAW["race_results"], RACE)
-        self._update_accidents(spark, raw_rows, races)
-
-    def _update_accidents(self, spark: SparkSession, raw_rows: DataFrame,
-                          races: DataFrame) -> None:
-        """The touched races' accident counts replace their earlier contribution,
-        and the seasons they belong to are summed again."""
+        races = self._newer(spark, ingest.latest_result_races(batch)).checkpoint()
+        raw_rows = ingest.conform_raw(stamp_lineage(ingest.result_records(races), self.source, self.as_of), "race_results")
+        tb.replace_rows(raw_rows, races, self.raw_path, RAW["race_results"], RACE, ["race_year"])
+        # Logged last: a batch that failed before is simply done again.
+        self._accidents(raw_rows, races).coalesce(1).write.mode("append").parquet(self.state_path)
+        totals = (self._counted(spark).groupBy(lenient_cast("race_year", "int").alias("season"))
+                  .agg(F.sum("accidents").alias("accidents")))
+        tb.overwrite_table(totals.coalesce(1), self.season_accidents_path)
+
+    def _counted(self, spark: SparkSession) -> DataFrame:
+        """The latest logged response of each race."""
+        return latest_per(tb.read_if_present(spark, self.state_path, COUNTED_RACES), RACE,
+                          ["fetched_at", "response_id", "accidents"])
+
+    def _newer(self, spark: SparkSession, races: DataFrame) -> DataFrame:
+        """The races of a batch without those that a later response has decided."""
+        known = self._counted(spark).select(*RACE, F.struct("fetched_at", "response_id").alias("_known"))
+        latest = F.struct("fetched_at", "response_id")
+        return (races.join(known, RACE, "left")
+                .filter(F.col("_known").isNull() | (latest >= F.col("_known"))).drop("_known"))
+
+    @staticmethod
+    def _accidents(raw_rows: DataFrame, races: DataFrame) -> DataFrame:
+        """One log row per race, with its number of accidents."""
         keyed = raw_rows.select(*RAW["race_results"].fieldNames(),
                                 F.col("race_year").alias("_ry"), F.col("round").alias("_rd"))
         typed = process.results_typed(keyed, extra=("_ry", "_rd")).dropDuplicates()
         counts = (typed.filter(F.col("status") == "Accident")
-                  .groupBy("_ry", "_rd").agg(F.count(F.lit(1)).alias("accidents")))
-        per_race = (races.select(*RACE)
-                    .join(counts, (F.col("race_year") == F.col("_ry"))
-                          & (F.col("round") == F.col("_rd")), "left")
-                    .select(F.coalesce("accidents", F.lit(0)).cast("bigint").alias("accidents"),
-                            lenient_cast("race_year", "int").alias("season"), *RACE)
-                    .checkpoint())
-        # Contributions are one tiny row per race, stored by season: the
-        # touched races replace their rows inside the seasons they belong to.
-        seasons = per_race.select(F.col("season").alias("_s")).distinct()
-        stored = tb.read_if_present(spark, self.race_accidents_path, RACE_ACCIDENTS)
-        # A request year that is not a number gives a NULL season; NULL matches NULL.
-        kept = (stored.join(seasons, stored["season"].eqNullSafe(seasons["_s"]), "left_semi")
-                .join(per_race.select(*RACE), RACE, "left_anti"))
-        merged = (kept.unionByName(per_race.select(*RACE_ACCIDENTS.fieldNames()))
-                  .checkpoint())
-        tb.overwrite_partitions(merged, self.race_accidents_path, ["season"])
-        totals = (merged.groupBy("season")
-                  .agg(F.sum("accidents").cast("bigint").alias("accidents")))
-        tb.overwrite_partitions(totals, self.season_accidents_path, ["season"])
+                  .groupBy(F.col("_ry").alias("race_year"), F.col("_rd").alias("round"))
+                  .agg(F.count(F.lit(1)).alias("accidents")))
+        return (races.select(*RACE, "fetched_at", "response_id").join(counts, RACE, "left")
+                .withColumn("accidents", F.coalesce("accidents", F.lit(0)).cast("bigint")))
 
     def raw_results(self, spark: SparkSession) -> DataFrame:
-        """Stored rows of races whose latest response still has any."""
-        listed = (tb.read_if_present(spark, self.state_path, RESULT_STATE)
-                  .filter(F.size("race.Results") > 0).select(*RACE))
-        return (tb.read_if_present(spark, self.raw_path, RAW["race_results"])
-                .join(listed, RACE, "left_semi").select(*RAW["race_results"].fieldNames()))
+        """Stored rows, as of the last processed batch."""
+        return tb.read_if_present(spark, self.raw_path, RAW["race_results"])
 
     def accident_counts(self, spark: SparkSession) -> DataFrame:
         """Accidents per season as of the last processed batch."""
@@ -178,9 +138,6 @@ PAGE_STATE = T.StructType([T.StructField("url", T.StringType()),
                                          .dataType["RaceTable"].dataType["Races"].dataType),
                            T.StructField("race_year", T.StringType()),
                            T.StructField("round", T.StringType())])
-RACE_STATUS = T.StructType([T.StructField("complete", T.BooleanType()),
-                            T.StructField("race_year", T.StringType()),
-                            T.StructField("round", T.StringType())])
 
 
 class PitstopsIngest:
@@ -198,10 +155,6 @@ class PitstopsIngest:
     def state_path(self) -> str:
         return f"{self.root}/state/latest_pitstop_pages"
 
-    @property
-    def status_path(self) -> str:
-        return f"{self.root}/state/pitstop_race_status"
-
     @property
     def raw_path(self) -> str:
         return f"{self.root}/raw/pitstops"
@@ -214,6 +167,7 @@ class PitstopsIngest:
         parsed = parse_responses(wanted.filter(F.col("status") == 200), "pitstops")
         cands = latest_per(parsed, ["url"], ["response_id", "fetched_at", "records", "total",
                                              "race_year", "round"], usable_condition())
+        cands = cands.checkpoint()
         touched = cands.select(*RACE).distinct()
         stored = tb.read_if_present(spark, self.state_path, PAGE_STATE).join(touched, RACE,
                                                                           "left_semi")
@@ -225,24 +179,18 @@ class PitstopsIngest:
                  .select("_p.*")
                  .select(*[f.name for f in PAGE_STATE.fields])
                  .checkpoint())
-        tb.overwrite_partitions(pages, self.state_path, RACE)
+        tb.replace_rows(pages, touched, self.state_path, PAGE_STATE, RACE, ["race_year"])
         listed = pages.filter(F.size(F.get("records", 0).getField("PitStops")) > 0).select(*RACE)
         done = complete_races(pages).join(listed, RACE, "left_semi")
-        status = (touched.join(done.withColumn("complete", F.lit(True)), RACE, "left")
-                  .select(F.coalesce("complete", F.lit(False)).alias("complete"), *RACE))
-        tb.overwrite_partitions(status, self.status_path, RACE)
         rows = (pages.join(done, RACE, "left_semi")
                 .select(*RACE, F.inline(F.get("records", 0).getField("PitStops")))
                 .select("driverId", "lap", "stop", "time", "duration", *RACE))
         rows = ingest.conform_raw(stamp_lineage(rows, self.source, self.as_of), "pitstops")
-        tb.overwrite_covered(rows, touched, self.raw_path, RAW["pitstops"], RACE)
+        tb.replace_rows(rows, touched, self.raw_path, RAW["pitstops"], RACE, ["race_year"])
 
     def raw_pitstops(self, spark: SparkSession) -> DataFrame:
         """Stored rows of races whose pages are, as last seen, all present and not empty."""
-        status = tb.read_if_present(spark, self.status_path, RACE_STATUS).filter("complete")
-        rows = tb.read_if_present(spark, self.raw_path, RAW["pitstops"])
-        return (rows.join(status.select(*RACE), RACE, "left_semi")
-                .select(*RAW["pitstops"].fieldNames()))
+        return tb.read_if_present(spark, self.raw_path, RAW["pitstops"])
 
 
 # -- running a stream ------------------------------------------------------------------------

@@ -3,6 +3,8 @@ create-table-as and the layer namespaces."""
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from racelake.sources import tables as tb
@@ -57,3 +59,18 @@ def test_layers_are_created_once(spark, scratch):
     first = {r.layer for r in tb.create_layers(spark, scratch).collect()}
     again = {r.layer for r in tb.create_layers(spark, scratch).collect()}
     assert first == again == {"raw", "processed", "presentation"}
+
+
+def test_races_of_a_season_share_files_and_are_replaced_one_by_one(spark, scratch):
+    by, keys, path = ["race_year"], ["race_year", "round"], f"{scratch}/t"
+    first = spark.createDataFrame([(f"d{i}", i, year, str(i)) for year in ("2019", "2020", "") for i in range(40)], SCHEMA)
+    tb.replace_rows(first, first, path, SCHEMA, keys, by)
+    assert len(glob.glob(f"{path}/**/*.parquet", recursive=True)) == 3
+    again = spark.createDataFrame([("new", 1, "2019", "7"), ("new", 1, "", "7")], SCHEMA)
+    covered = spark.createDataFrame([("2019", "7"), ("2019", "8"), ("", "7")], "race_year string, round string")
+    tb.replace_rows(again, covered, path, SCHEMA, keys, by)
+    left = [tuple(r) for r in tb.read_path(spark, path, SCHEMA).collect()]
+    assert len(left) == 119 and ("new", 1, "2019", "7") in left and ("new", 1, None, "7") in left
+    assert not {("d7", 7, "2019", "7"), ("d8", 8, "2019", "8"), ("d7", 7, None, "7")} & set(left)
+    tb.replace_rows(first.limit(0), first.filter("race_year = '2020'"), path, SCHEMA, keys, by)
+    assert {r[2] for r in tb.read_path(spark, path, SCHEMA).collect()} == {"2019", None}
