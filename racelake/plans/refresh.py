@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from racelake.functions.columns import lenient_cast
 from racelake.operators.layout import clustered_rewrite
 from racelake.operators.responses import latest_pages, parse_responses
 from racelake.plans import audits, ingest, presentation, process, report
@@ -46,6 +47,8 @@ PROCESS = {"seasons": process.process_seasons, "circuits": process.process_circu
            "races": process.process_races, "race_results": process.process_results,
            "pitstops": process.process_pitstops}
 
+RACE = ("race_year", "round")
+
 # Columns the accident table is clustered on.
 ACCIDENT_CLUSTER_COLUMNS = ("race_year", "driverref", "circuitref", "constructorref")
 
@@ -241,34 +244,32 @@ def resume_load(spark: SparkSession, api_base: str, landing: str, root: str,
 
 def reload_race(spark: SparkSession, responses: DataFrame, root: str, race_year: str,
                 round_: str, source: str = "", as_of=None) -> DataFrame:
-    """Rewrite one race's partitions in the raw and processed results tables.
+    """Replace one race's rows in the raw and processed results tables.
 
-    Only the requested race's responses are parsed; when none is usable the
-    raw partition is left as it was, and the processed partition is rebuilt
-    from it unchanged.  When the latest usable one lists no results, the race
-    loses its rows in both tables.
+    Only the requested race's responses are parsed, and only its season is
+    written; the rows of the season's other races are carried over.  When no
+    response is usable both tables stay as they were.  When the latest usable
+    one lists no results, the race loses its rows in both tables.
     """
     layout = Layout(root)
-    one = responses.filter((F.col("race_year") == race_year) & (F.col("round") == round_))
-    tb.overwrite_partitions(ingest.ingest_results(one, source, as_of), layout.path("raw", "race_results"),
-                            layout.partitions("raw", "race_results"))
-    layout.register(spark, "raw", "race_results")
-    latest = ingest.latest_result_races(one).select(
-        F.coalesce(F.size("race.Results") > 0, F.lit(False)).alias("listed")).first()
-    if latest is not None and not latest["listed"]:
-        for layer, kind in (("raw", str), ("processed", int)):
-            tb.clear_partition(spark, layout.path(layer, "race_results"), layout.schema(layer, "race_results"),
-                               {"race_year": kind(race_year), "round": kind(round_)})
-        return layout.read(spark, "processed", "race_results")
-    raw_race = layout.read(spark, "raw", "race_results").filter(
-        (F.col("race_year") == race_year) & (F.col("round") == round_))
-    tb.overwrite_partitions(process.process_results(raw_race, as_of),
-                            layout.path("processed", "race_results"),
-                            layout.partitions("processed", "race_results"))
-    layout.register(spark, "processed", "race_results")
+    checkpoint_root(spark)
+    one = responses.filter((F.col("race_year") == race_year) & (F.col("round") == round_)).checkpoint()
+    race = ingest.latest_result_races(one).select(*RACE).checkpoint()
+    _replace_races(spark, layout, "raw", ingest.ingest_results(one, source, as_of), race)
+    numbers = {c: lenient_cast(c, "int") for c in RACE}
+    race = race.withColumns(numbers)
+    raw_race = tb.matching(layout.read(spark, "raw", "race_results").withColumns({f"_{c}": n for c, n in numbers.items()}),
+                           race.toDF("_race_year", "_round"), ["_race_year", "_round"]).drop("_race_year", "_round")
+    _replace_races(spark, layout, "processed", process.process_results(raw_race, as_of).checkpoint(), race)
     return layout.read(spark, "processed", "race_results")
 
 
+def _replace_races(spark: SparkSession, layout: Layout, layer: str, rows: DataFrame, races: DataFrame) -> None:
+    tb.replace_rows(rows, races, layout.path(layer, "race_results"), layout.schema(layer, "race_results"), RACE,
+                    layout.partitions(layer, "race_results"))
+    layout.register(spark, layer, "race_results")
+
+
 def build_results(spark: SparkSession, responses: DataFrame, root: str, source: str = "",
                   as_of=None) -> DataFrame:
     """Raw and processed results tables from ``responses``."""

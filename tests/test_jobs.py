@@ -27,14 +27,19 @@ def test_reload_rewrites_only_the_requested_race(spark, small_base, scratch):
     layout = refresh.Layout(scratch)
     before = _files(layout.path("processed", "race_results"))
     raw_before = _files(layout.path("raw", "race_results"))
+    others_before = {layer: rows(layout.read(spark, layer, "race_results").filter(
+        "NOT (race_year = 2026 AND round = 1)").toPandas()) for layer in ("raw", "processed")}
     refresh.reload_race(spark, resp, scratch, "2026", "1", as_of="2025-01-01")
     after = _files(layout.path("processed", "race_results"))
     raw_after = _files(layout.path("raw", "race_results"))
-    race_dir = "race_year=2026/round=1/"
+    season_dir = "race_year=2026/"
     for old, new in ((before, after), (raw_before, raw_after)):
-        others_old = {f: t for f, t in old.items() if race_dir not in f}
-        others_new = {f: t for f, t in new.items() if race_dir not in f}
+        others_old = {f: t for f, t in old.items() if season_dir not in f}
+        others_new = {f: t for f, t in new.items() if season_dir not in f}
         assert others_old == others_new
+    for layer in ("raw", "processed"):
+        others = layout.read(spark, layer, "race_results").filter("NOT (race_year = 2026 AND round = 1)")
+        assert rows(others.toPandas()) == others_before[layer]
 
 
 def test_upsert_in_two_batches_equals_one_and_rerun_changes_nothing(spark, small_base, scratch):
