@@ -161,14 +161,14 @@ PRESENTATION = {
         "calculated_points int, constructorname string"),
 }
 
-# Partition columns of the partitioned tables: races reload by season,
-# results and pit stops by race.
+# Partition columns of the partitioned tables.  A race has too few rows for a
+# partition of its own: files would grow in number with the races.
 PARTITIONS = {
     ("raw", "races"): ("race_year",),
-    ("raw", "race_results"): ("race_year", "round"),
-    ("raw", "pitstops"): ("race_year", "round"),
-    ("processed", "race_results"): ("race_year", "round"),
-    ("processed", "pitstops"): ("race_year", "round"),
+    ("raw", "race_results"): ("race_year",),
+    ("raw", "pitstops"): ("race_year",),
+    ("processed", "race_results"): ("race_year",),
+    ("processed", "pitstops"): ("race_year",),
 }
 
 
