@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.columns import is_retirement
+from racelake.session import checkpoint_root
 
 HOLDOUT_YEAR = 2020
 # Pseudo-count that pulls a team's or driver's rate toward the league rate.
@@ -30,6 +31,12 @@ def _logit(p):
     return F.log(q / (1 - q))
 
 
+def _once(df: DataFrame) -> DataFrame:
+    """``df`` computed once: forms, training and scoring all read it again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _previous(per_season: DataFrame) -> DataFrame:
     """Shift a per-season aggregate one season forward."""
     return per_season.withColumn("race_year", F.col("race_year") + 1)
@@ -46,10 +53,10 @@ RETIRE_FEATURES = ["league_logit", "team_logit", "driver_logit", "grid_f", "pit_
 
 
 def retirement_features(results: DataFrame, races: DataFrame) -> DataFrame:
-    rows = (results.filter(F.col("race_year").isNotNull() & F.col("round").isNotNull()
-                           & F.col("driverref").isNotNull() & F.col("status").isNotNull())
-            .select("race_year", "round", "driverref", "constructorref", "grid", "driverdob",
-                    is_retirement("status").cast("double").alias("label")))
+    rows = _once(results.filter(F.col("race_year").isNotNull() & F.col("round").isNotNull()
+                                & F.col("driverref").isNotNull() & F.col("status").isNotNull())
+                 .select("race_year", "round", "driverref", "constructorref", "grid", "driverdob",
+                         is_retirement("status").cast("double").alias("label")))
     league = rows.groupBy("race_year").agg(F.avg("label").alias("league_rate"))
     team = rows.groupBy("race_year", "constructorref").agg(
         F.sum("label").alias("t_ret"), F.count(F.lit(1)).alias("t_n"))
@@ -79,7 +86,7 @@ def retirement_risk_model(results: DataFrame, races: DataFrame,
                           holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
     """Per scored (race_year, round, driverref): the chance of retiring."""
     feats = VectorAssembler(inputCols=RETIRE_FEATURES, outputCol="features").transform(
-        retirement_features(results, races))
+        _once(retirement_features(results, races)))
     train = feats.filter(F.col("race_year") < holdout_year)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                                regParam=1e-4).fit(train)
