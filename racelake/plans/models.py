@@ -102,11 +102,11 @@ POSITION_FEATURES = ["grid_eff", "entrants", "team_form", "driver_form", "driver
 
 
 def position_features(results: DataFrame) -> DataFrame:
-    entries = (results.filter(F.col("race_year").isNotNull() & F.col("round").isNotNull()
-                              & F.col("driverref").isNotNull())
-               .groupBy("race_year", "round", "driverref")
-               .agg(F.min("position").alias("position"), F.min("grid").alias("grid"),
-                    F.min("constructorref").alias("constructorref")))
+    entries = _once(results.filter(F.col("race_year").isNotNull() & F.col("round").isNotNull()
+                                   & F.col("driverref").isNotNull())
+                    .groupBy("race_year", "round", "driverref")
+                    .agg(F.min("position").alias("position"), F.min("grid").alias("grid"),
+                         F.min("constructorref").alias("constructorref")))
     size = entries.groupBy("race_year", "round").agg(F.count(F.lit(1)).alias("entrants"))
     placed = entries.filter(F.col("position").isNotNull()).join(size, ["race_year", "round"])
     rel = F.col("position") / F.col("entrants")
@@ -128,7 +128,7 @@ def position_features(results: DataFrame) -> DataFrame:
 def finish_position_model(results: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
     """Predicted finishing position per scored entry with a known position."""
     feats = (VectorAssembler(inputCols=POSITION_FEATURES, outputCol="features")
-             .transform(position_features(results))
+             .transform(_once(position_features(results)))
              .filter(F.col("label").isNotNull()))
     train = feats.filter(F.col("race_year") < holdout_year)
     model = LinearRegression(featuresCol="features", labelCol="label", loss="huber",

@@ -33,3 +33,10 @@ def test_finish_position_beats_the_grid(inputs):
     assert not pdf.duplicated(["race_year", "round", "driverref"]).any()
     check = models.position_check(results, scored).first()
     assert check["mae"] <= check["mae_grid"]
+
+
+def test_results_are_worked_out_once_for_all_features(spark, small_base):
+    results = q.process_results(spark, small_base)
+    rows = models.retirement_features(results, q.process_races(spark, small_base))
+    assert not any("result_responses" in f for f in rows.inputFiles())
+    assert not models.position_features(results).inputFiles()
