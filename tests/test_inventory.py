@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from racelake import queries as q
+from racelake.operators import inventory
 from racelake.schemas import RESPONSE_TABLES
 
 
@@ -49,3 +51,10 @@ def test_inventory_matches_a_plain_walk(spark, odd_base):
     got = q.json_field_inventory(spark, odd_base).toPandas()
     assert {(r.table_name, r.path, r.value_kind): r.occurrences
             for r in got.itertuples(index=False)} == dict(expected)
+
+
+def test_counts_leave_a_task_in_small_batches():
+    bodies = pa.RecordBatch.from_pydict({"table_name": ["t"] * 5000, "response_id": list(range(5000)),
+                                         "body": ['{"a": {"b": 1, "c": [2]}}'] * 5000})
+    sizes = [b.num_rows for b in inventory._walk_batches(iter([bodies]))]
+    assert sum(sizes) == 20_000 and max(sizes) <= inventory.ROWS_AT_ONCE
