@@ -42,6 +42,11 @@ def response_stream(spark: SparkSession, base: str, entity: str,
             .parquet(f"{base.rstrip('/')}/{table}*.parquet"))
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """The batch dealt to all cores: one landed file would be parsed by a task or two."""
+    return batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)
+
+
 def _quarantine(batch: DataFrame, entity: str, root: str, batch_id: int) -> None:
     rejected = audits.rejected_responses({entity: batch})
     rejected.write.mode("overwrite").parquet(
@@ -83,6 +88,7 @@ class ResultsIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
+        batch = _spread(batch)
         _quarantine(batch, "results", self.root, batch_id)
         races = self._newer(spark, ingest.latest_result_races(batch)).checkpoint()
         raw_rows = ingest.conform_raw(stamp_lineage(ingest.result_records(races), self.source, self.as_of), "race_results")
@@ -162,6 +168,7 @@ class PitstopsIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
+        batch = _spread(batch)
         _quarantine(batch, "pitstops", self.root, batch_id)
         wanted = batch.filter(F.col("race_year") >= F.lit(self.first_season))
         parsed = parse_responses(wanted.filter(F.col("status") == 200), "pitstops")
