@@ -461,7 +461,7 @@ def _stream_root(spark, name, root):
     return root or work_dir(spark, name)
 
 
-def stream_results_ingest(spark, base, root=None, max_files_per_trigger: int = 1):
+def stream_results_ingest(spark, base, root=None, max_files_per_trigger: int | None = None):
     """Stream result responses into the raw results table; return it when caught up."""
     from racelake.streaming import ingest as st
     root = _stream_root(spark, "stream-results", root)
@@ -471,7 +471,7 @@ def stream_results_ingest(spark, base, root=None, max_files_per_trigger: int = 1
     return handler.raw_results(spark)
 
 
-def stream_pitstops_ingest(spark, base, root=None, max_files_per_trigger: int = 1):
+def stream_pitstops_ingest(spark, base, root=None, max_files_per_trigger: int | None = None):
     from racelake.streaming import ingest as st
     root = _stream_root(spark, "stream-pitstops", root)
     handler = st.PitstopsIngest(root)
@@ -480,7 +480,7 @@ def stream_pitstops_ingest(spark, base, root=None, max_files_per_trigger: int =
     return handler.raw_pitstops(spark)
 
 
-def stream_accident_counts(spark, base, root=None, max_files_per_trigger: int = 1):
+def stream_accident_counts(spark, base, root=None, max_files_per_trigger: int | None = None):
     from racelake.streaming import ingest as st
     root = _stream_root(spark, "stream-accidents", root)
     handler = st.ResultsIngest(root)

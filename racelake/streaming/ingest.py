@@ -33,12 +33,22 @@ from racelake.sources import tables as tb
 RACE = ["race_year", "round"]
 
 
+# Landed bytes that a micro-batch takes at most, unless a single file is larger.
+BATCH_BYTES = 512 << 20
+
+
 def response_stream(spark: SparkSession, base: str, entity: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """The landed responses of one collection as a file stream, oldest files first."""
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed responses of one collection as a file stream, oldest files first.
+
+    A micro-batch writes every season it touches, however few responses it
+    holds.  So it takes files up to ``BATCH_BYTES``, or as many as
+    ``max_files_per_trigger`` says.
+    """
     table = RESPONSE_TABLES[entity]
+    most = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     return (spark.readStream.schema(response_schema(entity))
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option(*most)
             .parquet(f"{base.rstrip('/')}/{table}*.parquet"))
 
 

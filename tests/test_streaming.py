@@ -67,3 +67,12 @@ def test_pitstops_stream_holds_back_incomplete_races(spark, small_base, scratch)
     got = handler.raw_pitstops(spark).toPandas()
     expected = q.ingest_pitstops(spark, small_base, as_of="2025-01-01").toPandas()
     assert_same(got, expected)
+
+
+def test_small_files_share_a_micro_batch(spark, small_base, scratch):
+    land, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(land)
+    split_landing(small_base, "pitstop_responses", land, 5)
+    got = q.stream_pitstops_ingest(spark, land, out).toPandas()
+    assert_same(got, q.ingest_pitstops(spark, small_base).toPandas())
+    assert os.listdir(f"{out}/quarantine/pitstop_responses") == ["batch=0"]
