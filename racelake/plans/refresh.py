@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,11 @@ from pyspark.sql import types as T
 
 from racelake.functions.columns import lenient_cast
 from racelake.operators.layout import clustered_rewrite
-from racelake.operators.responses import latest_pages, parse_responses
+from racelake.operators.responses import parse_responses, usable_condition
 from racelake.plans import audits, ingest, presentation, process, report
 from racelake.plans import races as races_plan
 from racelake.schemas import PARTITIONS, PRESENTATION, PROCESSED, RAW, RESPONSE_TABLES, response_schema
-from racelake.session import checkpoint_root
+from racelake.session import at_once, checkpoint_root
 from racelake.sources import tables as tb
 from racelake.sources.fetch import (LIST_PATHS, PITSTOPS_PATH, RESULTS_PATH, fetch_one_page, fetch_pages, fetch_urls,
                                     land_responses)
@@ -176,7 +176,7 @@ def _land(spark: SparkSession, layout: Layout, landing: str, entity: str, pages:
     last = tb.read_if_present(spark, target, response_schema(entity)).agg(F.max("response_id")).first()[0]
     landed = land_responses(pages, target, entity, 0 if last is None else last + 1)
     table = next(t for t, e in ENTITY_OF.items() if e == entity)
-    if not latest_pages(landed, entity).isEmpty():
+    if not parse_responses(landed.filter("status = 200"), entity).filter(usable_condition()).isEmpty():
         write_raw(spark, layout, table, INGEST[table](tb.read_path(spark, target, response_schema(entity))))
     return landed
 
@@ -199,19 +199,22 @@ def load_from_source(spark: SparkSession, ask: Callable[[str, DataFrame], DataFr
     ``ask(entity, keys)`` returns the source's pages with their request keys,
     such as :func:`racelake.sources.fetch.live_source`.  Lists come first, then
     the races of the seasons received, then results and pit stops of the races
-    received.  Failed requests are landed too, but leave stored rows as they
-    are.  Returns one row per request, see :func:`requests_made`.
+    received.  Collections that don't need each other are requested side by
+    side.  Failed requests are landed too, but leave stored rows as they are.
+    Returns one row per request, see :func:`requests_made`.
     """
     layout = Layout(root)
     tb.create_layers(spark, layout.root)
-    landed: dict[str, DataFrame] = {}
-    for entity in LIST_PATHS:
-        landed[entity] = _land(spark, layout, landing, entity, ask(entity, spark.range(1)))
-    landed["races"] = _land(spark, layout, landing, "races", ask("races", received_seasons(landed["seasons"])))
-    races = received_races(landed["races"])
-    landed["results"] = _land(spark, layout, landing, "results", ask("results", races))
+    checkpoint_root(spark)
+
+    def load(entity: str, keys: DataFrame) -> DataFrame:
+        return _land(spark, layout, landing, entity, ask(entity, keys))
+
+    landed = dict(zip(LIST_PATHS, at_once(spark, *(partial(load, e, spark.range(1)) for e in LIST_PATHS))))
+    landed["races"] = load("races", received_seasons(landed["seasons"]))
+    races = received_races(landed["races"]).checkpoint()
     recent = races.filter(F.col("race_year") >= ingest.PITSTOP_FIRST_SEASON)
-    landed["pitstops"] = _land(spark, layout, landing, "pitstops", ask("pitstops", recent))
+    landed["results"], landed["pitstops"] = at_once(spark, partial(load, "results", races), partial(load, "pitstops", recent))
     return requests_made(landed)
 
 

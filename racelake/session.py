@@ -11,7 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -62,6 +65,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def at_once(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run jobs that don't need each other side by side; their results, in the order given.
+
+    A small table keeps few cores busy, and the others can work on the next one
+    meanwhile.  A failure is raised when all jobs have ended.
+    """
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def local_path(uri: str) -> str:
     """File-system path of a ``file:`` URI, for local inspection in tests."""
     if uri.startswith("file:"):

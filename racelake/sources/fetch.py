@@ -133,16 +133,17 @@ def land_responses(fetched: DataFrame, path: str, entity: str, first_id: int = 0
     """Append fetched pages to a landed response table; return the pages just landed.
 
     The pages are stored before they are sorted and numbered, so each is
-    requested once.  Ids start at ``first_id`` and rise in landing order.
+    requested once.  Ids start at ``first_id``, which is above all ids landed
+    before, and rise in landing order.
     """
     checkpoint_root(fetched.sparkSession)
     pages = fetched.checkpoint()
     schema = response_schema(entity)
     numbered = (pages.orderBy("fetched_at", "url")
                 .withColumn("response_id", F.lit(first_id) + F.monotonically_increasing_id())
-                .select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))).checkpoint()
+                .select(*(F.col(f.name).cast(f.dataType) for f in schema.fields)))
     numbered.write.mode("append").parquet(path)
-    return numbered
+    return fetched.sparkSession.read.schema(schema).parquet(path).filter(F.col("response_id") >= first_id)
 
 
 # Request paths of the collections without keys, and by season.

@@ -7,12 +7,13 @@ import os
 import re
 import sys
 from collections import Counter
+from threading import Barrier
 
 from pyspark import cloudpickle
 
 from racelake.plans import refresh
 from racelake.schemas import RAW
-from racelake.sources.fetch import live_source
+from racelake.sources.fetch import LIST_PATHS, live_source
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -89,3 +90,15 @@ def test_a_stopped_load_requests_only_missing_pages(spark, scratch):
     assert asked == ["1/pitstops.json?limit=100&offset=200", "1/results.json?limit=1000&offset=0",
                      "2/pitstops.json?limit=100&offset=0", "2/results.json?limit=1000&offset=0"]
     assert layout.read(spark, "raw", "pitstops").count() == 250 and layout.read(spark, "raw", "race_results").count() == 1
+
+
+def test_the_lists_are_requested_side_by_side(spark, scratch):
+    together, ask = Barrier(len(LIST_PATHS), timeout=30), live_source("api://x", source(f"{scratch}/requests"))
+
+    def waiting(entity, keys):
+        if entity in LIST_PATHS:
+            together.wait()
+        return ask(entity, keys)
+
+    out = refresh.load_from_source(spark, waiting, f"{scratch}/landed", f"{scratch}/lake")
+    assert out.filter("status = 200").count() == 9
