@@ -3,9 +3,10 @@
 :func:`full_refresh` runs the ingest, processing and presentation jobs in
 dependency order and writes each of the sixteen tables once.  Later steps
 read the stored tables of earlier steps, so each job's plan starts from a
-compact columnar table.
+compact columnar table.  The tables of one step don't need each other and are
+written side by side.
 
-A failing step raises before any later write, so the tables written by
+A failing step raises before the next one begins, so the tables written by
 earlier steps stay as they are.
 """
 
@@ -124,30 +125,37 @@ def load_tables(spark: SparkSession, responses: dict[str, DataFrame], root: str,
     layout = Layout(root)
     tb.create_layers(spark, layout.root)
 
-    for table, job in INGEST.items():
-        write_raw(spark, layout, table, job(responses[table], source, as_of))
-
     by_entity = {e: responses[t] for t, e in ENTITY_OF.items()}
-    quarantine = audits.rejected_responses(by_entity)
-    tb.overwrite_table(quarantine, f"{layout.root}/quarantine/rejected_responses")
-    # Seven rows, one per landed table.
-    for row in audits.accepted_rejected_counts(by_entity).collect():
-        LOG.info("%s: %d responses accepted, %d rejected", row["table_name"], row["accepted"],
-                 row["rejected"])
 
-    for table, job in PROCESS.items():
-        write_processed(spark, layout, table, job(layout.read(spark, "raw", table), as_of))
+    def ingested(table: str) -> None:
+        write_raw(spark, layout, table, INGEST[table](responses[table], source, as_of))
+
+    def quarantined() -> None:
+        tb.overwrite_table(audits.rejected_responses(by_entity), f"{layout.root}/quarantine/rejected_responses")
+
+    def counted() -> None:
+        # Seven rows, one per landed table.
+        for row in audits.accepted_rejected_counts(by_entity).collect():
+            LOG.info("%s: %d responses accepted, %d rejected", row["table_name"], row["accepted"],
+                     row["rejected"])
+
+    def processed(table: str) -> None:
+        write_processed(spark, layout, table, PROCESS[table](layout.read(spark, "raw", table), as_of))
 
-    found = report.load_report(by_entity, {t: layout.read(spark, "raw", t) for t in report.BEFORE_DEDUPE},
-                               {t: layout.read(spark, "processed", t) for t in PROCESS})
-    tb.overwrite_table(found, f"{layout.root}/reports/load_report")
+    def reported() -> None:
+        found = report.load_report(by_entity, {t: layout.read(spark, "raw", t) for t in report.BEFORE_DEDUPE},
+                                   {t: layout.read(spark, "processed", t) for t in PROCESS})
+        tb.overwrite_table(found, f"{layout.root}/reports/load_report")
 
+    at_once(spark, *(partial(ingested, t) for t in INGEST))
+    at_once(spark, *(partial(processed, t) for t in PROCESS), quarantined, counted)
     results = layout.read(spark, "processed", "race_results")
     drivers = layout.read(spark, "processed", "drivers")
     accidents = presentation.accident_facts(results, layout.read(spark, "processed", "races"),
                                             layout.read(spark, "processed", "circuits"), drivers)
-    write_presentation(spark, layout, "race_results_accidents", accidents)
-    write_presentation(spark, layout, "driver_standings", presentation.driver_standings(results, drivers))
+    at_once(spark, partial(write_presentation, spark, layout, "race_results_accidents", accidents),
+            partial(write_presentation, spark, layout, "driver_standings", presentation.driver_standings(results, drivers)),
+            reported)
     return count_tables(spark, layout)
 
 

@@ -10,13 +10,15 @@ halfway can simply be run again.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.functions.columns import lenient_cast
 from racelake.plans import ingest, presentation
 from racelake.plans.refresh import INGEST, PROCESS, Layout, count_tables, write_presentation, write_processed, write_raw
-from racelake.session import checkpoint_root
+from racelake.session import at_once, checkpoint_root
 from racelake.sources import tables as tb
 
 RACE = ["race_year", "round"]
@@ -91,19 +93,21 @@ def update_tables(spark: SparkSession, landed: dict[str, DataFrame], new: dict[s
     before = {(r["layer"], r["table_name"]): r["row_count"] for r in count_tables(spark, layout).collect()}
     changes: dict[tuple[str, str], DataFrame] = {}
 
-    for table in LISTS:
-        if not new[table].filter("status = 200").isEmpty():
-            changes["raw", table] = store(spark, layout, "raw", table, INGEST[table](landed[table], source, as_of))
-    for table in FACTS:
-        races, responses = DECIDING[table](landed[table], new[table])
-        races = races.checkpoint()
-        rows = tb.matching(INGEST[table](responses, source, as_of), races, RACE)
-        changes["raw", table] = store(spark, layout, "raw", table, rows, races)
-
-    for (_, table), raw in list(changes.items()):
+    def update(table: str) -> None:
+        """The raw table, then the processed one that is made from it."""
+        races = None
+        if table in FACTS:
+            races, responses = DECIDING[table](landed[table], new[table])
+            races = races.checkpoint()
+            rows = tb.matching(INGEST[table](responses, source, as_of), races, RACE)
+        elif new[table].filter("status = 200").isEmpty():
+            return
+        else:
+            rows = INGEST[table](landed[table], source, as_of)
+        raw = changes["raw", table] = store(spark, layout, "raw", table, rows, races)
         if raw.isEmpty():
-            continue
-        rows, races = layout.read(spark, "raw", table), None
+            return
+        rows = layout.read(spark, "raw", table)
         if table in FACTS:
             number = {c: lenient_cast(c, "int") for c in RACE}
             races = raw.select(*(n.alias(c) for c, n in number.items())).distinct().checkpoint()
@@ -111,13 +115,14 @@ def update_tables(spark: SparkSession, landed: dict[str, DataFrame], new: dict[s
             rows = tb.matching(keyed, races.toDF("_race_year", "_round"), ["_race_year", "_round"]).drop("_race_year", "_round")
         changes["processed", table] = store(spark, layout, "processed", table, PROCESS[table](rows, as_of), races)
 
+    at_once(spark, *(partial(update, t) for t in (*FACTS, *LISTS)))
     changes |= _follow(spark, layout, {t: c for (layer, t), c in changes.items() if layer == "processed"})
     after = {(r["layer"], r["table_name"]): r["row_count"] for r in count_tables(spark, layout).collect()}
-    report = []
-    for (layer, table), n in before.items():
-        more = changes[layer, table].agg(F.sum(F.greatest("_more", F.lit(0))), F.sum(F.greatest(-F.col("_more"), F.lit(0)))).first() \
-            if (layer, table) in changes else (0, 0)
-        report.append((layer, table, n, after[layer, table], more[0] or 0, more[1] or 0))
+    more = {(r["layer"], r["table_name"]): (r["added"], r["removed"]) for r in reduce(DataFrame.unionByName, (
+        c.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "_more") for (layer, table), c in changes.items()))
+        .groupBy("layer", "table_name").agg(F.sum(F.greatest("_more", F.lit(0))).alias("added"),
+                                            F.sum(F.greatest(-F.col("_more"), F.lit(0))).alias("removed")).collect()}
+    report = [(*t, n, after[t], *more.get(t, (0, 0))) for t, n in before.items()]
     return spark.createDataFrame(report, "layer string, table_name string, rows_before long, rows_after long, rows_added long, rows_removed long")
 
 
@@ -137,5 +142,6 @@ def _follow(spark: SparkSession, layout: Layout, changes: dict[str, DataFrame])
     results = _affected(read["race_results"], races, drivers, "left_semi")
     new = {"race_results_accidents": presentation.accident_facts(results, read["races"], read["circuits"], read["drivers"]),
            "driver_standings": presentation.driver_standings(results, read["drivers"])}
-    return {("presentation", t): store(spark, layout, "presentation", t, _affected(
-        layout.read(spark, "presentation", t), races, drivers, "left_anti").unionByName(rows)) for t, rows in new.items()}
+    stored = at_once(spark, *(partial(store, spark, layout, "presentation", t, _affected(
+        layout.read(spark, "presentation", t), races, drivers, "left_anti").unionByName(rows)) for t, rows in new.items()))
+    return {("presentation", t): changes for t, changes in zip(new, stored)}

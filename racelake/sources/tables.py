@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.errors import AnalysisException
@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from racelake.session import at_once
+
 LAYERS = ("raw", "processed", "presentation")
 
 
@@ -218,11 +220,8 @@ def count_rows(spark: SparkSession, tables: Sequence[tuple[str, str, str, T.Stru
 
     ``tables`` holds (layer, table_name, path, schema).
     """
-    parts = [read_path(spark, path, schema).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-                     "row_count")
-             for layer, name, path, schema in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def part(layer: str, name: str, path: str, schema: T.StructType) -> DataFrame:
+        return (read_path(spark, path, schema).agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
+
+    return reduce(DataFrame.unionByName, at_once(spark, *(partial(part, *t) for t in tables)))
