@@ -42,10 +42,13 @@ def _documents(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[i
 
 def _count(batches: Iterator[pa.RecordBatch], kind: str, window: int, size: int) -> Iterator[pa.RecordBatch]:
     """How many waiting ends of documents hold each id; at -1 their number and at -2 their length."""
-    holds, n, length = np.zeros(size, np.int64), 0, 0
+    holds, last, n, length = np.zeros(size, np.int64), np.zeros(size, np.int64), 0, 0
     for _, ids in _documents(batches, kind):
         rest = ids[len(ids) // window * window:]
-        holds[np.unique(rest)] += 1
+        # Each id counts where it stands last.
+        place = np.arange(len(rest))
+        last[rest] = place
+        holds[rest[last[rest] == place]] += 1
         n, length = n + 1, length + len(rest)
     terms = np.flatnonzero(holds)
     yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, [-1, -2])), pa.array(np.append(holds[terms], [n, length]))],
@@ -80,27 +83,36 @@ class Shard:
     """An inverted index over waiting documents with their BM25 weights."""
 
     def __init__(self, pieces: list[Piece], idf: np.ndarray, mean_length: float):
-        self.terms, owner, weights = [], [], []
-        for i, (_, _, ids, _) in enumerate(pieces):
-            terms, n = np.unique(ids, return_counts=True)
-            terms, n = terms[idf[terms] > 0], n[idf[terms] > 0]
-            self.terms.append(terms)
-            owner.append(np.full(len(terms), i, np.int32))
-            weights.append(idf[terms] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / mean_length)))
-        terms = np.concatenate(self.terms)
+        length = np.fromiter((len(ids) for _, _, ids, _ in pieces), np.int64, len(pieces))
+        ids = np.concatenate([ids for _, _, ids, _ in pieces])
+        keys, n = np.unique(np.repeat(np.arange(len(pieces)), length) * len(idf) + ids, return_counts=True)
+        owner, terms = np.divmod(keys, len(idf))
+        telling = idf[terms] > 0
+        owner, terms, n = owner[telling], terms[telling], n[telling]
+        weights = idf[terms] * n * (K1 + 1) / (n + K1 * (1 - B + B * length[owner] / mean_length))
+        self.terms = np.split(terms, np.searchsorted(owner, np.arange(1, len(pieces))))
         order = np.argsort(terms, kind="stable")
-        self.owner, self.weights = np.concatenate(owner)[order], np.concatenate(weights)[order]
-        self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1)).astype(np.int32)
-        self.unused = np.ones(len(pieces), bool)
+        self.owner, self.weights = owner[order], weights[order]
+        self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
+        self.unused, self.indexed = np.ones(len(pieces), bool), len(pieces)
+
+    def _forget_used(self) -> None:
+        """Leaves only unused documents in the index."""
+        kept = self.unused[self.owner]
+        self.starts = np.append(0, np.cumsum(kept))[self.starts]
+        self.owner, self.weights = self.owner[kept], self.weights[kept]
 
     def neighbours(self, i: int) -> Iterator[int]:
         """Unused documents, most like document ``i`` first; those without a common term last."""
+        waiting = np.flatnonzero(self.unused)
+        if len(waiting) < 0.7 * self.indexed:
+            self._forget_used()
+            self.indexed = len(waiting)
         a, b = self.starts[self.terms[i]], self.starts[self.terms[i] + 1]
         n = b - a
-        through = np.cumsum(n, dtype=np.int32)
-        at = np.arange(n.sum(), dtype=np.int32) + np.repeat(a - through + n, n)
+        through = np.cumsum(n)
+        at = np.arange(n.sum()) + np.repeat(a - through + n, n)
         scores = np.bincount(self.owner[at], self.weights[at], minlength=len(self.unused))
-        waiting = np.flatnonzero(self.unused)
         yield from waiting[np.argsort(-scores[waiting], kind="stable")].tolist()
 
 

@@ -147,6 +147,19 @@ def test_packing_brings_together_documents_stored_far_apart(spark):
     assert (found == 1).mean() > 0.7 and found.max() <= 3
 
 
+def test_shards_leave_used_documents_out_of_the_index():
+    """Later searches take less time, and still find the neighbours that a plain BM25 finds."""
+    pieces = [(i, 0, RNG.integers(0, 40, 30).astype("<u2"), 30) for i in range(50)]
+    idf = np.linspace(-0.5, 3, 40).astype(np.float32)
+    shard = packing.Shard(pieces, idf, 30.0)
+    whole = len(shard.owner)
+    shard.unused[:40] = False
+    scores = {i: sum(float(idf[t]) * n * 2.2 / (n + 1.2) for t, n in Counter(pieces[i][2].tolist()).items()
+                     if idf[t] > 0 and t in pieces[3][2]) for i in range(40, 50)}
+    assert list(shard.neighbours(3)) == sorted(scores, key=lambda i: -scores[i])
+    assert len(shard.owner) < whole / 2
+
+
 def test_encoder_agrees_with_the_tokenizer_on_odd_spacing():
     tokenizer, encoder = Tokenizer.from_file(tokens.vocabulary_path()), tokens.encoder(tokens.vocabulary_path())
     parts = [" ", "\n", "\t", "　", "a", "B", "'s", "1", ".", "日", "<|endoftext|>", "\x85"]
