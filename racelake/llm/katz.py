@@ -19,12 +19,13 @@ table gives it; the next order uses it as a past.
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,7 @@ from racelake.session import work_dir
 
 GOOD_TURING = 5
 BLOCK_TOKENS = 1_000_000
+BYTES_AT_ONCE = 4 << 20
 MOST_BUCKETS = 100_000  # Spark's own limit, unless a session raises it
 START, END = -1, 2
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -56,12 +58,20 @@ def _table(rows: list[dict], ddl: str) -> pa.Table:
 
 
 def pack(a: np.ndarray) -> bytes:
-    """Numbers of 8 bytes, compressed: first the lowest byte of each, then the next."""
-    return zstandard.compress(np.ascontiguousarray(a.view(np.uint8).reshape(-1, 8).T), 1)
+    """Numbers of 8 bytes, cut to as few as hold them all, compressed: first the lowest byte of each, then the next."""
+    a = a.view(np.int64)
+    low, high = (int(a.min()), int(a.max())) if len(a) else (0, 0)
+    width = next(w for w in (1, 2, 4, 8) if -1 << 8 * w - 1 <= low and high < 1 << 8 * w - 1)
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(a.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T), 1)
 
 
 def unpack(b: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(b), np.uint8).reshape(8, -1).T.copy().reshape(-1).view(np.int64)
+    *lower, top = np.frombuffer(zstandard.decompress(memoryview(b)[1:]), np.uint8).reshape(b[0], -1)
+    a = top.view(np.int8).astype(np.int64)
+    for byte in reversed(lower):
+        a <<= 8
+        a |= byte
+    return a
 
 
 def pack_steps(a: np.ndarray) -> bytes:
@@ -86,6 +96,32 @@ def unpack_chances(b: bytes) -> np.ndarray:
     return unpack(b[8:end]).view(np.float64)[unpack(b[end:])]
 
 
+def order_by(*keys: np.ndarray) -> np.ndarray:
+    """Like ``lexsort``; a key is sorted together with its places, which is faster, where both fit in 8 bytes."""
+    order = np.arange(len(keys[0]))
+    bits = len(order).bit_length()
+    for key in keys:
+        key = key[order]
+        if len(key) and -1 <= key.min() and key.max() < (1 << 63 - bits) - 1:
+            order = order[np.sort(key + 1 << bits | np.arange(len(key))) & (1 << bits) - 1]
+        else:
+            order = order[np.argsort(key, kind="stable")]
+    return order
+
+
+def _changes(a: np.ndarray) -> np.ndarray:
+    return np.append(True, a[1:] != a[:-1])[:len(a)]
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the place of each key among them."""
+    order = order_by(keys)
+    ascending, at = keys[order], np.empty(len(keys), np.int64)
+    new = _changes(ascending)
+    at[order] = np.cumsum(new) - 1
+    return ascending[new], at
+
+
 def discounts(n: list[int]) -> np.ndarray:
     """The share of each count 1 .. GOOD_TURING that is kept; ``n[r - 1]`` n-grams occur r times.
 
@@ -127,32 +163,45 @@ class Counts:
     split_few: np.ndarray | None = None
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, one after another, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string()).fill_null("")))
+    words = lists.flatten()
+    # White space at either end of a text leaves an empty word there.
+    filled = pc.greater(pc.binary_length(words), 0)
+    through = np.append(0, np.cumsum(filled.to_numpy(zero_copy_only=False)))
+    return words.filter(filled), np.diff(through[lists.offsets.to_numpy() - lists.offsets[0].as_py()])
+
+
 def _read(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Blocks of whole texts.  ``word`` has a place in ``word_id``, a list of hashes, for each token."""
-    made, code, docs, parts = TaskContext.get().partitionId() << 32, defaultdict(), [], []
+    made, docs, parts, tokens = TaskContext.get().partitionId() << 32, [], [], 0
 
     def block() -> pa.RecordBatch:
-        words = np.concatenate(parts)
-        hashes = np.frombuffer(b"".join(map(xxh64_digest, list(code)[1:])), ">i8").astype(np.int64)
+        ids, learn, size = zip(*docs)
+        coded = pa.concat_arrays(parts).dictionary_encode()
+        words, is_word = np.zeros(sum(size), np.int64), np.ones(sum(size), bool)
+        is_word[np.cumsum(size) - 1] = False
+        words[is_word] = coded.indices.to_numpy() + 1
         often = np.argsort(-np.bincount(words), kind="stable")
+        hashes = np.frombuffer(b"".join(map(xxh64_digest, coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False))), ">i8").astype(np.int64)
         hashes = np.append(END, hashes)[often]
-        ids, learn, size = zip(*docs)
         return _table([{"block": made, "doc_id": ids, "learn": learn, "size": size, "word": pack(np.argsort(often)[words]),
                         "word_id": pack(hashes), "sent": pack(np.argsort(hashes.view(np.uint64)))}], BLOCKS).to_batches()[0]
 
-    tokens = 0
     for b in batches:
-        for doc_id, learn, text in zip(*(b.column(c) for c in ("doc_id", "learn", "text"))):
-            if not docs:
-                code = defaultdict(None, {None: 0})
-                code.default_factory = code.__len__
-            words = (text.as_py() or b"").lower().split()
-            parts.append(np.append(np.fromiter(map(code.__getitem__, words), np.int64, len(words)), 0))
-            docs.append((doc_id.as_py(), learn.as_py(), len(words) + 1))
-            tokens += len(words) + 1
-            if tokens >= most:
-                yield block()
-                made, tokens, docs, parts = made + 1, 0, [], []
+        part = np.cumsum(pc.binary_length(b.column("text")).fill_null(0).to_numpy().astype(np.int64)) // BYTES_AT_ONCE
+        for a, z in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), b.num_rows]):
+            rows, start, end = b.slice(a, z - a), 0, 0
+            words, sizes = _words(rows.column("text"))
+            for doc_id, learn, n in zip(rows.column("doc_id").to_pylist(), rows.column("learn").to_pylist(), sizes.tolist()):
+                docs.append((doc_id, learn, n + 1))
+                tokens, end = tokens + n + 1, end + n
+                if tokens >= most:
+                    parts.append(words.slice(start, end - start))
+                    yield block()
+                    made, tokens, start, docs, parts = made + 1, 0, end, [], []
+            parts.append(words.slice(start))
     if docs:
         yield block()
 
@@ -179,7 +228,7 @@ class Block:
         for _ in range(1, counts.order):
             gram, past = self.at, np.append(0, self.at[:-1] + 1)
             past[self.starts] = 0
-            key, self.at = np.unique(past * len(word_id) + self.word, return_inverse=True)
+            key, self.at = numbered(past * len(word_id) + self.word)
         past, words = np.divmod(key, len(word_id))
         self.past_id = np.append(START, unpack(row["gram_id"]) if row["gram_id"] else word_id)[past]
         gram_n = unpack(row["gram_n"])
@@ -194,7 +243,7 @@ class Block:
         asked = np.flatnonzero(self.past_n)
         # In the order of the count table, where new numbers ascend.
         keys = (self.past_id, self.bucket) if counts.last else (self.gram_word, self.past_id, self.bucket)
-        self.sent = asked[np.lexsort([key[asked] for key in keys])]
+        self.sent = asked[order_by(*(key[asked] for key in keys))]
 
 
 def _ask(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.RecordBatch]:
@@ -213,10 +262,6 @@ def _ask(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.Recor
         yield from _table(asked, ASKED).to_batches()
 
 
-def _changes(a: np.ndarray) -> np.ndarray:
-    return np.append(True, a[1:] != a[:-1])
-
-
 def _count(table: pa.Table, counts: Counts) -> pa.Table:
     """One partition of the count table: an answer to each block, and a row of sums."""
     rows = table.to_pylist()
@@ -227,7 +272,7 @@ def _count(table: pa.Table, counts: Counts) -> pa.Table:
         chance = np.rint(counts.lower_kept[np.minimum(chance, GOOD_TURING + 1)] * chance / lower_all * counts.unit)
     else:
         chance = chance + 1
-    order = np.lexsort((word, past))
+    order = order_by(word, past)
     new_past = _changes(past[order])
     new = new_past | _changes(word[order])
     gram = np.empty(len(past), np.int64)
@@ -270,17 +315,19 @@ def _add_up(counts: Counts, rows: list) -> Counts:
 
 def _chances(b: Block, n: np.ndarray, answers: list[dict], counts: Counts) -> np.ndarray:
     """The chance of each n-gram's word after its past; ``n`` has the counts in the order sent."""
-    past, all_, lower = b.past_id[b.sent], b.past_n[b.sent], b.lower[b.sent]
-    run = np.cumsum(_changes(b.bucket[b.sent]) | _changes(past)) - 1
-    seen = np.concatenate([NONE, *(unpack(r["seen"]) for r in answers)])[run]
-    few = np.concatenate([NONE, *(unpack(r["few"]) for r in answers)]).reshape(-1, GOOD_TURING)[run]
-    split = np.flatnonzero(b.split[b.sent])
-    at = np.searchsorted(counts.split_past, past[split])
+    past = b.past_id[b.sent]
+    new = _changes(b.bucket[b.sent]) | _changes(past)
+    runs, run = b.sent[new], np.cumsum(new) - 1
+    seen = np.concatenate([NONE, *(unpack(r["seen"]) for r in answers)])
+    few = np.concatenate([NONE, *(unpack(r["few"]) for r in answers)]).reshape(-1, GOOD_TURING)
+    split = np.flatnonzero(b.split[runs])
+    at = np.searchsorted(counts.split_past, b.past_id[runs[split]])
     seen[split], few[split] = counts.split_seen[at], counts.split_few[at]
-    kept = _kept(counts.totals)
+    kept, all_ = _kept(counts.totals), b.past_n[runs]
     free = few @ (np.arange(1, GOOD_TURING + 1) * (1 - kept[1:-1]))
     all_, free = np.where(free > 0, all_, all_ + 1), np.where(free > 0, free, 1.0)
-    return np.where(n > 0, kept[np.minimum(n, GOOD_TURING + 1)] * n / all_, free / all_ * counts.unit / (counts.unit - seen) * lower)
+    left = free / all_ * counts.unit / (counts.unit - seen)
+    return np.where(n > 0, kept[np.minimum(n, GOOD_TURING + 1)] * n / all_[run], left[run] * b.lower[b.sent])
 
 
 def _take(blocks: pa.Table, answers: pa.Table, counts: Counts) -> pa.Table:

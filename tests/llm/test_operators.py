@@ -176,6 +176,20 @@ def test_katz_numbers_survive_packing():
         assert (katz.unpack_chances(katz.pack_chances(chances)) == chances).all()
 
 
+def test_katz_sorts_numbers_of_any_size():
+    small, large = RNG.integers(-1, 5, 200), RNG.integers(-1 << 63, (1 << 63) - 1, 100).repeat(2)
+    for keys in ((small,), (large,), (small, large), (large, small), (small[:0],)):
+        assert (katz.order_by(*keys) == np.lexsort(keys)).all()
+    for got, want in zip(katz.numbered(large), np.unique(large, return_inverse=True)):
+        assert (got == want).all()
+
+
+def test_katz_learns_nothing_from_texts_held_out(spark):
+    df = spark.createDataFrame([(1, " a B\x0ba "), (2, "")], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_tokens"], r["n_known"], r["train_tokens"]) for r in katz.score_texts(df, df.doc_id > 0, 3).collect()}
+    assert got == {1: (4, 0, 0), 2: (1, 0, 0)}
+
+
 def test_katz_leaves_no_tables_in_the_catalog(spark):
     df = spark.createDataFrame([(1, "a b c a b"), (2, "a b"), (3, None)], "doc_id long, text string")
     before = spark.catalog.listTables()
